@@ -9,14 +9,6 @@ from pyspark.sql import functions as F
 
 from remitwatch.functions.arithmetic import is_finite
 
-# Cell texts that mean "no value", besides the empty cell: the default markers of pandas' CSV reader.
-MISSING_WORDS = (
-    "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A",
-    "NULL", "null", "None",
-    "NaN", "nan", "-NaN", "-nan",
-    "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
-)
-
 # Every quantifier is possessive, so matching takes linear time and no stack however long the line is.
 _CELL = r'"(?:[^"]++|"")*+"|[^",]*+'
 _WELL_QUOTED = rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\z"
@@ -49,9 +41,15 @@ def _quote(cell: Column) -> Column:
     return F.when(cell.rlike(r'[",\r\n]'), wrapped).otherwise(cell)
 
 
-def to_time(cell: Column) -> Column:
-    """A real ``YYYY-MM-DD``, optionally with ``HH:MM:SS`` and up to six decimals; else null."""
-    return F.when(cell.rlike(_TIME), cell.try_cast("timestamp_ntz"))
+def to_time(cell: Column, pattern: str | None = None) -> Column:
+    """A real ``YYYY-MM-DD``, optionally with ``HH:MM:SS`` and up to six decimals; else null.
+
+    With ``pattern``, a Spark datetime pattern, the cell must be written that way instead.
+    """
+    if pattern is None:
+        return F.when(cell.rlike(_TIME), cell.try_cast("timestamp_ntz"))
+    # The only parser that takes a pattern, gives null on failure and involves no time zone.
+    return F.from_csv(_quote(cell), "time timestamp_ntz", {"timestampNTZFormat": pattern, "escape": '"'})["time"]
 
 
 def to_integer(cell: Column) -> Column:

@@ -1,40 +1,38 @@
 """Summaries that can be merged in any order and grouping.
 
-A *combiner* merges the summaries in a column, either as an aggregate or over a window frame. Because
-merging is associative, one definition serves profiles, running histories and incremental stores.
+Because merging is associative, one definition serves profiles, running histories and incremental stores.
 """
 
-from typing import Protocol
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-class Combiner(Protocol):
-    def __call__(self, summary: Column, frame: WindowSpec | None = None) -> Column: ...
+@dataclass(frozen=True)
+class Combiner:
+    """Merges a column of summaries: ``finish`` of some built-in ``aggregates``, which also work over a window."""
 
+    aggregates: Callable[[Column], Sequence[Column]]
+    finish: Callable[..., Column] = lambda only: only
 
-def _over(aggregate: Column, frame: WindowSpec | None) -> Column:
-    return aggregate if frame is None else aggregate.over(frame)
+    def __call__(self, summary: Column) -> Column:
+        return self.finish(*self.aggregates(summary))
 
 
-def total(summary: Column, frame: WindowSpec | None = None) -> Column:
-    return F.coalesce(_over(F.sum(summary), frame), F.lit(0))
-
-
-def lowest(summary: Column, frame: WindowSpec | None = None) -> Column:
-    return _over(F.min(summary), frame)
+def combined(combiners: Mapping[str, Combiner]) -> list[Column]:
+    """Aggregates that merge each named column with its combiner and keep its name."""
+    return [combine(F.col(name)).alias(name) for name, combine in combiners.items()]
 
 
-def highest(summary: Column, frame: WindowSpec | None = None) -> Column:
-    return _over(F.max(summary), frame)
+def _or_zero(value: Column) -> Column:
+    return F.coalesce(value, F.lit(0))
 
 
 def _moments(count: Column, amount_sum: Column, mean: Column, squares: Column) -> Column:
     """Moments of some amounts; ``squares`` adds up their squared distances from ``mean``."""
-    return F.struct(
-        count.alias("count"), amount_sum.alias("sum"), mean.alias("mean"), squares.alias("squares")
-    )
+    return F.struct(count.alias("count"), amount_sum.alias("sum"), mean.alias("mean"), squares.alias("squares"))
 
 
 def moments_of_one(amount: Column) -> Column:
@@ -47,47 +45,44 @@ def moments_of_group(amount: Column) -> Column:
     Equal amounts get exactly their value as mean and exactly no spread. A z-score divides by the
     deviation plus 1e-6, which would magnify float noise there a million times.
     """
-    count, amount_sum, constant = F.count(amount), F.sum(amount), F.min(amount) == F.max(amount)
-    mean = F.when(constant, F.min(amount)).otherwise(F.try_divide(amount_sum, count))
+    count, amount_sum, least = F.count(amount), F.sum(amount), F.min(amount)
+    constant = least == F.max(amount)
+    mean = F.when(constant, least).otherwise(F.try_divide(amount_sum, count))
     return _moments(count, amount_sum, mean, F.when(constant, 0.0).otherwise(F.var_pop(amount) * count))
 
 
-def moments(summary: Column, frame: WindowSpec | None = None) -> Column:
-    """Combiner of moments.
+def _moment_aggregates(part: Column) -> list[Column]:
+    count, amount_sum, mean = part["count"], part["sum"], part["mean"]
+    sums = [F.sum(count), F.sum(amount_sum), F.sum(part["squares"])]
+    return [*sums, F.min(mean), F.max(mean), F.regr_sxy(mean, amount_sum), F.regr_sxy(mean, count)]
+
+
+def _merged_moments(
+    count: Column, amount_sum: Column, within: Column, least: Column, most: Column, with_sum: Column, with_count: Column
+) -> Column:
+    """Add the spread between the parts, ``sum(n_i * (mean_i - mean)^2)``, to the spread within them.
 
-    The spread between k parts is ``sum(n_i * (mean_i - mean)^2)``. Spark has no weighted variance,
-    and expanding the square would cancel away the digits of large, close amounts. The same sum equals
-    ``k * (cov(sum_i, mean_i) - mean * cov(n_i, mean_i))``, and Spark's covariance is stable.
+    Spark has no weighted variance, and expanding the square would cancel away the digits of large, close
+    amounts. The same sum equals ``S(mean_i, sum_i) - mean * S(mean_i, n_i)``, where S is the sum of
+    products of deviations, which Spark accumulates stably.
     """
-    part_count, part_sum, part_mean = summary["count"], summary["sum"], summary["mean"]
-    count, amount_sum = total(part_count, frame), total(part_sum, frame)
-    lowest_mean = lowest(part_mean, frame)
-    equal_means = lowest_mean == highest(part_mean, frame)
-    mean = F.try_divide(amount_sum, count)
-    between = _over(F.count(part_mean), frame) * (
-        _over(F.covar_pop(part_sum, part_mean), frame)
-        - mean * _over(F.covar_pop(part_count, part_mean), frame)
-    )
-    return _moments(
-        count,
-        amount_sum,
-        F.when(equal_means, lowest_mean).otherwise(mean),
-        total(summary["squares"], frame)
-        + F.when(equal_means, 0.0).otherwise(F.greatest(between, F.lit(0.0))),
-    )
+    mean, equal_means = F.try_divide(amount_sum, count), least == most
+    between = F.when(equal_means, 0.0).otherwise(F.greatest(with_sum - mean * with_count, F.lit(0.0)))
+    return _moments(count, amount_sum, F.when(equal_means, least).otherwise(mean), within + between)
+
+
+total = Combiner(lambda summary: [F.sum(summary)], _or_zero)
+lowest = Combiner(lambda summary: [F.min(summary)])
+highest = Combiner(lambda summary: [F.max(summary)])
+moments = Combiner(_moment_aggregates, _merged_moments)
 
 
 def amount_statistics(summary: Column, prefix: str) -> dict[str, Column]:
     """Count, mean, sum and sample deviation from moments. Undefined values are 0."""
     count = summary["count"]
     return {
-        f"{prefix}_count": F.coalesce(count, F.lit(0)),
-        f"{prefix}_mean": F.coalesce(summary["mean"], F.lit(0.0)),
-        f"{prefix}_sum": F.coalesce(summary["sum"], F.lit(0.0)),
+        f"{prefix}_count": _or_zero(count),
+        f"{prefix}_mean": _or_zero(summary["mean"]),
+        f"{prefix}_sum": _or_zero(summary["sum"]),
         f"{prefix}_std": F.when(count > 1, F.sqrt(summary["squares"] / (count - 1))).otherwise(0.0),
     }
-
-
-def combined(combiners: dict[str, Combiner]) -> list[Column]:
-    """Aggregates that merge each named column with its combiner and keep its name."""
-    return [combine(F.col(name)).alias(name) for name, combine in combiners.items()]

@@ -45,7 +45,9 @@ class LogisticModel:
         scales = [1 / std if low < high else 0.0 for std, low, high in spreads]
         vectors = rows.select(array_to_vector(F.array(*_standardised(inputs, means, scales))).alias("features"), LABEL)
         # MLlib halves its penalty, and by default would apply it to weights scaled a second time.
-        learner = LogisticRegression(labelCol=LABEL, regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=1000)
+        learner = LogisticRegression(
+            labelCol=LABEL, regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=1000
+        )
         fitted = learner.fit(vectors)
         return cls(list(inputs), means, scales, fitted.coefficients.toArray().tolist(), fitted.intercept)
 

@@ -3,16 +3,18 @@
 from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitwatch.frames import small_frame, union_all
+from remitwatch.frames import small_frame
 from remitwatch.functions.clock import day_of, seconds_since, time_array, time_literal
 from remitwatch.operators.ranges import quantile_edges, with_edge_count
-from remitwatch.operators.skew import shuffle_tasks
+from remitwatch.operators.skew import PIECES_PER_TASK, shuffle_tasks
 
 # Parts into which one pass cuts a span. Three passes take a day down to single microseconds.
 _PARTS = 8192
@@ -51,14 +53,17 @@ class TimeHistogram:
             wide = {self.spans[i] for i in holding if self.spans[i].first < self.spans[i].last}
             if not wide:
                 return [Instant(self.spans[i].first, starts[i]) for i in holding]
-            parts = union_all(self._parts(span, number) for number, span in enumerate(wide))
-            self.spans = sorted({*self.spans} - wide | {*_count_spans(parts)})
+            self.spans = sorted({*self.spans} - wide | {*_count_spans(self._parts(sorted(wide)))})
 
-    def _parts(self, span: Span, number: int) -> DataFrame:
+    def _parts(self, spans: Sequence[Span]) -> DataFrame:
+        """The times inside ``spans``, each with the number of its equally long part of its span."""
         time = F.col("event_time")
-        share = seconds_since(time, span.first) / (span.last - span.first).total_seconds()
-        inside = self._times.where(time.between(time_literal(span.first), time_literal(span.last)))
-        return inside.withColumn("part", F.floor(share * (_PARTS - 1)) + number * _PARTS)
+        inside = [time.between(time_literal(span.first), time_literal(span.last)) for span in spans]
+        parts = []
+        for number, span in enumerate(spans):
+            share = seconds_since(time, span.first) / (span.last - span.first).total_seconds()
+            parts.append(F.when(inside[number], F.floor(share * (_PARTS - 1)) + number * _PARTS))
+        return self._times.where(reduce(or_, inside)).withColumn("part", F.coalesce(*parts))
 
 
 def _count_spans(parts: DataFrame) -> list[Span]:
@@ -72,7 +77,7 @@ def with_time_positions(log: DataFrame, row_key: Column) -> DataFrame:
     The log is cut at approximate quantiles and numbered range by range. An instant that lies on a cut
     is a range of its own, dealt by the unique ``row_key`` to one task for every cut that it covers.
     """
-    time, ranges = F.col("event_time"), max(2, shuffle_tasks(log.sparkSession))
+    time, ranges = F.col("event_time"), PIECES_PER_TASK * shuffle_tasks(log.sparkSession)
     edges = time_array(log.agg(quantile_edges(time, ranges)).first()[0] or [])
     placed = with_edge_count(log, "_low", edges, time, ranges)
     placed = with_edge_count(placed, "_high", edges, time, ranges, inclusive=True)

@@ -135,7 +135,8 @@ def ranking_metrics(scored: DataFrame, keys: Sequence[str], score: str = "score"
 
 def best_points(curve: DataFrame, keys: Sequence[str], recall_floor: float = RECALL_FLOOR) -> DataFrame:
     """Each group's best ``threshold`` with its ``precision`` and ``recall``; no row without fraud."""
-    best = curve.groupBy(*keys).agg(
+    candidates = curve.where(ALL_ROWS.frauds > 0)
+    best = candidates.groupBy(*keys).agg(
         total(ALL_ROWS.frauds).alias("fraud_count"), ALL_ROWS.best_point(recall_floor).alias("best")
     )
     return best.dropna(subset="best").select(*keys, "fraud_count", "best.threshold", "best.precision", "best.recall")

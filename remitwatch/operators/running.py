@@ -4,13 +4,13 @@ A busy key is cut into consecutive ranges. Each range is scanned by its own wind
 row that summarises all ranges before it.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from remitwatch.frames import union_all
+from remitwatch.frames import in_parallel, union_all
 from remitwatch.functions.summaries import Combiner, combined, total
 from remitwatch.operators.ranges import KeyRanges
 from remitwatch.operators.skew import PIECE, PIECES, ROW_HASH, find_busy_keys, with_row_hash
@@ -21,18 +21,21 @@ _IS_EVENT = "_is_event"
 
 @dataclass(frozen=True)
 class Events:
-    """Rows with ``keys``, a `POSITION` and one summary column for each entry of ``combiners``."""
+    """Rows with ``keys``, a `POSITION` and one summary column for each entry of ``combiners``.
+
+    ``crowded`` says that many of a key's events share a position, so that merging them first pays.
+    ``outline`` are rows with the same keys and positions that are cheaper to read, for finding busy keys.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
-    combiners: dict[str, Combiner]
-
-    def collapsed(self) -> "Events":
-        """The same events with one row per key and position."""
-        return replace(self, rows=self.rows.groupBy(*self.keys, POSITION).agg(*combined(self.combiners)))
+    combiners: Mapping[str, Combiner]
+    crowded: bool = False
+    outline: DataFrame | None = None
 
-    def running(self, frame: WindowSpec) -> dict[str, Column]:
-        return {name: combine(F.col(name), frame) for name, combine in self.combiners.items()}
+    def points(self) -> DataFrame:
+        """One merged event per key and position."""
+        return self.rows.groupBy(*self.keys, POSITION).agg(*combined(self.combiners))
 
 
 def attach_earlier(rows: DataFrame, position: Column, *histories: Events) -> DataFrame:
@@ -42,37 +45,42 @@ def attach_earlier(rows: DataFrame, position: Column, *histories: Events) -> Dat
     sum and not with their product.
     """
     result = with_row_hash(rows).withColumn(POSITION, position)
-    outlines = [
-        (union_all(side.select(*events.keys, POSITION) for side in (result, events.rows)), events.keys)
-        for events in histories
-    ]
-    for events, (outline, _), busy in zip(histories, outlines, find_busy_keys(*outlines)):
-        event_rows = events.rows
-        if busy:
-            ranges = KeyRanges.measure(outline, busy, POSITION)
-            result = ranges.assign(result, spread_ties=True)
-            openings = _opening_summaries(events, ranges)
-            event_rows = union_all([ranges.assign(events.collapsed().rows), openings])
-        timeline = union_all(
-            [result.withColumn(_IS_EVENT, F.lit(False)), event_rows.withColumn(_IS_EVENT, F.lit(True))]
-        )
-        scanned = timeline.withColumns(events.running(_so_far(busy.piece_keys, POSITION, _IS_EVENT)))
+    for events, ranges in zip(histories, _ranges_of_busy_keys(result, histories)):
+        if ranges:
+            result, keys = ranges.assign(result, spread_ties=True), ranges.busy.piece_keys
+            points = ranges.assign(events.points())
+            event_rows = union_all([points, _opening_summaries(points, events)])
+        else:
+            event_rows, keys = events.points() if events.crowded else events.rows, events.keys
+        sides = result.withColumn(_IS_EVENT, F.lit(False)), event_rows.withColumn(_IS_EVENT, F.lit(True))
+        scanned = _accumulate(union_all(sides), events.combiners, _so_far(keys, POSITION, _IS_EVENT))
         result = scanned.where(~F.col(_IS_EVENT)).drop(_IS_EVENT, PIECE, PIECES)
     return result.drop(ROW_HASH, POSITION)
 
 
-def _opening_summaries(events: Events, ranges: KeyRanges) -> DataFrame:
+def _ranges_of_busy_keys(rows: DataFrame, histories: Sequence[Events]) -> list[KeyRanges | None]:
+    timelines = []
+    for events in histories:
+        sides = (rows, events.rows if events.outline is None else events.outline)
+        timelines.append(union_all(side.select(*events.keys, POSITION) for side in sides))
+    found = find_busy_keys(*((timeline, events.keys) for timeline, events in zip(timelines, histories)))
+
+    def measure(number: int) -> KeyRanges | None:
+        return KeyRanges.measure(timelines[number], found[number], POSITION) if found[number] else None
+
+    return in_parallel(rows.sparkSession, measure, range(len(histories)))
+
+
+def _opening_summaries(points: DataFrame, events: Events) -> DataFrame:
     """For each piece of a busy key, one event without a position that sums up the earlier pieces."""
-    so_far = _so_far(events.keys, PIECE)
     next_with_events = F.lead(PIECE).over(Window.partitionBy(*events.keys).orderBy(PIECE))
-    pieces = _piece_summaries(events, ranges).withColumns(
-        {**events.running(so_far), PIECES: F.coalesce(next_with_events, PIECES)}
-    )
-    return pieces.withColumn(PIECE, F.explode(F.sequence(F.col(PIECE) + 1, PIECES))).drop(PIECES)
+    so_far = _accumulate(_piece_summaries(points, events), events.combiners, _so_far(events.keys, PIECE))
+    reach = so_far.withColumn("_last_served", F.coalesce(next_with_events, PIECES))
+    return reach.withColumn(PIECE, F.explode(F.sequence(F.col(PIECE) + 1, "_last_served"))).drop("_last_served")
 
 
-def _piece_summaries(events: Events, ranges: KeyRanges) -> DataFrame:
-    of_busy_keys = ranges.assign(events.rows).where(F.col(PIECES) > 1)
+def _piece_summaries(points: DataFrame, events: Events) -> DataFrame:
+    of_busy_keys = points.where(F.col(PIECES) > 1)
     return of_busy_keys.groupBy(*events.keys, PIECES, PIECE).agg(*combined(events.combiners))
 
 
@@ -80,6 +88,19 @@ def _so_far(keys: Sequence[str], *order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _accumulate(rows: DataFrame, combiners: Mapping[str, Combiner], frame: WindowSpec) -> DataFrame:
+    """Replace each summary column by its merge over ``frame``.
+
+    The aggregates become columns of their own first, since a window evaluates every mention anew.
+    """
+    aggregates, merged = {}, {}
+    for name, combiner in combiners.items():
+        own = {f"_{name}_{number}": part.over(frame) for number, part in enumerate(combiner.aggregates(F.col(name)))}
+        aggregates |= own
+        merged[name] = combiner.finish(*map(F.col, own))
+    return rows.withColumns(aggregates).withColumns(merged).drop(*aggregates)
+
+
 def running_totals(rows: DataFrame, keys: Sequence[str], position: Column, columns: Sequence[str]) -> DataFrame:
     """One row per key and distinct `POSITION`, with three sums of each of ``columns``.
 
@@ -88,22 +109,20 @@ def running_totals(rows: DataFrame, keys: Sequence[str], position: Column, colum
     """
     placed = rows.select(*keys, position.alias(POSITION), *columns)
     events = Events(placed, keys, dict.fromkeys(columns, total))
-    points = events.collapsed().rows
     (busy,) = find_busy_keys((placed, keys))
     if not busy:
-        return _with_sums(points, keys, POSITION, columns)
+        return _with_sums(events.points(), keys, POSITION, columns)
 
-    ranges = KeyRanges.measure(placed, busy, POSITION)
-    pieces = _with_sums(_piece_summaries(events, ranges), keys, PIECE, columns)
+    points = KeyRanges.measure(placed, busy, POSITION).assign(events.points())
     sums = {f"{name}_{extent}": name for name in columns for extent in ("so_far", "overall")}
     piece = F.struct(*busy.piece_keys)
-    other_pieces = pieces.select(
+    other_pieces = _with_sums(_piece_summaries(points, events), keys, PIECE, columns).select(
         piece.alias("_of_piece"),
         F.struct(*((F.col(name) - F.col(own)).alias(name) for name, own in sums.items())).alias("_others"),
     )
-    within_piece = _with_sums(ranges.assign(points), busy.piece_keys, POSITION, columns)
     return (
-        within_piece.join(F.broadcast(other_pieces), piece == F.col("_of_piece"), "left")
+        _with_sums(points, busy.piece_keys, POSITION, columns)
+        .join(F.broadcast(other_pieces), piece == F.col("_of_piece"), "left")
         .withColumns({name: F.col(name) + F.coalesce(F.col("_others")[name], F.lit(0)) for name in sums})
         .drop("_of_piece", "_others", PIECE, PIECES)
     )

@@ -21,6 +21,9 @@ from remitwatch.storage import quoted
 BUSY_ROWS_SETTING = "spark.remitwatch.busyKeyRows"
 DEFAULT_BUSY_ROWS = 50_000
 
+# Pieces reach tasks by hash. With only one per task, chance would often put three in the same.
+PIECES_PER_TASK = 8
+
 KEY_HASH = "_key_hash"
 ROW_HASH = "_row_hash"
 PIECE = "_piece"
@@ -111,7 +114,7 @@ def find_busy_keys(*inputs: Keyed) -> list[BusyKeys]:
     )
     sizes = hashes.groupBy("input", KEY_HASH).agg(F.count("*").alias("size"))
     largest = sizes.where(F.col("size") > busy_rows(spark)).orderBy(F.desc("size")).take(tasks)
-    piece_rows = max(busy_rows(spark), sum(key.size for key in largest) / tasks)
+    piece_rows = max(busy_rows(spark), sum(key.size for key in largest) / tasks) / PIECES_PER_TASK
     found = [BusyKeys(tuple(keys), {}) for _, keys in inputs]
     for key in largest:
         if key.size > piece_rows:

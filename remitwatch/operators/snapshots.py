@@ -23,6 +23,8 @@ from remitwatch.operators.profiles import (
 )
 from remitwatch.operators.skew import lookup
 
+MOST_BROADCAST_BATCH_ROWS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -71,6 +73,19 @@ class History:
         served = (log.withColumn("period", F.explode(periods)).dropna(subset="period") for log in logs)
         return History(*served, (*self.by, "period"))
 
+    def concerning(self, rows: DataFrame) -> "History":
+        """At least the part of the history that the profiles of ``rows``' accounts come from.
+
+        For a batch small enough to broadcast, everything else is dropped before any shuffle.
+        """
+        if rows.count() > MOST_BROADCAST_BATCH_ROWS:
+            return self
+        senders = F.broadcast(rows.select("user_id", F.lit(True).alias("_sends")).distinct())
+        recipients = F.broadcast(rows.select("recipient_id", F.lit(True).alias("_receives")).distinct())
+        marked = self.transfers.join(senders, "user_id", "left").join(recipients, "recipient_id", "left")
+        transfers = marked.where(F.col("_sends") | F.col("_receives")).drop("_sends", "_receives")
+        return History(transfers, self.payments.join(senders, "user_id", "left_semi"), self.by)
+
     def require_rows(self) -> None:
         """Fail if either log is empty."""
         for name, log in self.logs.items():
@@ -122,11 +137,16 @@ def latest_time(rows: DataFrame) -> datetime | None:
     return rows.agg(F.max("event_time")).first()[0]
 
 
-def new_batch_features(batch: DataFrame, logs: History) -> DataFrame:
-    """A batch of new transfers against everything logged before its first one."""
+def before_batch(logs: History, batch: DataFrame) -> History:
+    """Everything logged before the batch's first transfer. Fails if the batch or either history is empty."""
     start = earliest_time(batch)
     if start is None:
         raise DataError("The batch has no clean row")
     history = logs.before(start)
     history.require_rows()
-    return history.snapshot().attach(batch)
+    return history
+
+
+def new_batch_features(batch: DataFrame, logs: History) -> DataFrame:
+    """A batch of new transfers against the history before it."""
+    return before_batch(logs, batch).concerning(batch).snapshot().attach(batch)

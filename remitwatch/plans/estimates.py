@@ -49,9 +49,9 @@ def approx_distinct_counterparties(spark: SparkSession, data_dir: str) -> DataFr
 
     return union_all(
         [
-            sketched(logs.transfers, SENDER.account, {SENDER.partners: "recipient_id"}),
-            sketched(logs.transfers, RECIPIENT.account, {RECIPIENT.partners: "user_id"}),
-            sketched(logs.payments, PAYER.account, {PAYER.partners: "merchant_id", "trans_unique_countries": "country"}),
+            sketched(logs.transfers, "user_id", {SENDER.partners: "recipient_id"}),
+            sketched(logs.transfers, "recipient_id", {RECIPIENT.partners: "user_id"}),
+            sketched(logs.payments, "user_id", {PAYER.partners: "merchant_id", "trans_unique_countries": "country"}),
         ]
     )
 

@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from remitwatch.functions.arithmetic import EPSILON
 from remitwatch.operators.inputs import LABEL, NUMERIC_INPUTS
-from remitwatch.operators.periods import FIT, find_cuts
+from remitwatch.operators.periods import FIT, find_cuts, is_before
 from remitwatch.operators.profiles import PAIR_COUNT, PAYER, RECIPIENT, SENDER
 from remitwatch.operators.ranking import ALL_ROWS, summary_curve
-from remitwatch.operators.snapshots import period_features
+from remitwatch.operators.snapshots import holdout_features, period_features
+from remitwatch.operators.timelines import features_at_own_time
 from remitwatch.settings import SplitSettings
 from remitwatch.sources.tables import read_history
 
+# Two computations of one input that differ by less than this, relative or absolute, agree.
+_NOISE = 1e-4
+
 
 def _features(spark: SparkSession, data_dir: str, split: SplitSettings) -> DataFrame:
     logs = read_history(spark, data_dir)
@@ -76,3 +80,25 @@ def feature_separation(spark: SparkSession, data_dir: str, *, split: SplitSettin
     keys = ["number", "period"]
     metrics = summary_curve(values, keys).groupBy(*keys).agg(*ALL_ROWS.ranking())
     return metrics.select(_input_name(), "period", "fraud_count", "legitimate_count", "roc_auc")
+
+
+def snapshot_staleness(spark: SparkSession, data_dir: str, *, split: SplitSettings = SplitSettings()) -> DataFrame:
+    """What freezing history costs: how often and how far each test input differs from its up-to-date value.
+
+    Inputs that go stale for fraud much more than for legitimate transfers call for fresher snapshots.
+    """
+    logs = read_history(spark, data_dir)
+    cuts, values = find_cuts(logs.transfers, split), F.array(*NUMERIC_INPUTS)
+    test = logs.transfers.where(~is_before(cuts.test_start))
+    frozen = holdout_features(logs, cuts).select("row_id", LABEL, values.alias("frozen"))
+    fresh = features_at_own_time(test, logs).select("row_id", values.alias("fresh"))
+    both = F.posexplode(F.arrays_zip("frozen", "fresh")).alias("number", "value")
+    gap = F.abs(F.col("value.fresh") - F.col("value.frozen"))
+    stale = gap > _NOISE * (1 + F.abs("value.fresh"))
+    return (
+        frozen.join(fresh, "row_id")
+        .select(LABEL, both)
+        .groupBy("number", LABEL)
+        .agg(F.count("*").alias("row_count"), F.count_if(stale).alias("stale_rows"), F.avg(gap).alias("mean_gap"))
+        .select(_input_name(), LABEL, "row_count", "stale_rows", "mean_gap")
+    )

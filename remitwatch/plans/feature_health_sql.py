@@ -1,14 +1,12 @@
 """The feature health reports in DuckDB SQL."""
 
 from remitwatch.operators.inputs import NUMERIC_INPUTS
-from remitwatch.plans.shared_sql import CLEAN_LOGS, PERIOD_FEATURES
+from remitwatch.plans.shared_sql import CLEAN_LOGS, FEATURES, PERIOD_FEATURES, PERIODS
+
+_ONE_ROW_PER_INPUT = f"unnest({list(NUMERIC_INPUTS)}) AS feature, unnest([{', '.join(NUMERIC_INPUTS)}]) AS value"
 
 _VALUES = f"""{CLEAN_LOGS}, {PERIOD_FEATURES},
-input_values AS (
-    SELECT period, is_fraud, unnest({list(NUMERIC_INPUTS)}) AS feature,
-           unnest([{", ".join(NUMERIC_INPUTS)}]) AS value
-    FROM features
-)"""
+input_values AS (SELECT period, is_fraud, {_ONE_ROW_PER_INPUT} FROM features)"""
 
 COLD_START_COVERAGE = f"""
 WITH {CLEAN_LOGS}, {PERIOD_FEATURES}
@@ -43,3 +41,20 @@ SELECT feature, period, count(*) FILTER (is_fraud = 1) AS fraud_count,
        (avg(middle_rank) FILTER (is_fraud = 1) - (fraud_count + 1) / 2) / nullif(legitimate_count, 0) AS roc_auc
 FROM ranked GROUP BY feature, period
 """
+
+SNAPSHOT_STALENESS = f"""
+WITH {CLEAN_LOGS}, {PERIODS},
+described AS (
+    SELECT *, unnest([period_start, event_time]) AS history_end, unnest([true, false]) AS is_frozen
+    FROM transfers_by_period WHERE period = 'test'
+), {FEATURES},
+compared AS (
+    SELECT row_id, is_fraud, feature,
+           max(value) FILTER (is_frozen) AS frozen, max(value) FILTER (NOT is_frozen) AS fresh
+    FROM (SELECT row_id, is_fraud, is_frozen, {_ONE_ROW_PER_INPUT} FROM features) GROUP BY ALL
+)
+SELECT feature, is_fraud, count(*) AS row_count,
+       count(*) FILTER (abs(fresh - frozen) > 1e-4 * (1 + abs(fresh))) AS stale_rows,
+       avg(abs(fresh - frozen)) AS mean_gap
+FROM compared GROUP BY ALL
+"""

@@ -66,7 +66,8 @@ def training_features_from_files(
         lambda ingest: ingest(spark, data_dir, work_dir=work_dir, strict=strict),
         [ingest_transfer_files, ingest_payment_files],
     )
-    return FeatureTable(spark, f"{work_dir}/features").build(History(*ingested), split).read().drop("event_time")
+    table = FeatureTable(spark, f"{work_dir}/features").build(History(*ingested), split)
+    return table.read().select("file_name", "line_no", "period", *MODEL_INPUTS, LABEL)
 
 
 def batch_features(

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from remitwatch.errors import DataError, LeakageError
 from remitwatch.frames import union_all
-from remitwatch.operators.quality import missing_value_counts
-from remitwatch.operators.timelines import with_history_sizes
+from remitwatch.functions.arithmetic import sum_if
+from remitwatch.operators.inputs import LABEL
+from remitwatch.operators.quality import missing_value_counts, unclean_rows
+from remitwatch.operators.timelines import history_sizes
 from remitwatch.sources.csv_records import accepted_records
 from remitwatch.sources.schemas import LOGS, NEW_TRANSFERS
 from remitwatch.sources.tables import read_clean, read_delivery, read_history, read_table
@@ -24,18 +26,26 @@ def missing_value_gate(spark: SparkSession, data_dir: str, *, strict: bool = Fal
     return counts
 
 
+def unclean_row_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows the other jobs leave out of each table, by the reason and column of their first defect."""
+    unclean = union_all(
+        unclean_rows(read_table(spark, data_dir, log), log.flag).withColumn("source_table", F.lit(log.name))
+        for log in LOGS
+    )
+    return unclean.groupBy("source_table", "reason", "bad_column").agg(
+        F.count("*").alias("row_count"), F.count_if(F.col(LABEL) == 1).alias("fraud_count")
+    )
+
+
 def leakage_guard(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """For each daily batch and uncut log, how far the log reaches into the batch; ``strict`` fails if it does."""
     logs = read_history(spark, data_dir)
     batches = read_clean(spark, data_dir, NEW_TRANSFERS).groupBy("batch_date")
     starts = materialize(batches.agg(F.min("event_time").alias("batch_start")), "batch-starts")
-    earlier = with_history_sizes(starts, logs).unpivot(starts.columns, list(logs.logs), "history_table", "earlier")
-    extents = union_all(
-        log.agg(F.lit(name).alias("history_table"), F.max("event_time").alias("history_end"), F.count("*").alias("size"))
-        for name, log in logs.logs.items()
-    )
-    overlapping = F.col("size") - F.col("earlier")
-    report = earlier.join(F.broadcast(extents), "history_table").select(
+    extent = [F.max("event_time").alias("history_end"), F.count("*").alias("size")]
+    extents = union_all(log.agg(F.lit(name).alias("history_table"), *extent) for name, log in logs.logs.items())
+    overlapping = F.col("size") - F.col("history_rows")
+    report = history_sizes(starts, logs).join(F.broadcast(extents), "history_table").select(
         "batch_date",
         "history_table",
         "batch_start",
@@ -52,9 +62,11 @@ def batch_file_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each batch file, where history must be cut and how much of each log lies before that."""
     records = accepted_records(read_delivery(spark, data_dir, NEW_TRANSFERS).records())
     files = records.groupBy("file_name").agg(F.count("*").alias("batch_rows"), F.min("event_time").alias("batch_start"))
-    return with_history_sizes(materialize(files, "batch-starts"), read_history(spark, data_dir)).select(
-        *files.columns,
-        F.col("transfers").alias("transfer_history_rows"),
-        F.col("payments").alias("payment_history_rows"),
-        (F.least("transfers", "payments") > 0).alias("history_available"),
+    logs = read_history(spark, data_dir)
+    sizes = history_sizes(materialize(files, "batch-starts"), logs)
+    transfers, payments = (sum_if(F.col("history_table") == name, F.col("history_rows")) for name in logs.logs)
+    return sizes.groupBy(*files.columns).agg(
+        transfers.alias("transfer_history_rows"),
+        payments.alias("payment_history_rows"),
+        ((transfers > 0) & (payments > 0)).alias("history_available"),
     )

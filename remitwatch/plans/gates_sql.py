@@ -1,6 +1,7 @@
 """The history checks in DuckDB SQL."""
 
 from remitwatch.plans.shared_sql import CLEAN_LOGS, CSV_RECORDS
+from remitwatch.sources.schemas import LOGS, Log
 
 MISSING_VALUE_GATE = "\nUNION ALL\n".join(
     f"""
@@ -13,6 +14,24 @@ FROM (
     for table in ("transfers", "payments", "new_transfers")
 )
 
+
+def _unclean_rows(log: Log) -> str:
+    defects = [
+        f"WHEN {name} IS NULL {'OR isnan(amount)' if name == 'amount' else ''} THEN ['missing_value', '{name}']"
+        for name in log.schema.names
+    ]
+    defects.append("WHEN isinf(amount) THEN ['bad_number', 'amount']")
+    if log.flag:
+        defects.append(f"WHEN {log.flag} NOT IN (0, 1) THEN ['bad_number', '{log.flag}']")
+    return f"SELECT '{log.name}' AS source_table, *, CASE {' '.join(defects)} END AS defect FROM {log.name}"
+
+
+UNCLEAN_ROW_SUMMARY = f"""
+SELECT source_table, defect[1] AS reason, defect[2] AS bad_column,
+       count(*) AS row_count, count(*) FILTER (is_fraud = 1) AS fraud_count
+FROM ({" UNION ALL BY NAME ".join(map(_unclean_rows, LOGS))}) WHERE defect IS NOT NULL GROUP BY ALL
+"""
+
 LEAKAGE_GUARD = f"""
 WITH {CLEAN_LOGS},
 starts AS (

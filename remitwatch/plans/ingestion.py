@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from remitwatch.errors import DataError
 from remitwatch.frames import in_parallel, union_all
-from remitwatch.functions.csv_cells import MISSING_WORDS
 from remitwatch.models.registry import DEFAULT_MODEL_NAME, SavedModel
+from remitwatch.settings import MISSING_WORDS, ReadSettings
 from remitwatch.sources.csv_records import BAD_HEADER, Delivery, rejected_records
 from remitwatch.sources.logs import load_delivery
 from remitwatch.sources.schemas import LOGS, NEW_TRANSFERS, PAYMENTS, TRANSFERS, Log
@@ -18,9 +18,8 @@ from remitwatch.workflows.batch_files import NO_HISTORY
 
 
 def _ingest(spark: SparkSession, data_dir: str, log: Log, work_dir: str | None, strict: bool) -> DataFrame:
-    work_dir = work_dir or new_folder(spark, "ingest")
-    accepted = load_delivery(read_delivery(spark, data_dir, log), work_dir, strict)
-    return store(accepted if log is NEW_TRANSFERS else accepted.drop("extras"), f"{work_dir}/{log.name}")
+    delivery = read_delivery(spark, data_dir, log, ReadSettings(strict=strict))
+    return load_delivery(delivery, work_dir or new_folder(spark, "ingest"))
 
 
 def ingest_transfer_files(
@@ -49,10 +48,10 @@ def _for_each_delivery(
     data_dir: str,
     logs: Sequence[Log],
     report: Callable[[Delivery], DataFrame],
-    missing_words: Sequence[str] = MISSING_WORDS,
+    reading: ReadSettings = ReadSettings(),
 ) -> DataFrame:
     def labelled(log: Log) -> DataFrame:
-        rows = report(read_delivery(spark, data_dir, log, missing_words))
+        rows = report(read_delivery(spark, data_dir, log, reading))
         return rows.select(F.lit(log.delivery.name).alias("source_table"), "*")
 
     return union_all(in_parallel(spark, labelled, logs))
@@ -69,7 +68,8 @@ def missing_cell_report(
     spark: SparkSession, data_dir: str, *, missing_words: Sequence[str] = MISSING_WORDS
 ) -> DataFrame:
     """Cells and missing cells per delivered file and column, used or not, to show who must fix what."""
-    return _for_each_delivery(spark, data_dir, LOGS, Delivery.missing_cells, missing_words)
+    reading = ReadSettings(missing_words=tuple(missing_words))
+    return _for_each_delivery(spark, data_dir, LOGS, Delivery.missing_cells, reading)
 
 
 def validate_training_inputs(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:

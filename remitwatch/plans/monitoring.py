@@ -32,8 +32,8 @@ def daily_review_queue(
     spark: SparkSession, data_dir: str, *, threshold: float = ALERT_THRESHOLD, queue_length: int = 20
 ) -> DataFrame:
     """Each model's highest-scoring alerts of every day, as many as the fraud team can look into."""
-    scored = _scores_by_day(spark, data_dir).dropna(subset="event_date")
-    alerts = scored.where(is_alert(F.col("score"), threshold)).select(*_MODEL_AND_DAY, "transfer_id", "score").distinct()
+    scored = _scores_by_day(spark, data_dir).where(is_alert(F.col("score"), threshold))
+    alerts = scored.dropna(subset="event_date").select(*_MODEL_AND_DAY, "transfer_id", "score").distinct()
     # Spark applies a limit on the row number before the shuffle too, so a crowded day stays spread out.
     position = F.row_number().over(Window.partitionBy(*_MODEL_AND_DAY).orderBy(F.desc("score"), "transfer_id"))
     queue = alerts.withColumn("queue_position", position).where(F.col("queue_position") <= queue_length)

@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitwatch.frames import small_frame, union_all
-from remitwatch.functions.summaries import total
 from remitwatch.operators.chronology import with_time_positions
 from remitwatch.operators.inputs import LABEL
 from remitwatch.operators.periods import PERIODS, find_cuts
+from remitwatch.operators.snapshots import History, before_batch
 from remitwatch.settings import SplitSettings
-from remitwatch.sources.schemas import TRANSFERS
+from remitwatch.sources.schemas import NEW_TRANSFERS, TRANSFERS
 from remitwatch.sources.tables import read_clean, read_history
 from remitwatch.storage import new_folder, store
 
 
+def _both_logs(history: History) -> DataFrame:
+    return union_all(log.withColumn("source_table", F.lit(name)) for name, log in history.logs.items())
+
+
 def chronological_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean transfer's position in time order, which differs from the order of arrival."""
     transfers = read_clean(spark, data_dir, TRANSFERS).select("row_id", "event_time")
@@ -51,10 +55,9 @@ def aligned_payment_periods(spark: SparkSession, data_dir: str, *, split: SplitS
 def period_extents(spark: SparkSession, data_dir: str, *, split: SplitSettings = SplitSettings()) -> DataFrame:
     """Size, time range, frauds and available history of every period of both logs, empty ones included."""
     history = read_history(spark, data_dir)
-    rows = union_all(log.withColumn("source_table", F.lit(name)) for name, log in history.logs.items())
     extents = (
         find_cuts(history.transfers, split)
-        .label(rows)
+        .label(_both_logs(history))
         .groupBy("source_table", "period")
         .agg(
             F.count("*").alias("row_count"),
@@ -76,6 +79,24 @@ def period_extents(spark: SparkSession, data_dir: str, *, split: SplitSettings =
         "row_count",
         "first_time",
         "last_time",
-        total(F.col("row_count"), earlier).alias("history_rows"),
+        F.coalesce(F.sum("row_count").over(earlier), F.lit(0)).alias("history_rows"),
         F.when(F.col("source_table") == TRANSFERS.name, F.col("fraud_count")).alias("fraud_count"),
     )
+
+
+def period_histories(spark: SparkSession, data_dir: str, *, split: SplitSettings = SplitSettings()) -> DataFrame:
+    """The history of each period after warm-up, which is all earlier periods together: its size and its end."""
+    logs = read_history(spark, data_dir)
+    histories = _both_logs(logs.before_each(find_cuts(logs.transfers, split).starts))
+    return histories.groupBy("source_table", "period").agg(
+        F.count("*").alias("history_rows"),
+        F.count_distinct("user_id").alias("users"),
+        F.max("event_time").alias("last_time"),
+    )
+
+
+def history_before_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of both logs that the new transfers are scored against, for auditing their features."""
+    history = before_batch(read_history(spark, data_dir), read_clean(spark, data_dir, NEW_TRANSFERS))
+    counterparty = F.coalesce("recipient_id", "merchant_id").alias("counterparty_id")
+    return _both_logs(history).select("source_table", "event_time", "user_id", counterparty, "amount")

@@ -36,3 +36,22 @@ SELECT source_table, period, count(*) FILTER (inside) AS row_count,
        CASE WHEN source_table = 'transfers' THEN count(*) FILTER (inside AND is_fraud = 1) END AS fraud_count
 FROM placed GROUP BY source_table, period
 """
+
+_BOTH_LOGS = """
+logged AS (
+    SELECT 'transfers' AS source_table, event_time, user_id, recipient_id AS counterparty_id, amount
+    FROM clean_transfers
+    UNION ALL SELECT 'payments', event_time, user_id, merchant_id, amount FROM clean_payments
+)"""
+
+PERIOD_HISTORIES = f"""
+WITH {CLEAN_LOGS}, {PERIODS}, {_BOTH_LOGS}
+SELECT source_table, period, count(*) AS history_rows, count(DISTINCT user_id) AS users,
+       max(event_time) AS last_time
+FROM logged JOIN periods ON event_time < period_start GROUP BY ALL
+"""
+
+HISTORY_BEFORE_BATCH = f"""
+WITH {CLEAN_LOGS}, {_BOTH_LOGS}
+SELECT * FROM logged WHERE event_time < (SELECT min(event_time) FROM clean_batch)
+"""

@@ -45,7 +45,8 @@ def merge_batches_into_history(
         unlabelled = _first_deliveries(batches, history.read()).withColumn("is_fraud", F.lit(None).cast("int"))
         append(commit, unlabelled, NEW_TRANSFERS.name)
 
-    append(0, _without_batch_date(read_clean(spark, data_dir, TRANSFERS)), TRANSFERS.name)
+    if not history.exists():
+        append(0, _without_batch_date(read_clean(spark, data_dir, TRANSFERS)), TRANSFERS.name)
     ledger = BatchLedger(spark, f"{work_dir}/merged_batches.json")
     ledger.apply_pending(read_clean(spark, data_dir, NEW_TRANSFERS).drop("memo"), merge, batches_per_commit)
     return history.read()
@@ -57,7 +58,8 @@ def upsert_sender_profiles(
     """Update stored sender profiles from the daily batches. The transfer log is read only the first time."""
     work_dir = work_dir or new_folder(spark, "sender-profiles")
     profiles = ProfileStore(spark, f"{work_dir}/sender_profiles", SENDER, latest="batch_date")
-    profiles.add(0, _without_batch_date(read_clean(spark, data_dir, TRANSFERS)))
+    if not profiles.exists():
+        profiles.add(0, _without_batch_date(read_clean(spark, data_dir, TRANSFERS)))
     ledger = BatchLedger(spark, f"{work_dir}/profiled_batches.json")
     ledger.apply_pending(read_clean(spark, data_dir, NEW_TRANSFERS), profiles.add, batches_per_commit)
     return profiles.read().withColumnRenamed("latest", "last_batch_date")

@@ -1,4 +1,4 @@
-"""Settings of the time split, the classifier and the alert threshold."""
+"""Settings of reading, the time split, the classifier and the alert threshold."""
 
 from dataclasses import dataclass
 
@@ -8,6 +8,30 @@ RECALL_FLOOR = 0.70
 # Score at or above which monitoring jobs count an alert, unless they are given another.
 ALERT_THRESHOLD = 0.66
 
+# Cell texts that mean "no value", besides the empty cell: the default markers of pandas' CSV reader.
+MISSING_WORDS = (
+    "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A",
+    "NULL", "null", "None",
+    "NaN", "nan", "-NaN", "-nan",
+    "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
+
+@dataclass(frozen=True)
+class ReadSettings:
+    """How logs and batches are read.
+
+    ``strict`` stops a job on any unclean row. ``text_ids`` reads account and merchant ids as text. The
+    others concern CSV: ``time_pattern`` is a Spark datetime pattern for times not written the ISO way,
+    and ``multi_line`` lets quoted cells hold line breaks.
+    """
+
+    strict: bool = False
+    text_ids: bool = False
+    missing_words: tuple[str, ...] = MISSING_WORDS
+    time_pattern: str | None = None
+    multi_line: bool = False
+
 
 @dataclass(frozen=True)
 class SplitSettings:

@@ -4,18 +4,19 @@ Files differ in column order, index columns and extra columns, so each line is j
 header. A file of any length is thereby parsed by many tasks.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampNTZType
 
-from remitwatch.functions.csv_cells import MISSING_WORDS, split_cells, to_amount, to_flag, to_integer, to_time
+from remitwatch.functions.csv_cells import split_cells, to_amount, to_flag, to_integer, to_time
+from remitwatch.functions.summaries import total
 from remitwatch.operators.quality import BAD_NUMBER, MISSING_VALUE
 from remitwatch.operators.skew import lookup
+from remitwatch.settings import ReadSettings
 from remitwatch.sources.schemas import Log
 
 BAD_HEADER = "bad_header"
@@ -25,36 +26,8 @@ BAD_TIME = "bad_time"
 # Records per file that the quick check before a costly job looks at.
 CHECKED_RECORDS = 1000
 
-_CONVERSIONS = {
-    TimestampNTZType(): to_time,
-    LongType(): to_integer,
-    DoubleType(): to_amount,
-    IntegerType(): to_flag,
-    StringType(): lambda cell: cell,
-}
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text files under ``path`` as ``file_name``, ``line_no`` (from 1) and ``line_text``.
-
-    Spark reads a large file in blocks. Lines are numbered within each block, and each block is then
-    shifted by the lines of the blocks before it.
-    """
-    block = ["file_name", "_block"]
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_read_order"),
-        F.col("value").alias("line_text"),
-    )
-    lines_so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("_block"))
-    shifts = lines.groupBy(*block).count().select(*block, (lines_so_far - F.col("count")).alias("_shift"))
-    in_block = F.row_number().over(Window.partitionBy(*block).orderBy("_read_order"))
-    numbered = lines.join(shifts, block).withColumn("line_no", F.col("_shift") + in_block)
-    without_byte_order_mark = F.when(F.col("line_no") == 1, F.regexp_replace("line_text", r"^\x{FEFF}", ""))
-    return numbered.select(
-        "file_name", "line_no", without_byte_order_mark.otherwise(F.col("line_text")).alias("line_text")
-    )
+# Headers are broadcast while their lines and file names are no longer than this together.
+MOST_BROADCAST_HEADER_BYTES = 8 << 20
 
 
 def _is_data_column(name: Column) -> Column:
@@ -68,11 +41,15 @@ class Delivery:
 
     lines: DataFrame
     log: Log
-    missing_words: Sequence[str] = MISSING_WORDS
+    reading: ReadSettings = ReadSettings()
 
     def records(self) -> DataFrame:
         """Every record with its typed columns and ``extras``, and the ``reason`` if it is rejected."""
-        return self._classify(lookup(_with_cells(self._record_lines()), (self._headers(), ["file_name"])))
+        records, headers = _with_cells(self._record_lines()), self._headers()
+        (header_bytes,) = self._header_lines().agg(total(F.octet_length(F.concat("file_name", "line_text")))).first()
+        if header_bytes <= MOST_BROADCAST_HEADER_BYTES:
+            return self._classify(records.join(F.broadcast(headers), "file_name", "left"))
+        return self._classify(lookup(records, (headers, ["file_name"])))
 
     def check_files(self, count: int = CHECKED_RECORDS) -> DataFrame:
         """One row per file: the columns its header lacks, and the defects in its first records."""
@@ -120,7 +97,20 @@ class Delivery:
         return sorted(self.log.headers.values())
 
     def _is_missing(self, cell: Column) -> Column:
-        return cell.isin("", *self.missing_words)
+        return cell.isin("", *self.reading.missing_words)
+
+    def _convert(self, column: str, cell: Column) -> Column:
+        match self.log.schema[column].dataType:
+            case TimestampNTZType():
+                return to_time(cell, self.reading.time_pattern)
+            case LongType():
+                return to_integer(cell)
+            case DoubleType():
+                return to_amount(cell)
+            case IntegerType():
+                return to_flag(cell)
+            case _:
+                return cell
 
     def _header_lines(self) -> DataFrame:
         return self.lines.where(F.col("line_no") == 1)
@@ -157,7 +147,7 @@ class Delivery:
             lambda extra: F.struct(extra["name"].alias("name"), F.get("cells", extra["at"]).alias("value")),
         )
         cells = {column: F.get("cells", f"{column}_at") for column in self.log.headers}
-        values = {column: _CONVERSIONS[self.log.schema[column].dataType](cells[column]) for column in cells}
+        values = {column: self._convert(column, cell) for column, cell in cells.items()}
         missing = reduce(or_, map(self._is_missing, cells.values()))
         reason = (
             F.when(~F.array_size("missing_columns").eqNullSafe(0), BAD_HEADER)

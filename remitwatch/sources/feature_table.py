@@ -3,14 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from remitwatch.errors import DataError, MissingInputError
 from remitwatch.operators.inputs import CATEGORICAL_INPUTS, LABEL, MODEL_INPUTS
 from remitwatch.operators.periods import find_cuts, in_period
 from remitwatch.operators.snapshots import History, period_features
 from remitwatch.settings import SplitSettings
-from remitwatch.storage import read_json, store, write_json
+from remitwatch.storage import exists, store, write_json
 
 # Columns that say which transfer a row is. Whichever the log has are kept; none is a model input.
 ROW_KEYS = ("row_id", "file_name", "line_no")
@@ -34,18 +33,19 @@ class FeatureTable:
             "categorical_inputs": CATEGORICAL_INPUTS,
             "label": LABEL,
             "period_starts": {period: start.isoformat() for period, start in cuts.starts.items()},
-            "schema": features.schema.jsonValue(),
         }
         write_json(self.spark, f"{self.path}/_features.json", about)
         return self
 
+    def exists(self) -> bool:
+        """Whether a build has finished; the note is written last."""
+        return exists(self.spark, f"{self.path}/_features.json")
+
     def read(self, *periods: str) -> DataFrame:
         """The rows of the given periods, or of all. Only their folders are scanned."""
-        about = read_json(self.spark, f"{self.path}/_features.json")
-        if about is None:
+        if not self.exists():
             raise MissingInputError(f"No finished feature table is stored at {self.path}")
-        schema = StructType.fromJson(about["schema"])
-        if LABEL not in schema.names:
+        rows = self.spark.read.parquet(self.path)
+        if LABEL not in rows.columns:
             raise DataError(f"The feature table at {self.path} has no label column {LABEL}")
-        rows = self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
         return in_period(rows, *periods) if periods else rows

@@ -8,26 +8,18 @@ from pyspark.sql import functions as F
 
 from remitwatch.errors import DataError, MissingInputError
 from remitwatch.frames import in_parallel
-from remitwatch.functions.csv_cells import MISSING_WORDS
 from remitwatch.operators.quality import clean_rows, unclean_rows
 from remitwatch.operators.snapshots import History
-from remitwatch.sources.csv_records import Delivery, accepted_records, read_lines, rejected_records
-from remitwatch.sources.schemas import PAYMENTS, TRANSFERS, Log
-from remitwatch.storage import first_data_file, store_counted
+from remitwatch.settings import ReadSettings
+from remitwatch.sources.csv_lines import join_continued_lines, read_lines
+from remitwatch.sources.csv_records import Delivery, accepted_records, rejected_records
+from remitwatch.sources.schemas import NEW_TRANSFERS, PAYMENTS, TRANSFERS, Log
+from remitwatch.storage import first_data_file, store, store_counted
 
 _CSV_NAME = re.compile(r"\.(csv|txt)(\.\w+)?$", re.IGNORECASE)
 
 
-@dataclass(frozen=True)
-class ReadSettings:
-    """``strict`` stops a job on any unclean row; ``text_ids`` reads account ids as text."""
-
-    strict: bool = False
-    missing_words: tuple[str, ...] = MISSING_WORDS
-    text_ids: bool = False
-
-
-def set_aside(rejected: DataFrame, path: str, source: str, strict: bool) -> DataFrame:
+def _set_aside(rejected: DataFrame, path: str, source: str, strict: bool) -> DataFrame:
     """Overwrite the quarantine table at ``path``; with ``strict``, fail if it is not empty."""
     quarantine, count = store_counted(rejected, path)
     if strict and count:
@@ -35,11 +27,15 @@ def set_aside(rejected: DataFrame, path: str, source: str, strict: bool) -> Data
     return quarantine
 
 
-def load_delivery(delivery: Delivery, work_dir: str, strict: bool = False) -> DataFrame:
-    """The accepted records of some CSV files. The others go to the quarantine in ``work_dir``."""
+def load_delivery(delivery: Delivery, work_dir: str) -> DataFrame:
+    """Overwrite a typed table of the accepted records in ``work_dir``; the others go to its quarantine.
+
+    Only a batch keeps its ``extras``, for the export.
+    """
     records, name = delivery.records(), delivery.log.name
-    set_aside(rejected_records(records), f"{work_dir}/quarantine/{name}", name, strict)
-    return accepted_records(records)
+    _set_aside(rejected_records(records), f"{work_dir}/quarantine/{name}", name, delivery.reading.strict)
+    accepted = accepted_records(records)
+    return store(accepted if name == NEW_TRANSFERS.name else accepted.drop("extras"), f"{work_dir}/ingested/{name}")
 
 
 @dataclass(frozen=True)
@@ -82,15 +78,16 @@ class LogSource:
             raise DataError(f"The {self.log.name} input has no clean row: {self.path}")
 
     def load(self, work_dir: str) -> DataFrame:
-        """The clean rows, extra columns included. The others go to the quarantine in ``work_dir``."""
+        """The clean rows. The others go to the quarantine in ``work_dir``."""
         if self.is_csv():
-            return load_delivery(self._delivery(), work_dir, self.reading.strict)
+            return load_delivery(self._delivery(), work_dir)
         rows, name = self._table(), self.log.name
-        set_aside(unclean_rows(rows, self.log.flag), f"{work_dir}/quarantine/{name}", name, self.reading.strict)
+        _set_aside(unclean_rows(rows, self.log.flag), f"{work_dir}/quarantine/{name}", name, self.reading.strict)
         return clean_rows(rows, self.log.flag)
 
     def _delivery(self) -> Delivery:
-        return Delivery(read_lines(self.spark, self.path), self.log, self.reading.missing_words)
+        lines = read_lines(self.spark, self.path)
+        return Delivery(join_continued_lines(lines) if self.reading.multi_line else lines, self.log, self.reading)
 
     def _table(self) -> DataFrame:
         """The table with its required columns in their declared types; what does not convert is null."""

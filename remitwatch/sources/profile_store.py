@@ -30,11 +30,15 @@ class ProfileStore:
         combiners = {role.prefix: moments, role.partners: total, "latest": highest}
         return SummaryTable(self.spark, f"{self.path}/accounts", [role.account], combiners, bucket_of(role.account))
 
+    def exists(self) -> bool:
+        return self._accounts.exists()
+
     def add(self, commit: int, transfers: DataFrame) -> None:
         accounts, role = self._accounts, self.role
         if accounts.has(commit):
             return
-        new_pairs = first_seen(AppendTable(self.spark, f"{self.path}/pairs"), commit, transfers.select(*PAIR).distinct(), PAIR)
+        known_pairs = AppendTable(self.spark, f"{self.path}/pairs")
+        new_pairs = first_seen(known_pairs, commit, transfers.select(*PAIR).distinct(), PAIR)
         amounts = transfers.groupBy(role.account).agg(
             moments_of_group(F.col("amount")).alias(role.prefix), F.max(self.latest).alias("latest")
         )

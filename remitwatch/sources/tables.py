@@ -1,15 +1,14 @@
 """The Parquet tables of a data folder, read with their declared schemas."""
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitwatch.functions.csv_cells import MISSING_WORDS
 from remitwatch.functions.decisions import is_probability
 from remitwatch.operators.quality import clean_rows
 from remitwatch.operators.snapshots import History
+from remitwatch.settings import ReadSettings
 from remitwatch.sources.csv_records import Delivery
 from remitwatch.sources.schemas import PAST_SCORES, PAYMENTS, TRANSFERS, Log, Table
 
@@ -38,11 +37,9 @@ def read_labelled_scores(spark: SparkSession, data_dir: str, holdout: str | None
     return labelled.where(F.col("holdout") == holdout) if holdout else labelled
 
 
-def read_delivery(
-    spark: SparkSession, data_dir: str, log: Log, missing_words: Sequence[str] = MISSING_WORDS
-) -> Delivery:
+def read_delivery(spark: SparkSession, data_dir: str, log: Log, reading: ReadSettings = ReadSettings()) -> Delivery:
     """The delivered CSV lines of a log."""
-    return Delivery(read_table(spark, data_dir, log.delivery), log, missing_words)
+    return Delivery(read_table(spark, data_dir, log.delivery), log, reading)
 
 
 def stream_table(

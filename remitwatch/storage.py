@@ -31,8 +31,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A shared path that no other run uses."""
-    return f"{shared_root(spark)}/runs/{purpose}-{uuid.uuid4().hex}"
+    """A shared path that no other run uses, grouped by application so that it can be expired with it."""
+    return f"{shared_root(spark)}/runs/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
