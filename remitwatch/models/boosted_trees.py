@@ -13,6 +13,7 @@ from remitwatch.errors import DataError
 from remitwatch.functions.decisions import is_alert
 from remitwatch.operators.encoding import ORDERED_PRIOR, CategoryRates, encode_in_time_order, encoded_name
 from remitwatch.operators.inputs import CATEGORICAL_INPUTS, LABEL, MODEL_INPUTS
+from remitwatch.operators.skew import PIECES_PER_TASK
 from remitwatch.settings import TreeSettings
 from remitwatch.storage import new_folder, quoted
 
@@ -76,6 +77,22 @@ def decide(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.withColumn(DECISION, is_alert(F.col(SCORE), threshold).cast("int"))
 
 
+def _laid_out(rows: DataFrame, size: int) -> DataFrame:
+    """The rows in even partitions, each at a place that depends on its values alone.
+
+    MLlib draws its split candidates by partition and position, so this makes equal data give an equal
+    model however it was stored. Copies of a row travel as counts, in shares small enough to spread.
+    """
+    worthwhile = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _LEAST_ROWS_PER_TASK))
+    tasks = max(worthwhile, math.ceil(size / _MOST_ROWS_PER_TASK))
+    share = F.lit(math.ceil(size / tasks / PIECES_PER_TASK))
+    first, copies = F.col("_first"), F.col("count")
+    shares = rows.groupBy(VALUES, LABEL).count().withColumn("_first", F.explode(F.sequence(F.lit(1), copies, share)))
+    placed = shares.repartition(tasks, VALUES, first).sortWithinPartitions(VALUES, LABEL)
+    each_copy = F.explode(F.sequence(first, F.least(first + share - 1, copies)))
+    return placed.withColumn("_copy", each_copy).select(VALUES, LABEL)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Encoded fit rows, from which any number of models can be fitted."""
@@ -86,21 +103,14 @@ class TrainingSet:
 
     @classmethod
     def prepare(cls, fit: DataFrame) -> "TrainingSet":
-        """Encode each row's categories from the fit rows before it, and fix the rows' layout.
-
-        MLlib draws its split candidates by partition and position. Both are made to depend on the
-        values alone, so equal data gives an equal model however it was stored.
-        """
+        """Encode each row's categories from the fit rows before it, and learn the rates for later rows."""
         require_columns(fit, [LABEL, "event_time", *MODEL_INPUTS])
-        spark, size = fit.sparkSession, fit.count()
+        size = fit.count()
         if size == 0:
             raise DataError("The fit period has no rows")
-        fit = fit.select(LABEL, "event_time", *MODEL_INPUTS)
-        rates = CategoryRates.learn(fit, CATEGORICAL_INPUTS, ORDERED_PRIOR).save(new_folder(spark, "rates"))
+        rates = CategoryRates.learn(fit, CATEGORICAL_INPUTS, ORDERED_PRIOR).save(new_folder(fit.sparkSession, "rates"))
         encoded = encode_in_time_order(fit, fit, CATEGORICAL_INPUTS).select(_values(MODEL_INPUTS).alias(VALUES), LABEL)
-        worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(size / _LEAST_ROWS_PER_TASK))
-        tasks = max(worthwhile, math.ceil(size / _MOST_ROWS_PER_TASK))
-        return cls(encoded.repartition(tasks, VALUES).sortWithinPartitions(VALUES, LABEL).checkpoint(), size, rates)
+        return cls(_laid_out(encoded, size).checkpoint(), size, rates)
 
     def fit(self, settings: TreeSettings = TreeSettings(), inputs: Sequence[str] = MODEL_INPUTS) -> FraudModel:
         """Boost trees on log loss over all rows, without class weights or an early stop."""

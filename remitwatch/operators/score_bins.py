@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from remitwatch.operators.inputs import LABEL
 from remitwatch.operators.ranges import quantile_edges, with_edge_count
 from remitwatch.operators.ranking import ALL_ROWS, best_points, summary_curve
+from remitwatch.operators.skew import lookup
 from remitwatch.settings import RECALL_FLOOR
-from remitwatch.storage import materialize
+from remitwatch.storage import new_folder, store_counted
 
 BINS = 1024
 
+# The edges of one group take 8 kB.
+MOST_BROADCAST_GROUPS = 4000
+
 # Bins on either side of the recall floor that keep their exact scores; covers the quantiles' error.
 _EXACT_BINS = 2
 
@@ -29,8 +33,11 @@ def _with_bins(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     edges = frauds.groupBy(*keys).agg(
         F.array_prepend(quantile_edges("score", BINS), F.min("score")).alias("edges")
     )
-    # Stored first, so that Spark knows their size and broadcasts them before shuffling any score.
-    with_edges = scored.join(materialize(edges, "score-edges"), list(keys), "left")
+    edges, groups = store_counted(edges, new_folder(scored.sparkSession, "score-edges"))
+    if groups <= MOST_BROADCAST_GROUPS:
+        with_edges = scored.join(F.broadcast(edges), list(keys), "left")
+    else:
+        with_edges = lookup(scored, (edges, keys))
     return with_edge_count(with_edges, "bin", F.col("edges"), F.col("score"), BINS, inclusive=True)
 
 

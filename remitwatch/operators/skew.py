@@ -24,6 +24,9 @@ DEFAULT_BUSY_ROWS = 50_000
 # Pieces reach tasks by hash. With only one per task, chance would often put three in the same.
 PIECES_PER_TASK = 8
 
+# The ids of this many rows take a few tens of megabytes.
+MOST_BROADCAST_ROWS = 2_000_000
+
 KEY_HASH = "_key_hash"
 ROW_HASH = "_row_hash"
 PIECE = "_piece"
@@ -47,6 +50,11 @@ def tasks_for(spark: SparkSession, rows: int, least_rows: int) -> int:
     return max(1, min(shuffle_tasks(spark), math.ceil(rows / least_rows)))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is short enough for its id columns to be broadcast."""
+    return rows.count() <= MOST_BROADCAST_ROWS
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 

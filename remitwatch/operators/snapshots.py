@@ -21,9 +21,7 @@ from remitwatch.operators.profiles import (
     profile_accounts,
     profile_payers,
 )
-from remitwatch.operators.skew import lookup
-
-MOST_BROADCAST_BATCH_ROWS = 2_000_000
+from remitwatch.operators.skew import fits_broadcast, lookup
 
 
 @dataclass(frozen=True)
@@ -38,9 +36,10 @@ class Snapshot:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """``rows`` with all model inputs. Every row is kept, and so is each of its columns."""
+        # There are nearly as many pairs as transfers, which Spark's estimate from compressed files hides.
         profiled = lookup(
             rows,
-            (self.pairs, [*self.by, *PAIR]),
+            (self.pairs.hint("merge"), [*self.by, *PAIR]),
             (self.recipients, [*self.by, RECIPIENT.account]),
             (self.senders, [*self.by, SENDER.account]),
             (self.payers, [*self.by, PAYER.account]),
@@ -78,7 +77,7 @@ class History:
 
         For a batch small enough to broadcast, everything else is dropped before any shuffle.
         """
-        if rows.count() > MOST_BROADCAST_BATCH_ROWS:
+        if not fits_broadcast(rows):
             return self
         senders = F.broadcast(rows.select("user_id", F.lit(True).alias("_sends")).distinct())
         recipients = F.broadcast(rows.select("recipient_id", F.lit(True).alias("_receives")).distinct())

@@ -5,32 +5,41 @@ from pyspark.sql import functions as F
 
 from remitwatch.functions.summaries import highest, total
 from remitwatch.operators.running import POSITION, Events, attach_earlier
+from remitwatch.storage import materialize
 
 # A quote that is still open after this many lines is a defect, not a long cell.
 MOST_LINES_PER_RECORD = 10_000
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text files under ``path`` as ``file_name``, ``line_no`` (from 1) and ``line_text``.
-
-    Spark reads a large file in blocks. Lines are numbered within each block, and each block is then
-    shifted by the lines of the blocks before it.
-    """
-    block = ["file_name", "_block"]
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+def _in_reading_order(spark: SparkSession, path: str) -> DataFrame:
+    """Spark reads a large file in blocks. Within a block, ``_read_order`` counts up from line to line."""
+    return spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_read_order"),
         F.col("value").alias("line_text"),
     )
-    lines_so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("_block"))
-    shifts = lines.groupBy(*block).count().select(*block, (lines_so_far - F.col("count")).alias("_shift"))
-    in_block = F.row_number().over(Window.partitionBy(*block).orderBy("_read_order"))
-    numbered = lines.join(shifts, block).withColumn("line_no", F.col("_shift") + in_block)
-    without_byte_order_mark = F.when(F.col("line_no") == 1, F.regexp_replace("line_text", r"^\x{FEFF}", ""))
-    return numbered.select(
-        "file_name", "line_no", without_byte_order_mark.otherwise(F.col("line_text")).alias("line_text")
-    )
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text files under ``path`` as ``file_name``, ``line_no`` (from 1) and ``line_text``.
+
+    Each block is shifted by the lines of the blocks before it. Another scan might cut other blocks, so
+    the files are read only once, into a stored table.
+    """
+    lines, block = materialize(_in_reading_order(spark, path), "csv-lines"), ["file_name", "_block"]
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("_read_order").alias("last"))
+    last_line = F.sum("size").over(Window.partitionBy("file_name").orderBy("_block"))
+    shifts = materialize(blocks.select(*block, (last_line - F.col("last")).alias("_shift")), "csv-blocks")
+    line_no = (F.col("_read_order") + F.col("_shift")).alias("line_no")
+    return lines.join(shifts, block).select("file_name", line_no, "line_text")
+
+
+def read_first_lines(spark: SparkSession, path: str, count: int) -> DataFrame:
+    """Like `read_lines` for a quick check: only the first ``count`` lines of each file leave their task."""
+    line_no = F.row_number().over(Window.partitionBy("file_name").orderBy("_block", "_read_order"))
+    lines = _in_reading_order(spark, path).select("file_name", line_no.alias("line_no"), "line_text")
+    return materialize(lines.where(F.col("line_no") <= count), "csv-first-lines")
 
 
 def join_continued_lines(lines: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from remitwatch.frames import in_parallel
 from remitwatch.operators.quality import clean_rows, unclean_rows
 from remitwatch.operators.snapshots import History
 from remitwatch.settings import ReadSettings
-from remitwatch.sources.csv_lines import join_continued_lines, read_lines
-from remitwatch.sources.csv_records import Delivery, accepted_records, rejected_records
+from remitwatch.sources.csv_lines import join_continued_lines, read_first_lines, read_lines
+from remitwatch.sources.csv_records import CHECKED_RECORDS, Delivery, accepted_records, rejected_records
 from remitwatch.sources.schemas import NEW_TRANSFERS, PAYMENTS, TRANSFERS, Log
 from remitwatch.storage import first_data_file, store, store_counted
 
@@ -62,31 +62,36 @@ class LogSource:
 
         Of CSV files only the first records are looked at; `load` checks all of them.
         """
-        if self.is_csv():
-            checks = self._delivery().check_files()
-            failed = checks.where((F.array_size("missing_columns") > 0) | (F.col("bad_records") > 0)).first()
-            readable = not checks.where(F.col("checked_records") > F.col("bad_records")).isEmpty()
-            if failed and (self.reading.strict or not readable):
-                raise DataError(
-                    f"{failed.file_name} lacks the columns {failed.missing_columns}"
-                    if failed.missing_columns
-                    else f"{failed.file_name} has a defect in line {failed.first_bad_line}"
-                )
-        else:
-            readable = not clean_rows(self._table(), self.log.flag).isEmpty()
+        readable = self._check_csv() if self.is_csv() else not clean_rows(self._table(), self.log.flag).isEmpty()
         if not readable:
             raise DataError(f"The {self.log.name} input has no clean row: {self.path}")
 
     def load(self, work_dir: str) -> DataFrame:
         """The clean rows. The others go to the quarantine in ``work_dir``."""
         if self.is_csv():
-            return load_delivery(self._delivery(), work_dir)
+            return load_delivery(self._delivery(read_lines(self.spark, self.path)), work_dir)
         rows, name = self._table(), self.log.name
         _set_aside(unclean_rows(rows, self.log.flag), f"{work_dir}/quarantine/{name}", name, self.reading.strict)
         return clean_rows(rows, self.log.flag)
 
-    def _delivery(self) -> Delivery:
-        lines = read_lines(self.spark, self.path)
+    def _check_csv(self) -> bool:
+        """Whether any checked record is sound. Names a failed file if none is, or if reading is strict."""
+        # A record that spans lines could be cut in two, so such files are checked from all their lines.
+        if self.reading.multi_line:
+            lines = read_lines(self.spark, self.path)
+        else:
+            lines = read_first_lines(self.spark, self.path, CHECKED_RECORDS)
+        has_failed = (F.array_size("missing_columns") > 0) | (F.col("bad_records") > 0)
+        first_failure = F.min(F.when(has_failed, F.struct("file_name", "missing_columns", "first_bad_line")))
+        any_sound = F.bool_or(F.col("checked_records") > F.col("bad_records"))
+        failed, readable = self._delivery(lines).check_files().agg(first_failure, any_sound).first()
+        if failed and (self.reading.strict or not readable):
+            if failed.missing_columns:
+                raise DataError(f"{failed.file_name} lacks the columns {failed.missing_columns}")
+            raise DataError(f"{failed.file_name} has a defect in line {failed.first_bad_line}")
+        return bool(readable)
+
+    def _delivery(self, lines: DataFrame) -> Delivery:
         return Delivery(join_continued_lines(lines) if self.reading.multi_line else lines, self.log, self.reading)
 
     def _table(self) -> DataFrame:

@@ -34,16 +34,13 @@ class ProfileStore:
         return self._accounts.exists()
 
     def add(self, commit: int, transfers: DataFrame) -> None:
-        accounts, role = self._accounts, self.role
-        if accounts.has(commit):
-            return
-        known_pairs = AppendTable(self.spark, f"{self.path}/pairs")
+        role, known_pairs = self.role, AppendTable(self.spark, f"{self.path}/pairs")
         new_pairs = first_seen(known_pairs, commit, transfers.select(*PAIR).distinct(), PAIR)
         amounts = transfers.groupBy(role.account).agg(
             moments_of_group(F.col("amount")).alias(role.prefix), F.max(self.latest).alias("latest")
         )
         partners = new_pairs.select(role.account, F.lit(1).alias(role.partners))
-        accounts.upsert(commit, union_all([amounts, partners]))
+        self._accounts.upsert(commit, union_all([amounts, partners]))
 
     def read(self) -> DataFrame:
         return self.role.unpack(self._accounts.read()).select(self.role.account, *self.role.columns, "latest")

@@ -4,7 +4,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -97,14 +97,19 @@ def first_data_file(spark: SparkSession, pattern: str) -> str | None:
     return None
 
 
-def content_stamp(spark: SparkSession, pattern: str) -> list[int]:
-    """Total size and latest change of what ``pattern`` matches, to notice when an input is replaced."""
+class ContentStamp(NamedTuple):
+    size: int
+    changed: int
+
+
+def content_stamp(spark: SparkSession, pattern: str) -> ContentStamp:
+    """Total bytes and latest change of what ``pattern`` matches, which differ once an input is replaced."""
     file_system, location = _locate(spark, pattern)
     matches = file_system.globStatus(location) or []
-    return [
+    return ContentStamp(
         sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches),
         max((match.getModificationTime() for match in matches), default=0),
-    ]
+    )
 
 
 def read_json(spark: SparkSession, path: str) -> Any | None:

@@ -8,6 +8,7 @@ from datetime import date, datetime
 import pytest
 
 from remitwatch.errors import DataError
+from remitwatch.operators import skew
 from remitwatch.plans import upkeep, upkeep_sql
 from remitwatch.sources import incremental
 from remitwatch.sources.schemas import NEW_TRANSFERS, PAST_SCORES, PAYMENTS, TRANSFERS
@@ -77,6 +78,28 @@ def test_a_stream_without_files_has_an_empty_table_until_some_arrive(spark, tmp_
     assert_matches_sql(pairs, str(tmp_path), totals_sql.STREAM_PAIR_COUNTS)
 
 
+def test_changes_to_a_large_table_wait_but_are_read_and_later_merged(spark, tmp_path, monkeypatch):
+    def run():
+        return totals.stream_recipient_profiles(spark, str(tmp_path), work_dir=f"{tmp_path}/work")
+
+    table = tmp_path / "work/recipient_profiles/accounts"
+    _deliver(tmp_path, [TRANSFERS], [0])
+    run()
+    before = set(table.rglob("*.parquet"))
+    with monkeypatch.context() as large:
+        large.setattr(incremental, "CHEAP_REWRITE_BYTES", 0)
+        large.setattr(incremental, "MOST_REWRITE_FACTOR", 0)
+        large.setattr(skew, "MOST_BROADCAST_ROWS", 0)
+        _deliver(tmp_path, [TRANSFERS], [1])
+        assert_matches_sql(run(), str(tmp_path), totals_sql.STREAM_RECIPIENT_PROFILES)
+        assert set(table.rglob("*.parquet")) == before
+
+    _deliver(tmp_path, [TRANSFERS], [2])
+    profiles = run()
+    assert_matches_sql(profiles, str(tmp_path), totals_sql.STREAM_RECIPIENT_PROFILES)
+    assert spark.read.parquet(str(table)).count() == profiles.count()
+
+
 def test_a_late_row_rewrites_only_its_own_week(spark, tmp_path):
     _deliver(tmp_path, [TRANSFERS, PAYMENTS], [0])
     table = tmp_path / "work/daily_activity"

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from remitwatch.errors import DataError, MissingInputError
 from remitwatch.frames import small_frame
+from remitwatch.functions.clock import time_literal
+from remitwatch.models.boosted_trees import TrainingSet
 from remitwatch.models.logistic import LogisticModel
 from remitwatch.models.registry import SavedModel
 from remitwatch.operators.inputs import MODEL_INPUTS, NUMERIC_INPUTS
@@ -25,7 +27,7 @@ from remitwatch.sources.tables import read_table
 from remitwatch.streaming import arrivals
 from remitwatch.workflows.training import tune_threshold
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.made_up import write_table
+from tests.made_up import PAYROLL_RUN, write_table
 
 FEW_TREES = TrainingSettings(trees=TreeSettings(tree_count=8))
 FEWEST_TREES = TreeSettings(tree_count=2)
@@ -113,6 +115,17 @@ def test_the_chosen_threshold_is_the_best_of_all_candidates(spark, medium_dir, f
     _assert_decided_at(best, rows)
 
 
+@pytest.mark.usefixtures("split_keys")
+def test_copies_of_one_transfer_are_all_kept_and_spread_over_the_fitting_tasks(spark):
+    row = F.col("id")
+    inputs = dict.fromkeys(MODEL_INPUTS, F.when(row % 4 == 0, row).otherwise(1))
+    fit = spark.range(16_000).withColumns({**inputs, "is_fraud": F.lit(0), "event_time": time_literal(PAYROLL_RUN)})
+    rows = TrainingSet.prepare(fit).rows
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 16_000 and rows.distinct().count() == 4001
+    assert max(sizes) < 2 * 16_000 / len(sizes)
+
+
 def test_no_threshold_is_chosen_without_validation_fraud(spark):
     scored = small_frame(spark, [("validation", 0, 0.5)], "period string, is_fraud int, fraud_score double")
     with pytest.raises(DataError, match="no fraud"):
