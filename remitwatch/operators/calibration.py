@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from remitwatch.functions.summaries import lowest
 from remitwatch.operators.inputs import LABEL
-from remitwatch.operators.ranges import KeyRanges
+from remitwatch.operators.ranges import find_key_ranges
 from remitwatch.operators.running import POSITION, Events, attach_earlier
-from remitwatch.operators.skew import find_busy_keys
 
 
 def _pool_violators(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,9 +41,9 @@ def _pool_violators(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 def learn_calibration(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's steps: ``calibrated_score`` holds from ``from_score`` up to ``below_score``."""
     points = scored.groupBy(*keys, "score").agg(F.sum(LABEL).alias("frauds"), F.count("*").alias("size"))
-    (busy,) = find_busy_keys((scored, keys))
-    if busy:
-        points = _pool_violators(KeyRanges.measure(scored, busy, "score").assign(points), busy.piece_keys)
+    (ranges,) = find_key_ranges([(scored, keys)], "score")
+    if ranges:
+        points = _pool_violators(ranges.assign(points), ranges.busy.piece_keys)
     next_step = F.lead("score", default=float("inf")).over(Window.partitionBy(*keys).orderBy("score"))
     return _pool_violators(points, keys).select(
         *keys,

@@ -86,13 +86,11 @@ def encode_in_time_order(
     rows: DataFrame, evidence: DataFrame, columns: Sequence[str], prior: Prior = ORDERED_PRIOR
 ) -> DataFrame:
     """Encode each row from the ``evidence`` rows that are strictly earlier than it."""
-    histories, rates = [], {}
+    placed, histories, rates = evidence.withColumn(POSITION, F.col("event_time")), [], {}
     for column in columns:
         frauds, seen = f"_{column}_frauds", f"_{column}_seen"
-        events = evidence.select(
-            column, F.col("event_time").alias(POSITION), F.col(LABEL).alias(frauds), F.lit(1).alias(seen)
-        )
-        histories.append(Events(events, [column], {frauds: total, seen: total}))
+        events = placed.select(column, POSITION, F.col(LABEL).alias(frauds), F.lit(1).alias(seen))
+        histories.append(Events(events, [column], {frauds: total, seen: total}, sources=[placed]))
         rates[encoded_name(column)] = _smoothed(F.col(frauds), F.col(seen), prior.rate, prior.weight)
     counted = attach_earlier(rows, F.col("event_time"), *histories)
     return counted.withColumns(rates).select(*rows.columns, *rates)

@@ -4,22 +4,12 @@ Every iteration is written to the shared folder, so plans stay short and a lost
 one step. The links of a busy account are dealt over many tasks.
 """
 
-from itertools import count
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from remitwatch.frames import union_all
 from remitwatch.operators.inputs import LABEL
-from remitwatch.operators.skew import (
-    ROW_HASH,
-    BusyKeys,
-    busy_rows,
-    find_busy_keys,
-    lookup,
-    tasks_for,
-    with_row_hash,
-)
+from remitwatch.operators.skew import ROW_HASH, find_busy_keys, lookup, tasks_for, with_row_hash
 from remitwatch.storage import new_folder, store, store_counted
 
 _LINKS_PER_TASK = 25_000
@@ -39,7 +29,7 @@ class _OutgoingLinks:
     """Stored links, cached in the layout of their join so that no iteration shuffles them again."""
 
     def __init__(self, links: DataFrame, size: int) -> None:
-        self._busy: BusyKeys = find_busy_keys((links, ["account_id"]))[0]
+        (self._busy,) = find_busy_keys((links, ["account_id"]))
         keys, tasks = self._busy.piece_keys, tasks_for(links.sparkSession, size, _LINKS_PER_TASK)
         dealt = self._busy.scatter(with_row_hash(links)).drop(ROW_HASH)
         self._links = dealt.repartition(tasks, *keys).sortWithinPartitions(*keys)
@@ -64,51 +54,42 @@ def find_rings(transfers: DataFrame) -> DataFrame:
     the next, smaller network. Even a long chain is gone after logarithmically many steps (Bögeholz,
     Brand and Todor, "In-database connected component analysis", ICDE 2020).
     """
-    spark = transfers.sparkSession
-    folder = new_folder(spark, "rings")
+    folder = new_folder(transfers.sparkSession, "rings")
     links, link_count = store_counted(_links(transfers), f"{folder}/links")
 
-    def joined(rows: DataFrame, size: int, *tables: tuple[DataFrame, list[str]]) -> DataFrame:
-        if size > busy_rows(spark):
-            return lookup(rows, *tables)
-        for table, keys in tables:
-            rows = rows.join(table, keys, "left")
-        return rows
-
-    remaining, size, merges = links.select("account_id", "target"), link_count, []
-    for step in count():
-        leaders = _leaders(remaining, step)
-        merges.append((leaders, size))
-        relabelled = joined(
-            remaining, size, (leaders, ["account_id"]), (leaders.toDF("target", "other"), ["target"])
-        )
-        between_groups = relabelled.where(F.col("leader") != F.col("other")).select(
-            F.least("leader", "other").alias("account_id"), F.greatest("leader", "other").alias("target")
-        )
-        remaining, size = store_counted(between_groups.distinct(), f"{folder}/step-{step}")
-        if size == 0:
-            break
-
-    rings, _ = merges.pop()
-    for leaders, size in reversed(merges):
-        followed = joined(leaders, size, (rings.toDF("leader", "last_leader"), ["leader"]))
+    remaining, size, steps = links.select("account_id", "target"), link_count, []
+    while size or not steps:
+        leaders = _leaders(remaining, seed=len(steps))
+        steps.append((leaders, 2 * size))
+        both_ends = (leaders, ["account_id"]), (leaders.toDF("target", "other"), ["target"])
+        between_groups = lookup(remaining, *both_ends, row_count=size).where(F.col("leader") != F.col("other"))
+        merged = between_groups.select(F.least("leader", "other"), F.greatest("leader", "other")).distinct()
+        remaining, size = store_counted(merged.toDF("account_id", "target"), f"{folder}/step-{len(steps)}")
+
+    rings, _ = steps.pop()
+    for leaders, most_accounts in reversed(steps):
+        followed = lookup(leaders, (rings.toDF("leader", "last_leader"), ["leader"]), row_count=most_accounts)
         rings = followed.select("account_id", F.coalesce("last_leader", "leader").alias("leader"))
+
     sent = links.groupBy("account_id").agg(F.sum("transfers").alias("transfers"))
-    members = store(rings.join(sent, "account_id", "left"), f"{folder}/members")
+    members, accounts = store_counted(rings.join(sent, "account_id", "left"), f"{folder}/members")
     totals = members.groupBy("leader").agg(
         F.min("account_id").alias("ring_id"),
         F.count("*").alias("ring_accounts"),
         F.sum("transfers").alias("ring_transfers"),
     )
-    return joined(members, link_count, (totals, ["leader"])).drop("leader", "transfers")
+    return lookup(members, (totals, ["leader"]), row_count=accounts).drop("leader", "transfers")
 
 
-def _leaders(links: DataFrame, step: int) -> DataFrame:
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each account, the one with the lowest hash among itself and its neighbours."""
-    ends = F.col("account_id"), F.col("target")
-    lower = F.when(F.xxhash64(ends[0], F.lit(step)) < F.xxhash64(ends[1], F.lit(step)), ends[0]).otherwise(ends[1])
-    offers = links.select(F.explode(F.array(*ends)).alias("account_id"), lower.alias("leader"))
-    return offers.groupBy("account_id").agg(F.min_by("leader", F.xxhash64("leader", F.lit(step))).alias("leader"))
+
+    def drawn(account: str) -> Column:
+        return F.xxhash64(account, F.lit(seed))
+
+    lower = F.when(drawn("account_id") < drawn("target"), F.col("account_id")).otherwise(F.col("target"))
+    offers = links.select(F.explode(F.array("account_id", "target")).alias("account_id"), lower.alias("leader"))
+    return offers.groupBy("account_id").agg(F.min_by("leader", drawn("leader")).alias("leader"))
 
 
 def hops_from_fraud(transfers: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitwatch.functions.summaries import amount_statistics, moments, moments_of_group
+from remitwatch.frames import union_all
+from remitwatch.functions.arithmetic import ratio
+from remitwatch.functions.summaries import Combiner, amount_statistics, combined, moments, moments_of_group, total
 
 PAIR = ("user_id", "recipient_id")
 PAIR_COUNT = "pairs_p2p_count"
@@ -29,6 +31,11 @@ class Role:
     def columns(self) -> list[str]:
         return [*(f"{self.prefix}_{name}" for name in ("count", "mean", "sum", "std")), self.partners]
 
+    @property
+    def combiners(self) -> dict[str, Combiner]:
+        """How partial profiles merge, given that each partner is counted in only one of them."""
+        return {self.prefix: moments, self.partners: total}
+
     def statistic(self, name: str) -> Column:
         return F.col(f"{self.prefix}_{name}")
 
@@ -41,7 +48,9 @@ SENDER = Role("user_id", "sender_p2p", "sender_unique_recipients")
 RECIPIENT = Role("recipient_id", "recipient_p2p", "recipient_unique_senders")
 PAYER = Role("user_id", "sender_trans", "sender_unique_merchant")
 
-PAYMENT_COLUMNS = [*PAYER.columns, "trans_success_rate", "trans_unique_countries"]
+SUCCESSES, SUCCESS_RATE, COUNTRIES = "_successes", "trans_success_rate", "trans_unique_countries"
+PAYER_COMBINERS = {**PAYER.combiners, SUCCESSES: total, COUNTRIES: total}
+PAYMENT_COLUMNS = [*PAYER.columns, SUCCESS_RATE, COUNTRIES]
 
 
 def pair_summaries(transfers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -69,13 +78,20 @@ def profile_amounts(log: DataFrame, role: Role) -> DataFrame:
 
 def profile_payers(payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The profile of every payer. Failed payments count in every column."""
-    payers = payments.groupBy(*by, PAYER.account).agg(
+    payer, one = [*by, PAYER.account], F.lit(1)
+    merchants = payments.groupBy(*payer, "merchant_id").agg(
         moments_of_group(F.col("amount")).alias(PAYER.prefix),
-        F.count_distinct("merchant_id").alias(PAYER.partners),
-        F.avg("transaction_successful").alias("trans_success_rate"),
-        F.count_distinct("country").alias("trans_unique_countries"),
+        F.sum("transaction_successful").alias(SUCCESSES),
+        one.alias(PAYER.partners),
     )
-    return PAYER.unpack(payers).select(*by, PAYER.account, *PAYMENT_COLUMNS)
+    countries = payments.groupBy(*payer, "country").agg(one.alias(COUNTRIES))
+    payers = union_all([merchants, countries]).groupBy(*payer).agg(*combined(PAYER_COMBINERS))
+    return unpack_payers(payers).select(*payer, *PAYMENT_COLUMNS)
+
+
+def unpack_payers(rows: DataFrame) -> DataFrame:
+    """Replace the summaries of `PAYER_COMBINERS` by the `PAYMENT_COLUMNS`."""
+    return PAYER.unpack(rows).withColumn(SUCCESS_RATE, ratio(SUCCESSES, PAYER.statistic("count"))).drop(SUCCESSES)
 
 
 def profile_all_roles(transfers: DataFrame, payments: DataFrame) -> DataFrame:

@@ -1,11 +1,23 @@
 """Cutting ordered rows into consecutive ranges of similar size."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitwatch.operators.skew import KEY_HASH, PIECE, PIECES, ROW_HASH, BusyKeys, key_hash
+from remitwatch.operators.skew import (
+    KEY_HASH,
+    PIECE,
+    PIECES,
+    ROW_HASH,
+    BusyKeys,
+    Keyed,
+    find_busy_keys,
+    key_hash,
+    key_hashes,
+    piece_counts,
+)
 from remitwatch.storage import materialize
 
 _EDGES = "_edges"
@@ -42,23 +54,6 @@ class KeyRanges:
     position: str
     edges: DataFrame
 
-    @classmethod
-    def measure(cls, rows: DataFrame, busy: BusyKeys, position: str) -> "KeyRanges":
-        """Cut each busy key at its own quantiles. There is at most one edge per piece."""
-        most = max(busy.pieces.values())
-        quantiles = (
-            busy.with_piece_count(rows)
-            .where(F.col(PIECES) > 1)
-            .groupBy(key_hash(busy.keys).alias(KEY_HASH), PIECES)
-            .agg(quantile_edges(position, most).alias(_EDGES))
-        )
-        thinned = F.transform(
-            F.sequence(F.lit(1), F.col(PIECES) - 1),
-            lambda piece: F.get(_EDGES, (piece.cast("bigint") * most / F.col(PIECES)).cast("int") - 1),
-        )
-        edges = materialize(quantiles.select(KEY_HASH, thinned.alias(_EDGES)), "range-edges")
-        return cls(busy, position, edges)
-
     def assign(self, rows: DataFrame, spread_ties: bool = False) -> DataFrame:
         """Add each row's piece and its key's number of pieces.
 
@@ -74,3 +69,26 @@ class KeyRanges:
             placed = placed.withColumn(PIECE, first + F.pmod(ROW_HASH, F.col(PIECE) - first + 1).cast("int"))
         pieces = F.coalesce(F.array_size(edges), F.lit(0)) + 1
         return placed.withColumn(PIECES, pieces).drop(KEY_HASH, _EDGES, _FIRST_PIECE)
+
+
+def find_key_ranges(inputs: Sequence[Keyed], position: str) -> list[KeyRanges | None]:
+    """For each distinct set of keys, its busy keys cut at their own quantiles; None if it has none.
+
+    There is at most one edge per piece, so the edges are as bounded as the pieces.
+    """
+    found = find_busy_keys(*inputs)
+    pieces = {hashed: count for busy in found for hashed, count in busy.pieces.items()}
+    if not pieces:
+        return [None] * len(found)
+    hashes, most = key_hashes(inputs, position), max(pieces.values())
+    quantiles = (
+        hashes.join(piece_counts(hashes.sparkSession, pieces), KEY_HASH)
+        .groupBy(KEY_HASH, PIECES)
+        .agg(quantile_edges(position, most).alias(_EDGES))
+    )
+    thinned = F.transform(
+        F.sequence(F.lit(1), F.col(PIECES) - 1),
+        lambda piece: F.get(_EDGES, (piece.cast("bigint") * most / F.col(PIECES)).cast("int") - 1),
+    )
+    edges = materialize(quantiles.select(KEY_HASH, thinned.alias(_EDGES)), "range-edges")
+    return [KeyRanges(busy, position, edges) if busy else None for busy in found]

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from remitwatch.frames import in_parallel, union_all
+from remitwatch.frames import union_all
 from remitwatch.functions.summaries import Combiner, combined, total
-from remitwatch.operators.ranges import KeyRanges
-from remitwatch.operators.skew import PIECE, PIECES, ROW_HASH, find_busy_keys, with_row_hash
+from remitwatch.operators.ranges import find_key_ranges
+from remitwatch.operators.skew import PIECE, PIECES, ROW_HASH, with_row_hash
 
 POSITION = "_position"
 _IS_EVENT = "_is_event"
@@ -24,14 +24,14 @@ class Events:
     """Rows with ``keys``, a `POSITION` and one summary column for each entry of ``combiners``.
 
     ``crowded`` says that many of a key's events share a position, so that merging them first pays.
-    ``outline`` are rows with the same keys and positions that are cheaper to read, for finding busy keys.
+    ``sources`` are frames with the same keys and positions that are cheaper to search for busy keys.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     combiners: Mapping[str, Combiner]
     crowded: bool = False
-    outline: DataFrame | None = None
+    sources: Sequence[DataFrame] = ()
 
     def points(self) -> DataFrame:
         """One merged event per key and position."""
@@ -42,10 +42,11 @@ def attach_earlier(rows: DataFrame, position: Column, *histories: Events) -> Dat
     """Give each row the summary of its key's events strictly before ``position``, per history.
 
     Rows and events are sorted into one timeline, rows first on ties, so the work grows with their
-    sum and not with their product.
+    sum and not with their product. No two histories may have the same keys.
     """
     result = with_row_hash(rows).withColumn(POSITION, position)
-    for events, ranges in zip(histories, _ranges_of_busy_keys(result, histories)):
+    searched = [(frame, events.keys) for events in histories for frame in (result, *(events.sources or [events.rows]))]
+    for events, ranges in zip(histories, find_key_ranges(searched, POSITION), strict=True):
         if ranges:
             result, keys = ranges.assign(result, spread_ties=True), ranges.busy.piece_keys
             points = ranges.assign(events.points())
@@ -58,19 +59,6 @@ def attach_earlier(rows: DataFrame, position: Column, *histories: Events) -> Dat
     return result.drop(ROW_HASH, POSITION)
 
 
-def _ranges_of_busy_keys(rows: DataFrame, histories: Sequence[Events]) -> list[KeyRanges | None]:
-    timelines = []
-    for events in histories:
-        sides = (rows, events.rows if events.outline is None else events.outline)
-        timelines.append(union_all(side.select(*events.keys, POSITION) for side in sides))
-    found = find_busy_keys(*((timeline, events.keys) for timeline, events in zip(timelines, histories)))
-
-    def measure(number: int) -> KeyRanges | None:
-        return KeyRanges.measure(timelines[number], found[number], POSITION) if found[number] else None
-
-    return in_parallel(rows.sparkSession, measure, range(len(histories)))
-
-
 def _opening_summaries(points: DataFrame, events: Events) -> DataFrame:
     """For each piece of a busy key, one event without a position that sums up the earlier pieces."""
     next_with_events = F.lead(PIECE).over(Window.partitionBy(*events.keys).orderBy(PIECE))
@@ -109,19 +97,19 @@ def running_totals(rows: DataFrame, keys: Sequence[str], position: Column, colum
     """
     placed = rows.select(*keys, position.alias(POSITION), *columns)
     events = Events(placed, keys, dict.fromkeys(columns, total))
-    (busy,) = find_busy_keys((placed, keys))
-    if not busy:
+    (ranges,) = find_key_ranges([(placed, keys)], POSITION)
+    if ranges is None:
         return _with_sums(events.points(), keys, POSITION, columns)
 
-    points = KeyRanges.measure(placed, busy, POSITION).assign(events.points())
+    points, piece_keys = ranges.assign(events.points()), ranges.busy.piece_keys
     sums = {f"{name}_{extent}": name for name in columns for extent in ("so_far", "overall")}
-    piece = F.struct(*busy.piece_keys)
+    piece = F.struct(*piece_keys)
     other_pieces = _with_sums(_piece_summaries(points, events), keys, PIECE, columns).select(
         piece.alias("_of_piece"),
         F.struct(*((F.col(name) - F.col(own)).alias(name) for name, own in sums.items())).alias("_others"),
     )
     return (
-        _with_sums(points, busy.piece_keys, POSITION, columns)
+        _with_sums(points, piece_keys, POSITION, columns)
         .join(F.broadcast(other_pieces), piece == F.col("_of_piece"), "left")
         .withColumns({name: F.col(name) + F.coalesce(F.col("_others")[name], F.lit(0)) for name in sums})
         .drop("_of_piece", "_others", PIECE, PIECES)

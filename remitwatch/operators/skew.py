@@ -7,6 +7,7 @@ What is found only decides where rows are processed, never what the result is.
 """
 
 import math
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ PIECES_PER_TASK = 8
 # The ids of this many rows take a few tens of megabytes.
 MOST_BROADCAST_ROWS = 2_000_000
 
+KEY_SET = "_key_set"
 KEY_HASH = "_key_hash"
 ROW_HASH = "_row_hash"
 PIECE = "_piece"
@@ -56,7 +58,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+    """One number for a row's values in ``keys``, which also tells these columns from others."""
+    return F.xxhash64(F.lit(zlib.crc32(",".join(keys).encode())), *keys)
+
+
+def key_hashes(inputs: Sequence[Keyed], *carried: str) -> DataFrame:
+    """One row per input row and set of keys. A frame that occurs with several sets is scanned once."""
+    key_sets = _key_sets(inputs)
+
+    def hashes_of(frame: DataFrame) -> DataFrame:
+        entries = [
+            F.struct(F.lit(key_sets.index(keys)).alias(KEY_SET), key_hash(keys).alias(KEY_HASH))
+            for keys in _key_sets([keyed for keyed in inputs if keyed[0] is frame])
+        ]
+        return frame.select(F.inline(F.array(*entries)), *carried)
+
+    return union_all(map(hashes_of, dict.fromkeys(frame for frame, _ in inputs)))
+
+
+def _key_sets(inputs: Sequence[Keyed]) -> list[tuple[str, ...]]:
+    return list(dict.fromkeys(tuple(keys) for _, keys in inputs))
 
 
 def with_row_hash(rows: DataFrame) -> DataFrame:
@@ -69,7 +90,12 @@ def with_row_hash(rows: DataFrame) -> DataFrame:
         for field in rows.schema
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, FractionalType)
     ]
-    return rows.withColumn(ROW_HASH, key_hash(exact))
+    return rows.withColumn(ROW_HASH, F.xxhash64(*exact))
+
+
+def piece_counts(spark: SparkSession, pieces: dict[int, int]) -> DataFrame:
+    """The pieces per key hash as a table to broadcast. `find_busy_keys` bounds its size."""
+    return F.broadcast(small_frame(spark, pieces.items(), f"{KEY_HASH} bigint, {PIECES} int"))
 
 
 @dataclass(frozen=True)
@@ -89,8 +115,7 @@ class BusyKeys:
 
     def with_piece_count(self, rows: DataFrame) -> DataFrame:
         """Add the number of pieces of each row's key, which is 1 unless it is busy."""
-        counts = small_frame(rows.sparkSession, self.pieces.items(), f"{KEY_HASH} bigint, {PIECES} int")
-        found = rows.join(F.broadcast(counts), key_hash(self.keys) == counts[KEY_HASH], "left")
+        found = rows.join(piece_counts(rows.sparkSession, self.pieces), key_hash(self.keys) == F.col(KEY_HASH), "left")
         return found.drop(KEY_HASH).withColumn(PIECES, F.coalesce(PIECES, F.lit(1)))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
@@ -109,36 +134,35 @@ class BusyKeys:
 
 
 def find_busy_keys(*inputs: Keyed) -> list[BusyKeys]:
-    """The busy keys of each ``(rows, keys)``, counted in one job.
+    """The busy keys of each distinct set of keys, counted in one job over all ``(rows, keys)`` that name it.
 
     Only as many keys as there are tasks can be larger than an average task. The largest that many
     are therefore all that need splitting, which bounds what is collected and broadcast.
     """
     spark = inputs[0][0].sparkSession
-    tasks = shuffle_tasks(spark) * len(inputs)
-    hashes = union_all(
-        rows.select(F.lit(number).alias("input"), key_hash(keys).alias(KEY_HASH))
-        for number, (rows, keys) in enumerate(inputs)
-    )
-    sizes = hashes.groupBy("input", KEY_HASH).agg(F.count("*").alias("size"))
+    found = [BusyKeys(keys, {}) for keys in _key_sets(inputs)]
+    tasks = shuffle_tasks(spark) * len(found)
+    sizes = key_hashes(inputs).groupBy(KEY_SET, KEY_HASH).agg(F.count("*").alias("size"))
     largest = sizes.where(F.col("size") > busy_rows(spark)).orderBy(F.desc("size")).take(tasks)
     piece_rows = max(busy_rows(spark), sum(key.size for key in largest) / tasks) / PIECES_PER_TASK
-    found = [BusyKeys(tuple(keys), {}) for _, keys in inputs]
-    for key in largest:
-        if key.size > piece_rows:
-            found[key.input].pieces[key[KEY_HASH]] = math.ceil(key.size / piece_rows)
+    for key_set, hashed, size in largest:
+        if size > piece_rows:
+            found[key_set].pieces[hashed] = math.ceil(size / piece_rows)
     return found
 
 
-def lookup(rows: DataFrame, *tables: Keyed) -> DataFrame:
+def lookup(rows: DataFrame, *tables: Keyed, row_count: int | None = None) -> DataFrame:
     """Left-join each ``(table, keys)``, which has one row per key, with busy keys salted.
 
-    No table is forced into a broadcast; Spark chooses one where the measured size allows it.
-    Tables with the same keys share one shuffle of ``rows``.
+    No table is forced into a broadcast; Spark chooses one where the measured size allows it. Tables
+    with the same keys share one shuffle of ``rows``. A small bound in ``row_count`` saves the search.
     """
-    key_sets = dict.fromkeys(tuple(keys) for _, keys in tables)
+    if row_count is not None and row_count <= busy_rows(rows.sparkSession):
+        found = [BusyKeys(keys, {}) for keys in _key_sets(tables)]
+    else:
+        found = find_busy_keys(*((rows, keys) for _, keys in tables))
     joined = with_row_hash(rows)
-    for busy in find_busy_keys(*((rows, keys) for keys in key_sets)):
+    for busy in found:
         joined = busy.scatter(joined)
         for table, keys in tables:
             if tuple(keys) == busy.keys:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitwatch.frames import union_all
-from remitwatch.functions.summaries import highest, moments, moments_of_group, total
+from remitwatch.functions.summaries import highest, moments_of_group
 from remitwatch.operators.profiles import PAIR, Role
 from remitwatch.sources.incremental import AppendTable, SummaryTable, bucket_of, first_seen
 
@@ -27,7 +27,7 @@ class ProfileStore:
     @property
     def _accounts(self) -> SummaryTable:
         role = self.role
-        combiners = {role.prefix: moments, role.partners: total, "latest": highest}
+        combiners = {**role.combiners, "latest": highest}
         return SummaryTable(self.spark, f"{self.path}/accounts", [role.account], combiners, bucket_of(role.account))
 
     def exists(self) -> bool:

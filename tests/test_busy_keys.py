@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from remitwatch.frames import small_frame
 from remitwatch.functions.summaries import highest, total
-from remitwatch.operators.ranges import KeyRanges, with_edge_count
+from remitwatch.operators.ranges import find_key_ranges, with_edge_count
 from remitwatch.operators.running import POSITION, Events, attach_earlier, running_totals
 from remitwatch.operators.skew import PIECE, PIECES_PER_TASK, find_busy_keys, lookup, shuffle_tasks, with_row_hash
 from tests.comparison import assert_same_rows, rows_of
@@ -37,7 +37,8 @@ def test_a_key_with_a_third_of_the_rows_is_spread_for_joins_and_windows(spark):
     fair_share = 10_000 / shuffle_tasks(spark)
     assert len(busy.pieces) == 1
     assert _largest_piece(busy.scatter(rows)) < fair_share
-    assert _largest_piece(KeyRanges.measure(rows, busy, "at").assign(rows, spread_ties=True)) < fair_share
+    (ranges,) = find_key_ranges([(rows, ["key"])], "at")
+    assert _largest_piece(ranges.assign(rows, spread_ties=True)) < fair_share
 
 
 @pytest.mark.usefixtures("split_keys")
