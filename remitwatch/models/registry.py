@@ -1,8 +1,8 @@
 """Saved models with their thresholds.
 
-Under a model's name, ``model.json`` points to a folder of ``versions`` that never changes, so saving
-does not disturb a job that is scoring. ``threshold.json`` names the version it was tuned for, and so
-cannot be used with another.
+Every fit becomes a folder of ``versions`` that never changes. ``model.json`` names the latest fit, and
+``threshold.json`` the version it was tuned for. Scoring follows the threshold, so it never mixes the two
+up, and keeps using the previous pair while a new model is being trained.
 """
 
 import uuid
@@ -10,18 +10,28 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from remitwatch.errors import MissingInputError
-from remitwatch.models.boosted_trees import FraudModel
+from remitwatch.models.boosted_trees import FraudModel, decide
 from remitwatch.operators.encoding import CategoryRates
 from remitwatch.operators.inputs import CATEGORICAL_INPUTS
 from remitwatch.settings import TreeSettings
-from remitwatch.storage import read_json, write_json
+from remitwatch.storage import exists, read_json, write_json
 
 DEFAULT_MODEL_NAME = "fraud_model"
 
 
+@dataclass(frozen=True)
+class TunedModel:
+    model: FraudModel
+    threshold: float
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their fraud probability and the alert decision."""
+        return decide(self.model.score(rows), self.threshold)
+
+
 @dataclass(frozen=True)
 class SavedModel:
     """The place of one named model in a model folder."""
@@ -34,56 +44,62 @@ class SavedModel:
     def path(self) -> str:
         return f"{self.model_dir}/{self.name}"
 
+    def is_fitted(self) -> bool:
+        return exists(self.spark, f"{self.path}/model.json")
+
+    def is_tuned(self) -> bool:
+        return self.is_fitted() and exists(self.spark, f"{self.path}/threshold.json")
+
     def save(self, model: FraudModel) -> None:
+        """Store trees, category rates and input list as a new version."""
         version = uuid.uuid4().hex
-        model.trees.write().save(f"{self.path}/versions/{version}/trees")
-        model.rates.save(f"{self.path}/versions/{version}/categories")
+        folder = f"{self.path}/versions/{version}"
+        model.trees.write().save(f"{folder}/trees")
+        model.rates.save(f"{folder}/categories")
         about = {
-            "version": version,
             "inputs": list(model.inputs),
             "categorical_inputs": [name for name in model.inputs if name in CATEGORICAL_INPUTS],
             "settings": asdict(model.settings),
         }
-        write_json(self.spark, f"{self.path}/model.json", about)
+        write_json(self.spark, f"{folder}/about.json", about)
+        write_json(self.spark, f"{self.path}/model.json", {"version": version})
 
     def load(self) -> FraudModel:
-        about = self._about()
-        folder = self._folder(about)
-        return FraudModel(
-            inputs=tuple(about["inputs"]),
-            rates=CategoryRates.load(self.spark, f"{folder}/categories"),
-            trees=GBTClassificationModel.load(f"{folder}/trees"),
-            settings=TreeSettings(**about["settings"]),
-        )
-
-    def trees_path(self) -> str:
-        return f"{self._folder(self._about())}/trees"
-
-    def version(self) -> str | None:
-        """The id of the saved model, or None if there is none."""
-        about = read_json(self.spark, f"{self.path}/model.json")
-        return about and about["version"]
+        """The latest fit, tuned or not."""
+        return self._load(self._latest_version())
 
     def save_threshold(self, threshold: float, **figures: float) -> None:
-        document = {"threshold": threshold, "model_version": self._about()["version"], **figures}
-        write_json(self.spark, f"{self.path}/threshold.json", document)
-
-    def has_threshold(self) -> bool:
-        document = read_json(self.spark, f"{self.path}/threshold.json")
-        return document is not None and document["model_version"] == self.version()
-
-    def threshold(self) -> float:
-        """The saved model's threshold; fails if either is absent."""
-        self._about()
-        if not self.has_threshold():
+        """Put the latest fit to use with this threshold."""
+        tuning = {"threshold": threshold, "version": self._latest_version(), **figures}
+        write_json(self.spark, f"{self.path}/threshold.json", tuning)
+
+    def tuning(self) -> dict[str, Any]:
+        """The ``threshold`` in use and its model's ``version``. Fails if model or threshold is absent."""
+        self._latest_version()
+        tuning = read_json(self.spark, f"{self.path}/threshold.json")
+        if tuning is None:
             raise MissingInputError(f"The model at {self.path} has no threshold yet; run its threshold stage")
-        return read_json(self.spark, f"{self.path}/threshold.json")["threshold"]
+        return tuning
 
-    def _about(self) -> dict[str, Any]:
-        about = read_json(self.spark, f"{self.path}/model.json")
-        if about is None:
+    def load_tuned(self) -> TunedModel:
+        tuning = self.tuning()
+        return TunedModel(self._load(tuning["version"]), tuning["threshold"])
+
+    def _latest_version(self) -> str:
+        latest = read_json(self.spark, f"{self.path}/model.json")
+        if latest is None:
             raise MissingInputError(f"No model is saved at {self.path}; train one first")
-        return about
+        return latest["version"]
 
-    def _folder(self, about: dict[str, Any]) -> str:
-        return f"{self.path}/versions/{about['version']}"
+    def _load(self, version: str) -> FraudModel:
+        folder = f"{self.path}/versions/{version}"
+        about = read_json(self.spark, f"{folder}/about.json")
+        if about is None:
+            raise MissingInputError(f"The model's files are gone from {folder}")
+        return FraudModel(
+            inputs=tuple(about["inputs"]),
+            rates=CategoryRates.load(self.spark, f"{folder}/categories"),
+            trees=GBTClassificationModel.load(f"{folder}/trees"),
+            settings=TreeSettings(**about["settings"]),
+            trees_path=f"{folder}/trees",
+        )

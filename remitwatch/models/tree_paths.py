@@ -5,8 +5,9 @@ settings bound, and follow batches of rows through them.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from remitwatch.models.boosted_trees import FraudModel
+
 # Executors get the classes of this module with the task, and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -29,24 +32,18 @@ class _Nodes:
     right: np.ndarray
     log_odds: np.ndarray
 
-    def steps(self, root: int, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Level by level, the node that each row leaves and the one it enters."""
-        rows, node = np.arange(len(values)), np.full(len(values), root)
-        while True:
+    def path(self, root: int, values: np.ndarray) -> list[np.ndarray]:
+        """Level by level from ``root``, the node that each row is at."""
+        rows, levels = np.arange(len(values)), [np.full(len(values), root)]
+        while (self.left[node := levels[-1]] != node).any():
             goes_left = values[rows, self.input_number[node]] <= self.cut[node]
-            child = np.where(goes_left, self.left[node], self.right[node])
-            if np.array_equal(child, node):
-                return
-            yield node, child
-            node = child
+            levels.append(np.where(goes_left, self.left[node], self.right[node]))
+        return levels
 
     def log_odds_after(self, values: np.ndarray, tree_counts: Sequence[int]) -> np.ndarray:
         so_far, kept = np.zeros(len(values)), []
         for trees, root in enumerate(self.roots, start=1):
-            leaf = root
-            for _, leaf in self.steps(root, values):
-                pass
-            so_far = so_far + self.log_odds[leaf]
+            so_far = so_far + self.log_odds[self.path(root, values)[-1]]
             if trees in tree_counts:
                 kept.append(so_far)
         return np.column_stack(kept)
@@ -54,7 +51,7 @@ class _Nodes:
     def contributions(self, values: np.ndarray) -> np.ndarray:
         rows, shares = np.arange(len(values)), np.zeros(values.shape)
         for root in self.roots:
-            for node, child in self.steps(root, values):
+            for node, child in pairwise(self.path(root, values)):
                 shares[rows, self.input_number[node]] += self.log_odds[child] - self.log_odds[node]
         return shares
 
@@ -69,10 +66,10 @@ def _arrays(matrix: np.ndarray) -> pa.Array:
 
 
 class TreePaths:
-    """Column functions over the input arrays of the trees saved at ``trees_path``."""
+    """Column functions over the input arrays of a model that was loaded from storage."""
 
-    def __init__(self, spark: SparkSession, trees_path: str, tree_weights: Sequence[float]) -> None:
-        saved = spark.read.parquet(f"{trees_path}/data").select(
+    def __init__(self, spark: SparkSession, model: FraudModel) -> None:
+        saved = spark.read.parquet(f"{model.trees_path}/data").select(
             "treeID",
             "nodeData.id",
             "nodeData.prediction",
@@ -86,7 +83,7 @@ class TreePaths:
         roots = np.flatnonzero(number == 0)
         left, right = (roots[tree] + np.where(child < 0, number, child) for child in (left, right))
         # MLlib's trees add up to half the log odds.
-        log_odds = 2 * np.array(tree_weights)[tree] * prediction
+        log_odds = 2 * np.array(model.trees.treeWeights)[tree] * prediction
         self.base_log_odds = float(log_odds[roots].sum())
         self._nodes = spark.sparkContext.broadcast((roots, input_number, cut, left, right, log_odds))
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from remitwatch.frames import small_frame
 from remitwatch.functions.clock import day_of, seconds_since, time_array, time_literal
-from remitwatch.operators.ranges import quantile_edges, with_edge_count
-from remitwatch.operators.skew import PIECES_PER_TASK, shuffle_tasks
+from remitwatch.operators.ranges import places_edges, quantile_edges, with_edge_count
+from remitwatch.operators.skew import pieces_for
 
 # Parts into which one pass cuts a span. Three passes take a day down to single microseconds.
 _PARTS = 8192
@@ -77,17 +77,19 @@ def with_time_positions(log: DataFrame, row_key: Column) -> DataFrame:
     The log is cut at approximate quantiles and numbered range by range. An instant that lies on a cut
     is a range of its own, dealt by the unique ``row_key`` to one task for every cut that it covers.
     """
-    time, ranges = F.col("event_time"), PIECES_PER_TASK * shuffle_tasks(log.sparkSession)
-    edges = time_array(log.agg(quantile_edges(time, ranges)).first()[0] or [])
+    time, size = F.col("event_time"), log.count()
+    ranges = pieces_for(log.sparkSession, size)
+    (quantiles,) = log.where(places_edges(ranges / max(size, 1))).agg(quantile_edges(time, ranges)).first()
+    edges = time_array(quantiles or [])
     placed = with_edge_count(log, "_low", edges, time, ranges)
     placed = with_edge_count(placed, "_high", edges, time, ranges, inclusive=True)
     low, high = F.col("_low"), F.col("_high")
     placed = placed.withColumns({"_range": low + high, "_part": F.pmod(F.xxhash64(row_key), high - low + 1)})
 
     offsets, range_starts, passed = [], {}, 0
-    for number, part, size in sorted(placed.groupBy("_range", "_part").count().collect()):
+    for number, part, rows in sorted(placed.groupBy("_range", "_part").count().collect()):
         offsets.append((number, part, range_starts.setdefault(number, passed), passed))
-        passed += size
+        passed += rows
     starts = small_frame(
         log.sparkSession, offsets, "_range int, _part bigint, _range_start bigint, _part_start bigint"
     )

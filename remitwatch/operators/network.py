@@ -4,13 +4,16 @@ Every iteration is written to the shared folder, so plans stay short and a lost
 one step. The links of a busy account are dealt over many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitwatch.frames import union_all
+from remitwatch.functions.summaries import total
 from remitwatch.operators.inputs import LABEL
 from remitwatch.operators.skew import ROW_HASH, find_busy_keys, lookup, tasks_for, with_row_hash
-from remitwatch.storage import new_folder, store, store_counted
+from remitwatch.storage import new_folder, store_counted, store_measured
+
+HOPS_PER_PRUNING = 8
 
 _LINKS_PER_TASK = 25_000
 
@@ -93,25 +96,34 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def hops_from_fraud(transfers: DataFrame) -> DataFrame:
-    """Each account's least number of links from a recipient of fraud, and the smallest such source."""
+    """Each account's least number of links from a recipient of fraud, and the smallest such source.
+
+    A breadth-first search from all sources at once. Every few hops the links into reached accounts are
+    dropped, so that following a long, thin trail does not keep scanning the whole network.
+    """
     spark = transfers.sparkSession
     folder = new_folder(spark, "hops")
     links, link_count = store_counted(_links(transfers), f"{folder}/links")
     sources = links.where(F.col("frauds") > 0).select("target", "target").toDF("account_id", "nearest_source")
     frontier, size = store_counted(sources.distinct(), f"{folder}/reached/hops=0")
-    schema = frontier.withColumn("hops", F.lit(0)).schema
-
-    def reached() -> DataFrame:
-        return spark.read.schema(schema).parquet(f"{folder}/reached")
 
-    with _OutgoingLinks(links.select("account_id", "target"), link_count) as outgoing:
-        hops = 0
-        while size:
-            hops += 1
-            offered = outgoing.follow(frontier).groupBy("account_id").agg(F.min("nearest_source"))
-            new = offered.toDF("account_id", "nearest_source").join(reached(), "account_id", "left_anti")
-            frontier, size = store_counted(new, f"{folder}/reached/hops={hops}")
-    return _accounts(links).join(reached(), "account_id", "left").select("account_id", "hops", "nearest_source")
+    open_links, hops = links.select("account_id", "target"), 0
+    while size:
+        levels = [frontier]
+        with _OutgoingLinks(open_links, link_count) as outgoing:
+            while size and len(levels) <= HOPS_PER_PRUNING:
+                hops += 1
+                offers = outgoing.follow(frontier).groupBy("account_id").agg(F.min("nearest_source"))
+                new = offers.toDF(*frontier.columns).join(union_all(levels), "account_id", "left_anti")
+                frontier, size = store_counted(new, f"{folder}/reached/hops={hops}")
+                levels.append(frontier)
+        if size:
+            settled = union_all(levels).select(F.col("account_id").alias("target"))
+            still_open = open_links.join(settled, "target", "left_anti")
+            open_links, link_count = store_counted(still_open, f"{folder}/links-after-{hops}")
+
+    reached = spark.read.schema(frontier.withColumn("hops", F.lit(0)).schema).parquet(f"{folder}/reached")
+    return _accounts(links).join(reached, "account_id", "left").select("account_id", "hops", "nearest_source")
 
 
 def spread_risk(transfers: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -147,6 +159,5 @@ def spread_risk(transfers: DataFrame, iterations: int = 20, damping: float = 0.8
 
 
 def _store_summed(rows: DataFrame, path: str) -> tuple[DataFrame, float]:
-    written = Observation()
-    stored = store(rows.observe(written, F.sum("risk").alias("risk")), path)
-    return stored, written.get["risk"] or 0
+    stored, measured = store_measured(rows, path, risk=total(F.col("risk")))
+    return stored, measured["risk"]

@@ -11,9 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitwatch.frames import union_all
 from remitwatch.functions.arithmetic import ratio
-from remitwatch.functions.summaries import Combiner, amount_statistics, combined, moments, moments_of_group, total
+from remitwatch.functions.summaries import Combiner, amount_statistics, moments, moments_of_group, total
 
 PAIR = ("user_id", "recipient_id")
 PAIR_COUNT = "pairs_p2p_count"
@@ -78,15 +77,13 @@ def profile_amounts(log: DataFrame, role: Role) -> DataFrame:
 
 def profile_payers(payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The profile of every payer. Failed payments count in every column."""
-    payer, one = [*by, PAYER.account], F.lit(1)
-    merchants = payments.groupBy(*payer, "merchant_id").agg(
+    payers = payments.groupBy(*by, PAYER.account).agg(
         moments_of_group(F.col("amount")).alias(PAYER.prefix),
+        F.count_distinct("merchant_id").alias(PAYER.partners),
         F.sum("transaction_successful").alias(SUCCESSES),
-        one.alias(PAYER.partners),
+        F.count_distinct("country").alias(COUNTRIES),
     )
-    countries = payments.groupBy(*payer, "country").agg(one.alias(COUNTRIES))
-    payers = union_all([merchants, countries]).groupBy(*payer).agg(*combined(PAYER_COMBINERS))
-    return unpack_payers(payers).select(*payer, *PAYMENT_COLUMNS)
+    return unpack_payers(payers).select(*by, PAYER.account, *PAYMENT_COLUMNS)
 
 
 def unpack_payers(rows: DataFrame) -> DataFrame:

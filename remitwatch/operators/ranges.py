@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitwatch.frames import small_frame
 from remitwatch.operators.skew import (
     KEY_HASH,
     PIECE,
@@ -16,12 +17,12 @@ from remitwatch.operators.skew import (
     find_busy_keys,
     key_hash,
     key_hashes,
-    piece_counts,
 )
 from remitwatch.storage import materialize
 
 _EDGES = "_edges"
 _FIRST_PIECE = "_first_piece"
+_WITNESSES_PER_RANGE = 32
 
 
 def quantile_edges(value: Column | str, ranges: int) -> Column:
@@ -30,6 +31,15 @@ def quantile_edges(value: Column | str, ranges: int) -> Column:
     return F.percentile_approx(value, shares, max(100, 4 * ranges))
 
 
+def places_edges(ranges_per_row: Column | float) -> Column:
+    """Whether a row is one of the few per range from which edges are estimated, as in a range shuffle.
+
+    A sketch of all rows, fine enough for thousands of ranges, would be nearly as large as they are. The
+    edges only balance the work: every row is then processed in its range, whichever edges were found.
+    """
+    return F.rand(seed=0) < _WITNESSES_PER_RANGE * ranges_per_row
+
+
 def with_edge_count(
     rows: DataFrame, name: str, edges: Column, value: Column, most: int, inclusive: bool = False
 ) -> DataFrame:
@@ -77,12 +87,14 @@ def find_key_ranges(inputs: Sequence[Keyed], position: str) -> list[KeyRanges |
     There is at most one edge per piece, so the edges are as bounded as the pieces.
     """
     found = find_busy_keys(*inputs)
-    pieces = {hashed: count for busy in found for hashed, count in busy.pieces.items()}
-    if not pieces:
+    cut = [(hashed, busy.pieces[hashed], size) for busy in found for hashed, size in busy.sizes.items()]
+    if not cut:
         return [None] * len(found)
-    hashes, most = key_hashes(inputs, position), max(pieces.values())
+    hashes, most = key_hashes(inputs, position), max(pieces for _, pieces, _ in cut)
+    busy_keys = small_frame(hashes.sparkSession, cut, f"{KEY_HASH} bigint, {PIECES} int, _size bigint")
     quantiles = (
-        hashes.join(piece_counts(hashes.sparkSession, pieces), KEY_HASH)
+        hashes.join(F.broadcast(busy_keys), KEY_HASH)
+        .where(places_edges(F.col(PIECES) / F.col("_size")))
         .groupBy(KEY_HASH, PIECES)
         .agg(quantile_edges(position, most).alias(_EDGES))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from remitwatch.operators.inputs import LABEL
 from remitwatch.operators.ranges import quantile_edges, with_edge_count
 from remitwatch.operators.ranking import ALL_ROWS, best_points, summary_curve
-from remitwatch.operators.skew import lookup
+from remitwatch.operators.skew import for_sketching, lookup
 from remitwatch.settings import RECALL_FLOOR
 from remitwatch.storage import new_folder, store_counted
 
@@ -29,7 +29,7 @@ _EXACT_BINS = 2
 
 def _with_bins(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the group's ``edges`` and the number of them, ``bin``, that the row's score reaches."""
-    frauds = scored.where(F.col(LABEL) == 1)
+    frauds = for_sketching(scored.where(F.col(LABEL) == 1))
     edges = frauds.groupBy(*keys).agg(
         F.array_prepend(quantile_edges("score", BINS), F.min("score")).alias("edges")
     )

@@ -9,7 +9,7 @@ What is found only decides where rows are processed, never what the result is.
 import math
 import zlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ DEFAULT_BUSY_ROWS = 50_000
 
 # Pieces reach tasks by hash. With only one per task, chance would often put three in the same.
 PIECES_PER_TASK = 8
+MOST_PIECES_PER_KEY = 50_000
 
 # The ids of this many rows take a few tens of megabytes.
 MOST_BROADCAST_ROWS = 2_000_000
@@ -52,6 +53,16 @@ def tasks_for(spark: SparkSession, rows: int, least_rows: int) -> int:
     return max(1, min(shuffle_tasks(spark), math.ceil(rows / least_rows)))
 
 
+def pieces_for(spark: SparkSession, rows: int) -> int:
+    """The pieces that spread ``rows`` rows over all tasks, unless they would be too small."""
+    return min(PIECES_PER_TASK * tasks_for(spark, rows, busy_rows(spark)), MOST_PIECES_PER_KEY)
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """``rows`` in no more partitions than there are tasks, since each one's sketch goes to a single merge."""
+    return rows.coalesce(shuffle_tasks(rows.sparkSession))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table is short enough for its id columns to be broadcast."""
     return rows.count() <= MOST_BROADCAST_ROWS
@@ -86,24 +97,20 @@ def with_row_hash(rows: DataFrame) -> DataFrame:
     Floats are left out, since a recomputed sum can differ in its last bit.
     """
     exact = [
-        quoted(field.name)
-        for field in rows.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, FractionalType)
+        quoted(column.name)
+        for column in rows.schema
+        if isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, FractionalType)
     ]
     return rows.withColumn(ROW_HASH, F.xxhash64(*exact))
 
 
-def piece_counts(spark: SparkSession, pieces: dict[int, int]) -> DataFrame:
-    """The pieces per key hash as a table to broadcast. `find_busy_keys` bounds its size."""
-    return F.broadcast(small_frame(spark, pieces.items(), f"{KEY_HASH} bigint, {PIECES} int"))
-
-
 @dataclass(frozen=True)
 class BusyKeys:
-    """The busy values of some key columns, as the number of pieces for each value's hash."""
+    """The busy values of some key columns, as the rows and the pieces of each value's hash."""
 
     keys: tuple[str, ...]
-    pieces: dict[int, int]
+    sizes: dict[int, int] = field(default_factory=dict)
+    pieces: dict[int, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -115,7 +122,8 @@ class BusyKeys:
 
     def with_piece_count(self, rows: DataFrame) -> DataFrame:
         """Add the number of pieces of each row's key, which is 1 unless it is busy."""
-        found = rows.join(piece_counts(rows.sparkSession, self.pieces), key_hash(self.keys) == F.col(KEY_HASH), "left")
+        counts = small_frame(rows.sparkSession, self.pieces.items(), f"{KEY_HASH} bigint, {PIECES} int")
+        found = rows.join(F.broadcast(counts), key_hash(self.keys) == F.col(KEY_HASH), "left")
         return found.drop(KEY_HASH).withColumn(PIECES, F.coalesce(PIECES, F.lit(1)))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
@@ -140,14 +148,15 @@ def find_busy_keys(*inputs: Keyed) -> list[BusyKeys]:
     are therefore all that need splitting, which bounds what is collected and broadcast.
     """
     spark = inputs[0][0].sparkSession
-    found = [BusyKeys(keys, {}) for keys in _key_sets(inputs)]
+    found = [BusyKeys(keys) for keys in _key_sets(inputs)]
     tasks = shuffle_tasks(spark) * len(found)
     sizes = key_hashes(inputs).groupBy(KEY_SET, KEY_HASH).agg(F.count("*").alias("size"))
     largest = sizes.where(F.col("size") > busy_rows(spark)).orderBy(F.desc("size")).take(tasks)
     piece_rows = max(busy_rows(spark), sum(key.size for key in largest) / tasks) / PIECES_PER_TASK
     for key_set, hashed, size in largest:
         if size > piece_rows:
-            found[key_set].pieces[hashed] = math.ceil(size / piece_rows)
+            found[key_set].sizes[hashed] = size
+            found[key_set].pieces[hashed] = min(math.ceil(size / piece_rows), pieces_for(spark, size))
     return found
 
 
@@ -158,7 +167,7 @@ def lookup(rows: DataFrame, *tables: Keyed, row_count: int | None = None) -> Dat
     with the same keys share one shuffle of ``rows``. A small bound in ``row_count`` saves the search.
     """
     if row_count is not None and row_count <= busy_rows(rows.sparkSession):
-        found = [BusyKeys(keys, {}) for keys in _key_sets(tables)]
+        found = [BusyKeys(keys) for keys in _key_sets(tables)]
     else:
         found = find_busy_keys(*((rows, keys) for _, keys in tables))
     joined = with_row_hash(rows)

@@ -8,12 +8,13 @@ from remitwatch.operators.inputs import LABEL
 from remitwatch.operators.periods import VALIDATION, is_before
 from remitwatch.operators.profiles import PAYER, RECIPIENT, SENDER
 from remitwatch.operators.score_bins import estimate_ranking, estimate_thresholds
+from remitwatch.operators.skew import for_sketching
 from remitwatch.settings import RECALL_FLOOR, SplitSettings
 from remitwatch.sources.schemas import TRANSFERS
 from remitwatch.sources.tables import read_clean, read_history, read_labelled_scores
 
 # A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 4000
 
 # A distinct-count sketch has at most 2**13 registers, for a standard error near 1%. Small sets stay small.
 _SKETCH_BITS = 13
@@ -24,7 +25,7 @@ def approx_time_cut_points(spark: SparkSession, data_dir: str, *, split: SplitSe
     transfers = read_clean(spark, data_dir, TRANSFERS)
     shares = {"validation_start": split.train_share, "test_start": split.share_before_test}
     quantiles = F.percentile_approx("event_time", list(shares.values()), _QUANTILE_ACCURACY)
-    size, times = transfers.agg(F.count("*"), quantiles).first()
+    size, times = for_sketching(transfers).agg(F.count("*"), quantiles).first()
     rows = []
     if size:
         earlier = transfers.agg(*(F.count_if(is_before(time)) for time in times)).first()
@@ -71,7 +72,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme amounts per currency and label, which pooled means and deviations hide."""
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("amount", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    groups = read_clean(spark, data_dir, TRANSFERS).groupBy("currency", LABEL)
+    groups = for_sketching(read_clean(spark, data_dir, TRANSFERS)).groupBy("currency", LABEL)
     return groups.agg(
         F.count("*").alias("transfer_count"),
         *(quantiles[number].alias(f"p{percent}") for number, percent in enumerate(percents)),
@@ -85,7 +86,7 @@ def approx_heavy_recipients(spark: SparkSession, data_dir: str, *, least_share:
     accounts. A second pass counts the candidates only, so the reported counts are exact.
     """
     recipients = read_clean(spark, data_dir, TRANSFERS).select("recipient_id")
-    (frequent,) = recipients.freqItems(["recipient_id"], least_share / 2).first()
+    (frequent,) = for_sketching(recipients).freqItems(["recipient_id"], least_share / 2).first()
     candidates = small_frame(spark, [(account,) for account in frequent], "candidate bigint")
     marked = recipients.join(F.broadcast(candidates), F.col("recipient_id") == F.col("candidate"), "left")
     counts = dict(marked.groupBy("candidate").count().collect())

@@ -19,12 +19,11 @@ from remitwatch.storage import first_data_file, store, store_counted
 _CSV_NAME = re.compile(r"\.(csv|txt)(\.\w+)?$", re.IGNORECASE)
 
 
-def _set_aside(rejected: DataFrame, path: str, source: str, strict: bool) -> DataFrame:
+def _set_aside(rejected: DataFrame, path: str, source: str, strict: bool) -> None:
     """Overwrite the quarantine table at ``path``; with ``strict``, fail if it is not empty."""
-    quarantine, count = store_counted(rejected, path)
+    _, count = store_counted(rejected, path)
     if strict and count:
         raise DataError(f"{source} has {count} unclean rows; {path} lists them with their reasons")
-    return quarantine
 
 
 def load_delivery(delivery: Delivery, work_dir: str) -> DataFrame:

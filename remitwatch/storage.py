@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -45,11 +45,16 @@ def store_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) ->
     return _write_and_read(rows, path, partition_by, "dynamic")
 
 
-def store_counted(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Like `store`, and also return the number of rows, counted during the write."""
+def store_measured(rows: DataFrame, path: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `store`, and also return some aggregates of the rows, taken during the write."""
     written = Observation()
-    stored = store(rows.observe(written, F.count("*").alias("rows")), path)
-    return stored, written.get["rows"]
+    stored = store(rows.observe(written, *(value.alias(name) for name, value in aggregates.items())), path)
+    return stored, written.get
+
+
+def store_counted(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    stored, measured = store_measured(rows, path, size=F.count("*"))
+    return stored, measured["size"]
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -5,10 +5,11 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from remitwatch.operators import score_bins
 from remitwatch.plans import estimates, evaluation_sql, profiling_sql
 from remitwatch.plans.shared_sql import CLEAN_LOGS
 from remitwatch.sources.schemas import PAST_SCORES, TRANSFERS
-from tests.comparison import sql_rows
+from tests.comparison import assert_same_rows, rows_of, sql_rows
 from tests.made_up import write_table
 
 
@@ -91,6 +92,13 @@ def test_ranking_metrics(spark, scores_dir):
     assert {row[:4]: row.average_precision for row in rows} == pytest.approx(exact, abs=0.01)
 
 
+@pytest.mark.usefixtures("split_keys")
+def test_bins_are_the_same_when_their_edges_are_too_many_to_broadcast(spark, odd_dir, monkeypatch):
+    broadcast = rows_of(estimates.approx_ranking_metrics(spark, odd_dir))
+    monkeypatch.setattr(score_bins, "MOST_BROADCAST_GROUPS", 0)
+    assert_same_rows(rows_of(estimates.approx_ranking_metrics(spark, odd_dir)), broadcast)
+
+
 def test_best_threshold(spark, scores_dir):
     best = {model: precision for model, _, precision, _ in sql_rows(scores_dir, evaluation_sql.BEST_THRESHOLD)}
     curve = sorted(sql_rows(scores_dir, evaluation_sql.PRECISION_RECALL_CURVE))

@@ -18,10 +18,10 @@ def _transfers(links: list[tuple]) -> list[tuple]:
 
 
 def _links() -> list[tuple]:
-    """A hub, a chain with a shortcut, a cycle that nothing reaches, self-transfers, repeats and random links."""
+    """A hub, a long chain with a shortcut and a way back, an unreached cycle, self-transfers and repeats."""
     chance = random.Random(11)
     hub = [(0, account, 0) for account in range(-20, 20)]
-    chain = [(5, 100, 0), *((account, account + 1, 0) for account in range(100, 108)), (101, 104, 0)]
+    chain = [(5, 100, 0), *((account, account + 1, 0) for account in range(100, 114)), (101, 104, 0), (113, 0, 0)]
     scattered = [(chance.randrange(60), chance.randrange(60), int(chance.random() < 0.05)) for _ in range(80)]
     return [*hub, *hub[:5], *chain, (200, 201, 0), (201, 200, 0), (7, 7, 1), (300, 0, 1), *scattered]
 

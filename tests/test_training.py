@@ -74,15 +74,16 @@ def test_the_model_finds_held_out_fraud(trained, saved, folder):
     assert trained.tp + trained.fn == trained.test_frauds
     assert trained.tn + trained.fp + trained.fn + trained.tp == trained.test_rows
     report = json.loads((folder / "metrics.json").read_text())
-    assert (report["TP"], report["1"]["recall"], report["threshold"]) == (trained.tp, trained.recall, saved.threshold())
+    assert (report["TP"], report["1"]["recall"]) == (trained.tp, trained.recall)
+    assert report["threshold"] == trained.threshold == saved.tuning()["threshold"]
 
 
 def test_evaluating_the_saved_model_repeats_the_figures_of_its_training(spark, medium_dir, trained, saved):
-    version = saved.version()
+    tuning = saved.tuning()
     again = training.evaluate_saved_model(spark, medium_dir, model_dir=saved.model_dir).first().asDict()
     shared = {name: value for name, value in trained.asDict().items() if name in again}
     assert {name: again[name] for name in shared} == pytest.approx(shared, rel=1e-12)
-    assert saved.version() == version
+    assert saved.tuning() == tuning
 
 
 def test_a_restarted_training_equals_an_unbroken_one(spark, medium_dir, trained):
@@ -133,19 +134,23 @@ def test_no_threshold_is_chosen_without_validation_fraud(spark):
 
 
 def test_saving_changes_no_score_and_a_threshold_serves_only_its_own_model(spark, saved, folder, tmp_path):
-    copy, model = SavedModel(spark, str(tmp_path)), saved.load()
+    table, place = FeatureTable(spark, f"{folder}/features"), SavedModel(spark, str(tmp_path))
     with pytest.raises(MissingInputError, match="No model"):
-        copy.load()
-    copy.save(model)
-    copy.save_threshold(0.5)
-    rows = FeatureTable(spark, f"{folder}/features").read("test")
-    assert sorted(rows_of(copy.load().score(rows))) == sorted(rows_of(model.score(rows)))
-
-    copy.save(model)
+        place.load_tuned()
+    model, rows = TrainingSet.prepare(table.read("fit")).fit(FEWEST_TREES), table.read("test")
+    place.save(model)
+    assert sorted(rows_of(place.load().score(rows))) == sorted(rows_of(model.score(rows)))
     with pytest.raises(MissingInputError, match="no threshold"):
-        copy.threshold()
+        place.load_tuned()
+
+    place.save_threshold(0.5)
+    place.save(saved.load())
+    assert (place.load().settings, place.load_tuned().model.settings) == (FEW_TREES.trees, FEWEST_TREES)
+
+
+def test_an_absent_input_is_an_error(spark, saved, folder):
     with pytest.raises(DataError, match="hour"):
-        model.score(rows.drop("hour"))
+        saved.load().score(FeatureTable(spark, f"{folder}/features").read("test").drop("hour"))
 
 
 def test_the_learning_curve_ends_at_the_figures_of_the_whole_model(spark, medium_dir, folder, candidate_scores):
@@ -166,7 +171,7 @@ def test_a_batch_of_unseen_accounts_is_scored_and_exported_intact(spark, odd_dir
     assert_same_rows(rows_of(read_csv(spark, f"{tmp_path}/predictions", scored.schema)), rows_of(scored))
 
     rows, by_transfer = scored.collect(), defaultdict(set)
-    _assert_decided_at(saved.threshold(), rows)
+    _assert_decided_at(saved.tuning()["threshold"], rows)
     for row in rows:
         by_transfer[row[2:7]].add(row.fraud_score)
     assert len(by_transfer) < len(rows) and {len(scores) for scores in by_transfer.values()} == {1}
@@ -179,7 +184,7 @@ def test_every_accepted_batch_file_is_scored_and_exported(spark, odd_dir, saved,
     accepted = f"SELECT file_name, line_no FROM ({features_sql.BATCH_FILE_FEATURES})"
     assert_matches_sql(scored.select("file_name", "line_no"), odd_dir, accepted)
     rows = scored.collect()
-    _assert_decided_at(saved.threshold(), rows)
+    _assert_decided_at(saved.tuning()["threshold"], rows)
     parts = [part.read_text("utf-8").splitlines() for part in tmp_path.glob("predictions/*/*/part-*")]
     exported = [float(row["fraud_score"]) for lines in parts for row in csv.DictReader(lines)]
     assert sorted(exported) == sorted(row.fraud_score for row in rows)
@@ -189,7 +194,7 @@ def test_streamed_scores_equal_those_of_scoring_all_at_once(spark, small_dir, sa
     streamed = arrivals.stream_fraud_scoring(spark, small_dir, model_dir=saved.model_dir).collect()
     at_once = saved.load().score(arrivals.stream_transfer_features(spark, small_dir))
     assert {row.row_id: row.fraud_score for row in streamed} == dict(at_once.select("row_id", "fraud_score").collect())
-    _assert_decided_at(saved.threshold(), streamed)
+    _assert_decided_at(saved.tuning()["threshold"], streamed)
 
 
 def test_the_contributions_to_an_alert_add_up_to_its_score(spark, medium_dir, saved):
@@ -200,7 +205,7 @@ def test_the_contributions_to_an_alert_add_up_to_its_score(spark, medium_dir, sa
     for reasons in alerts.values():
         contributions = [row.contribution for row in sorted(reasons, key=lambda row: row.reason_rank)]
         score = reasons[0].fraud_score
-        assert score >= saved.threshold()
+        assert score >= saved.tuning()["threshold"]
         assert contributions == sorted(contributions, reverse=True)
         assert reasons[0].base_log_odds + sum(contributions) == pytest.approx(math.log(score / (1 - score)))
 
