@@ -5,6 +5,7 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import is_dataclass, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -95,6 +96,13 @@ def _option(text: str) -> tuple[str, Any]:
         return key, value
 
 
+def _in_place_of(default: Any, value: Any) -> Any:
+    """``value``, or where the default is a group of settings, that group with the fields in ``value`` changed."""
+    if not is_dataclass(default):
+        return value
+    return replace(default, **{name: _in_place_of(getattr(default, name), part) for name, part in value.items()})
+
+
 def _logs(options: argparse.Namespace) -> LogPaths:
     reading = ReadSettings(
         options.strict, options.text_ids, tuple(options.missing_words), options.time_pattern, options.multi_line
@@ -134,7 +142,12 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> dict:
-    _, rows = store_counted(JOBS[options.name](spark, options.data_dir, **dict(options.set)), options.output)
+    job = JOBS[options.name]
+    defaults = job.__kwdefaults__ or {}
+    if unknown := [key for key, _ in options.set if key not in defaults]:
+        raise SystemExit(f"remitwatch: {options.name} has the options {list(defaults)}, not {unknown}")
+    chosen = {key: _in_place_of(defaults[key], value) for key, value in options.set}
+    _, rows = store_counted(job(spark, options.data_dir, **chosen), options.output)
     return {"output": options.output, "rows": rows}
 
 

@@ -51,14 +51,14 @@ def _values(inputs: Sequence[str]) -> Column:
 class FraudModel:
     """Trees, the inputs they were fitted on and the fraud rates of the categories.
 
-    A model that was loaded from storage also knows its ``trees_path``.
+    A model that was loaded from storage also knows its ``folder``.
     """
 
     inputs: Sequence[str]
     rates: CategoryRates
     trees: GBTClassificationModel
     settings: TreeSettings
-    trees_path: str | None = None
+    folder: str | None = None
 
     def with_values(self, rows: DataFrame) -> DataFrame:
         """Add the array that the trees see. Inputs are matched by name, and an absent one is an error."""

@@ -50,8 +50,8 @@ class SavedModel:
     def is_tuned(self) -> bool:
         return self.is_fitted() and exists(self.spark, f"{self.path}/threshold.json")
 
-    def save(self, model: FraudModel) -> None:
-        """Store trees, category rates and input list as a new version."""
+    def save(self, model: FraudModel, features_path: str | None = None) -> None:
+        """Store trees, category rates and input list as a new version, noting the feature table it came from."""
         version = uuid.uuid4().hex
         folder = f"{self.path}/versions/{version}"
         model.trees.write().save(f"{folder}/trees")
@@ -62,20 +62,23 @@ class SavedModel:
             "settings": asdict(model.settings),
         }
         write_json(self.spark, f"{folder}/about.json", about)
-        write_json(self.spark, f"{self.path}/model.json", {"version": version})
+        write_json(self.spark, f"{self.path}/model.json", {"version": version, "features": features_path})
 
     def load(self) -> FraudModel:
         """The latest fit, tuned or not."""
-        return self._load(self._latest_version())
+        return self._load(self._latest()["version"])
 
-    def save_threshold(self, threshold: float, **figures: float) -> None:
-        """Put the latest fit to use with this threshold."""
-        tuning = {"threshold": threshold, "version": self._latest_version(), **figures}
+    def features_path(self) -> str | None:
+        return self._latest()["features"]
+
+    def save_threshold(self, model: FraudModel, threshold: float, **figures: float) -> None:
+        """Put a model that was loaded from here to use with this threshold."""
+        tuning = {"threshold": threshold, "version": model.folder.rpartition("/")[2], **figures}
         write_json(self.spark, f"{self.path}/threshold.json", tuning)
 
     def tuning(self) -> dict[str, Any]:
         """The ``threshold`` in use and its model's ``version``. Fails if model or threshold is absent."""
-        self._latest_version()
+        self._latest()
         tuning = read_json(self.spark, f"{self.path}/threshold.json")
         if tuning is None:
             raise MissingInputError(f"The model at {self.path} has no threshold yet; run its threshold stage")
@@ -85,11 +88,11 @@ class SavedModel:
         tuning = self.tuning()
         return TunedModel(self._load(tuning["version"]), tuning["threshold"])
 
-    def _latest_version(self) -> str:
+    def _latest(self) -> dict[str, Any]:
         latest = read_json(self.spark, f"{self.path}/model.json")
         if latest is None:
             raise MissingInputError(f"No model is saved at {self.path}; train one first")
-        return latest["version"]
+        return latest
 
     def _load(self, version: str) -> FraudModel:
         folder = f"{self.path}/versions/{version}"
@@ -101,5 +104,5 @@ class SavedModel:
             rates=CategoryRates.load(self.spark, f"{folder}/categories"),
             trees=GBTClassificationModel.load(f"{folder}/trees"),
             settings=TreeSettings(**about["settings"]),
-            trees_path=f"{folder}/trees",
+            folder=folder,
         )

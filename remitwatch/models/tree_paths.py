@@ -69,7 +69,7 @@ class TreePaths:
     """Column functions over the input arrays of a model that was loaded from storage."""
 
     def __init__(self, spark: SparkSession, model: FraudModel) -> None:
-        saved = spark.read.parquet(f"{model.trees_path}/data").select(
+        saved = spark.read.parquet(f"{model.folder}/trees/data").select(
             "treeID",
             "nodeData.id",
             "nodeData.prediction",

@@ -1,4 +1,4 @@
-"""Settings of reading, the time split, the classifier and the alert threshold."""
+"""Settings of reading, the time split, the classifier, the alert threshold and streams."""
 
 from dataclasses import dataclass
 
@@ -76,3 +76,15 @@ class TrainingSettings:
     def __post_init__(self) -> None:
         if not 0 <= self.recall_floor <= 1:
             raise ValueError(f"recall_floor must lie in [0, 1], not {self.recall_floor}")
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes its files: at most ``files_per_batch`` at a time, if that is given.
+
+    With ``every_seconds`` it keeps looking for new files until it is stopped; without, it ends once it has
+    processed those that are there.
+    """
+
+    files_per_batch: int | None = None
+    every_seconds: float | None = None

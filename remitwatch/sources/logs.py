@@ -94,8 +94,9 @@ class LogSource:
         return Delivery(join_continued_lines(lines) if self.reading.multi_line else lines, self.log, self.reading)
 
     def _table(self) -> DataFrame:
-        """The table with its required columns in their declared types; what does not convert is null."""
-        rows = self.spark.read.parquet(self.path)
+        """The table with its required columns in their declared names and types; what does not convert is null."""
+        own_names = {header: column for column, header in self.log.headers.items()}
+        rows = self.spark.read.parquet(self.path).withColumnsRenamed(own_names)
         absent = [column for column in self.log.headers if column not in rows.columns]
         if absent:
             raise DataError(f"{self.path} lacks the columns {absent}")

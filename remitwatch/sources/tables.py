@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from remitwatch.functions.decisions import is_probability
 from remitwatch.operators.quality import clean_rows
 from remitwatch.operators.snapshots import History
-from remitwatch.settings import ReadSettings
+from remitwatch.settings import Pace, ReadSettings
 from remitwatch.sources.csv_records import Delivery
 from remitwatch.sources.schemas import PAST_SCORES, PAYMENTS, TRANSFERS, Log, Table
 
@@ -42,13 +42,11 @@ def read_delivery(spark: SparkSession, data_dir: str, log: Log, reading: ReadSet
     return Delivery(read_table(spark, data_dir, log.delivery), log, reading)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
-    """The table's files as a stream, at most ``files_per_batch`` at a time if that is given."""
+def stream_table(spark: SparkSession, data_dir: str, table: Table, pace: Pace = Pace()) -> DataFrame:
+    """The table's files as a stream."""
     reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # Spark streams a folder or a pattern but not a single file; a pattern serves for both.
     folder, _, name = table.path(data_dir).rpartition("/")
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)

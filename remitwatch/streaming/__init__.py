@@ -1,5 +1,6 @@
 """Structured Streaming jobs over a data folder.
 
-Each job processes the files that have arrived, stops, and returns its stored table. Called again with
-the same ``work_dir``, it resumes from its checkpoint and neither loses nor doubles a row.
+Each job processes the files that have arrived, or keeps running if its ``pace`` says so, and then returns
+its stored table. Called again with the same ``work_dir``, it resumes from its checkpoint and neither loses
+nor doubles a row.
 """

@@ -13,55 +13,55 @@ from remitwatch.functions.decisions import is_alert, is_probability
 from remitwatch.functions.summaries import highest, lowest, total
 from remitwatch.operators.profiles import PAIR, PAIR_COUNT, RECIPIENT
 from remitwatch.operators.quality import clean_rows
-from remitwatch.settings import ALERT_THRESHOLD
+from remitwatch.settings import ALERT_THRESHOLD, Pace
 from remitwatch.sources.incremental import AppendTable, SummaryTable, bucket_of, first_seen
 from remitwatch.sources.profile_store import ProfileStore
 from remitwatch.sources.schemas import PAST_SCORES, PAYMENTS, TRANSFERS, Log
 from remitwatch.sources.tables import stream_table
 from remitwatch.storage import new_folder
-from remitwatch.streaming.runner import process_available
+from remitwatch.streaming.runner import run_stream
 
 
-def _clean_stream(spark: SparkSession, data_dir: str, log: Log, files_per_batch: int | None) -> DataFrame:
-    return clean_rows(stream_table(spark, data_dir, log, files_per_batch), log.flag)
+def _clean_stream(spark: SparkSession, data_dir: str, log: Log, pace: Pace) -> DataFrame:
+    return clean_rows(stream_table(spark, data_dir, log, pace), log.flag)
 
 
 def stream_recipient_profiles(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep every recipient's profile and latest transfer time current."""
     path = f"{work_dir or new_folder(spark, 'stream')}/recipient_profiles"
     profiles = ProfileStore(spark, path, RECIPIENT, latest="event_time")
-    transfers = _clean_stream(spark, data_dir, TRANSFERS, files_per_batch).select(*PAIR, "amount", "event_time")
-    process_available(transfers, f"{path}.checkpoint", profiles.add)
+    transfers = _clean_stream(spark, data_dir, TRANSFERS, pace).select(*PAIR, "amount", "event_time")
+    run_stream(transfers, f"{path}.checkpoint", profiles.add, pace)
     return profiles.read().withColumnRenamed("latest", "last_time")
 
 
 def stream_pair_counts(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the count and the first and latest time of every directed pair current."""
     path = f"{work_dir or new_folder(spark, 'stream')}/pair_counts"
     combiners = {PAIR_COUNT: total, "first_time": lowest, "last_time": highest}
     pairs = SummaryTable(spark, path, PAIR, combiners, bucket_of(*PAIR))
     time = F.col("event_time")
-    transfers = _clean_stream(spark, data_dir, TRANSFERS, files_per_batch).select(
+    transfers = _clean_stream(spark, data_dir, TRANSFERS, pace).select(
         *PAIR, F.lit(1).alias(PAIR_COUNT), time.alias("first_time"), time.alias("last_time")
     )
-    process_available(transfers, f"{path}.checkpoint", pairs.upsert)
+    run_stream(transfers, f"{path}.checkpoint", pairs.upsert, pace)
     return pairs.read()
 
 
 def stream_daily_user_activity(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each user's daily transfer and payment totals current. A late row corrects its own day."""
     path = f"{work_dir or new_folder(spark, 'stream')}/daily_activity"
     day = day_of(F.col("event_time")).alias("event_date")
-    transfers = _clean_stream(spark, data_dir, TRANSFERS, files_per_batch).select(
+    transfers = _clean_stream(spark, data_dir, TRANSFERS, pace).select(
         "user_id", day, F.lit(1).alias("transfer_count"), F.col("amount").alias("transfer_sum")
     )
-    payments = _clean_stream(spark, data_dir, PAYMENTS, files_per_batch).select(
+    payments = _clean_stream(spark, data_dir, PAYMENTS, pace).select(
         "user_id",
         day,
         F.lit(1).alias("payment_count"),
@@ -71,7 +71,7 @@ def stream_daily_user_activity(
     events, keys = union_all([transfers, payments]), ["user_id", "event_date"]
     combiners = {name: total for name in events.columns if name not in keys}
     days = SummaryTable(spark, path, keys, combiners, week_of(F.col("event_date")))
-    process_available(events, f"{path}.checkpoint", days.upsert)
+    run_stream(events, f"{path}.checkpoint", days.upsert, pace)
     return days.read()
 
 
@@ -80,7 +80,7 @@ def stream_hourly_alerts(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = Pace(),
     threshold: float = ALERT_THRESHOLD,
 ) -> DataFrame:
     """Keep rows scored, alerts and unusable scores current per model and hour. A repeat counts once."""
@@ -102,7 +102,7 @@ def stream_hourly_alerts(
         }
         hours.upsert(batch_id, new.withColumns(counted))
 
-    timed = stream_table(spark, data_dir, PAST_SCORES, files_per_batch).where(F.isnotnull("event_time"))
+    timed = stream_table(spark, data_dir, PAST_SCORES, pace).where(F.isnotnull("event_time"))
     scores = timed.select("transfer_id", "model_name", hour_of(F.col("event_time")).alias("hour_start"), "score")
-    process_available(scores, f"{path}.checkpoint", commit)
+    run_stream(scores, f"{path}.checkpoint", commit, pace)
     return hours.read()

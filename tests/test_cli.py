@@ -73,3 +73,11 @@ def test_a_strict_run_stops_at_the_first_stage(run, inputs):
 def test_any_job_runs_by_name_with_its_options(run, spark, small_dir, tmp_path):
     run("job", "best_threshold", f"--data-dir={small_dir}", f"--output={tmp_path}/best", "--set", "recall_floor=1.0")
     assert {row.recall for row in spark.read.parquet(f"{tmp_path}/best").collect()} == {1.0}
+
+
+def test_a_group_of_settings_is_given_as_json_and_unknown_options_are_refused(run, spark, small_dir, tmp_path):
+    job = ["job", "approx_time_cut_points", f"--data-dir={small_dir}", f"--output={tmp_path}/cuts"]
+    run(*job, "--set", 'split={"train_share": 0.5}')
+    assert {row.target_share for row in spark.read.parquet(f"{tmp_path}/cuts").collect()} == {0.5, 0.75}
+    with pytest.raises(SystemExit, match="has the options"):
+        run(*job, "--set", "share=0.5")

@@ -103,6 +103,15 @@ def test_a_table_must_have_the_required_columns(spark, small_dir):
         LogSource(spark, NEW_TRANSFERS.path(small_dir), TRANSFERS).validate()
 
 
+def test_a_table_may_use_the_csv_headers_and_hold_text(spark, tmp_path):
+    rows = [("0", *SOUND.split(",")), ("1", "never", "1", "2", "3.5", "USD")]
+    schema = ", ".join(f"`{name}` string" for name in ["Unnamed: 0", *HEADER.split(",")])
+    small_frame(spark, rows, schema).write.parquet(f"{tmp_path}/batch")
+    loaded = LogSource(spark, f"{tmp_path}/batch", NEW_TRANSFERS).load(f"{tmp_path}/work")
+    assert loaded.columns == list(NEW_TRANSFERS.headers)
+    assert rows_of(loaded) == [(datetime(2024, 1, 5, 10), 1, 2, 3.5, "USD")]
+
+
 def test_the_quick_check_ends_at_the_thousandth_record(spark, tmp_path):
     files = {f"bad after {count}": [HEADER, "", "", *[SOUND] * count, "cut short"] for count in (999, 1000)}
     write_table(tmp_path, TRANSFERS, [(1, None, None, None, None, None, None)])

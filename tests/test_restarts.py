@@ -1,7 +1,9 @@
 """Streams and upkeep jobs end in the same state however their input is divided and wherever they stop."""
 
 import random
+import time
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 
@@ -10,6 +12,7 @@ import pytest
 from remitwatch.errors import DataError
 from remitwatch.operators import skew
 from remitwatch.plans import upkeep, upkeep_sql
+from remitwatch.settings import Pace
 from remitwatch.sources import incremental
 from remitwatch.sources.schemas import NEW_TRANSFERS, PAST_SCORES, PAYMENTS, TRANSFERS
 from remitwatch.streaming import arrivals, arrivals_sql, totals, totals_sql
@@ -60,7 +63,7 @@ def test_a_stream_resumes_without_losing_or_doubling_a_row(spark, tmp_path, job,
     _deliver(data, [log for log in (TRANSFERS, PAYMENTS) if log not in streamed], [0, 1, 2])
 
     def run():
-        return job(spark, str(data), work_dir=str(tmp_path / "work"), files_per_batch=1)
+        return job(spark, str(data), work_dir=str(tmp_path / "work"), pace=Pace(files_per_batch=1))
 
     _deliver(data, streamed, [0])
     run()
@@ -70,6 +73,23 @@ def test_a_stream_resumes_without_losing_or_doubling_a_row(spark, tmp_path, job,
     assert_matches_sql(run(), str(data), sql)
 
 
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    _deliver(tmp_path, [TRANSFERS], [0])
+    _deliver(tmp_path / "outside", [TRANSFERS], [1])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(totals.stream_pair_counts, spark, str(tmp_path), pace=Pace(every_seconds=0.2))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "transfers.parquet/new.parquet").hardlink_to(next(tmp_path.glob("outside/*/*.parquet")))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), str(tmp_path), totals_sql.STREAM_PAIR_COUNTS)
+
+
 def test_a_stream_without_files_has_an_empty_table_until_some_arrive(spark, tmp_path):
     (tmp_path / "transfers.parquet").mkdir()
     assert totals.stream_pair_counts(spark, str(tmp_path), work_dir=f"{tmp_path}/work").collect() == []
@@ -111,8 +131,8 @@ def test_a_late_row_rewrites_only_its_own_week(spark, tmp_path):
 
 
 def test_the_snapshot_of_a_stream_never_changes_and_overlapping_rows_are_set_aside(spark, tmp_path):
-    def arrive(row_id: int, time: datetime):
-        write_table(tmp_path, NEW_TRANSFERS, [(row_id, date(2024, 2, 1), time, 1, 2, 5.0, "USD", "")], str(row_id))
+    def arrive(row_id: int, moment: datetime):
+        write_table(tmp_path, NEW_TRANSFERS, [(row_id, date(2024, 2, 1), moment, 1, 2, 5.0, "USD", "")], str(row_id))
         return arrivals.stream_transfer_features(spark, str(tmp_path), work_dir=f"{tmp_path}/work")
 
     end = datetime(2024, 1, 2)

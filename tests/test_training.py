@@ -143,7 +143,7 @@ def test_saving_changes_no_score_and_a_threshold_serves_only_its_own_model(spark
     with pytest.raises(MissingInputError, match="no threshold"):
         place.load_tuned()
 
-    place.save_threshold(0.5)
+    place.save_threshold(place.load(), 0.5)
     place.save(saved.load())
     assert (place.load().settings, place.load_tuned().model.settings) == (FEW_TREES.trees, FEWEST_TREES)
 
