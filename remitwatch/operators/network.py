@@ -118,8 +118,9 @@ def hops_from_fraud(transfers: DataFrame) -> DataFrame:
                 frontier, size = store_counted(new, f"{folder}/reached/hops={hops}")
                 levels.append(frontier)
         if size:
-            settled = union_all(levels).select(F.col("account_id").alias("target"))
-            still_open = open_links.join(settled, "target", "left_anti")
+            settled = union_all(levels).withColumnRenamed("account_id", "target")
+            marked = lookup(open_links, (settled, ["target"]), row_count=link_count)
+            still_open = marked.where(F.isnull("nearest_source")).drop("nearest_source")
             open_links, link_count = store_counted(still_open, f"{folder}/links-after-{hops}")
 
     reached = spark.read.schema(frontier.withColumn("hops", F.lit(0)).schema).parquet(f"{folder}/reached")

@@ -48,15 +48,15 @@ def test_train_then_evaluate_then_score(run, inputs, tmp_path):
     assert json.loads((tmp_path / "again.json").read_text()) == json.loads((tmp_path / "work/metrics.json").read_text())
 
     (tmp_path / "new.csv").write_text(
-        "Unnamed: 0,Amount,Note,EventTime,UserID,RecipientID,Currency\n"
-        '0,990,"big, odd",2024-02-01 10:00:00,stranger,u2,XTS\n'
-        "1,3,small,2024-02-01 09:00:00,u1,u2,USD\n"
+        "Unnamed: 0,Amount,Note,EventTime,UserID,RecipientID,Currency,Channel\n"
+        '0,990,"big, odd",2024-02-01 10:00:00,stranger,u2,XTS,app\n'
+        "1,3,small,2024-02-01 09:00:00,u1,u2,USD,web\n"
     )
     outcome = run("score", *inputs, f"--batch={tmp_path}/new.csv", f"--output={tmp_path}/predictions")
     assert outcome["predict"] == {"scored_rows": 2, "alerts": 1}
     parts = sorted((tmp_path / "predictions").glob("*.csv"))
     rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
-    assert ",".join(rows[0]) == "EventTime,UserID,RecipientID,Amount,Currency,Note,fraud_score,is_fraud_pred"
+    assert ",".join(rows[0]) == "EventTime,UserID,RecipientID,Amount,Currency,Note,Channel,fraud_score,is_fraud_pred"
     assert [(row["Note"], row["is_fraud_pred"]) for row in rows] == [("big, odd", "1"), ("small", "0")]
 
 

@@ -6,7 +6,9 @@ import importlib.util
 import pytest
 
 from remitwatch.catalog import JOBS
+from remitwatch.sources.schemas import LOGS, PAYMENTS, TRANSFERS
 from tests.comparison import assert_matches_sql, executed_plan
+from tests.made_up import odd_tables, write_table
 
 
 def _statement(name: str) -> str | None:
@@ -33,3 +35,22 @@ def test_on_the_service_tables(spark, small_dir, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_odd_rows_with_busy_keys_split(spark, odd_dir, name):
     _check(spark, odd_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "missing_value_gate",
+        "leakage_guard",
+        "batch_file_history_check",
+        "validate_scoring_inputs",
+        "account_profile_store",
+        "unusual_amounts",
+        "merge_batches_into_history",
+    ],
+)
+def test_with_both_logs_empty(spark, tmp_path, name):
+    rows = odd_tables() | {TRANSFERS.name: [], PAYMENTS.name: []}
+    for table in (*LOGS, *(log.delivery for log in LOGS)):
+        write_table(tmp_path, table, rows[table.name])
+    _check(spark, str(tmp_path), name)
