@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -27,8 +27,13 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """Submit the Spark jobs of a few independent items together, so that none waits for another."""
-    with ThreadPoolExecutor(max(1, len(items))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of a few independent steps, whose Spark jobs are submitted without waiting for each other."""
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [task.result() for task in running]
+
+
+def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """``work`` on each of a few items, all `together`."""
+    return together(spark, *(partial(work, item) for item in items))

@@ -76,13 +76,16 @@ class SavedModel:
         tuning = {"threshold": threshold, "version": model.folder.rpartition("/")[2], **figures}
         write_json(self.spark, f"{self.path}/threshold.json", tuning)
 
-    def tuning(self) -> dict[str, Any]:
-        """The ``threshold`` in use and its model's ``version``. Fails if model or threshold is absent."""
+    def require_tuned(self) -> None:
+        """Fail if the model or its threshold is absent."""
         self._latest()
-        tuning = read_json(self.spark, f"{self.path}/threshold.json")
-        if tuning is None:
+        if not self.is_tuned():
             raise MissingInputError(f"The model at {self.path} has no threshold yet; run its threshold stage")
-        return tuning
+
+    def tuning(self) -> dict[str, Any]:
+        """The ``threshold`` in use and its model's ``version``."""
+        self.require_tuned()
+        return read_json(self.spark, f"{self.path}/threshold.json")
 
     def load_tuned(self) -> TunedModel:
         tuning = self.tuning()

@@ -14,7 +14,7 @@ from remitwatch.frames import union_all
 from remitwatch.functions.summaries import total
 from remitwatch.operators.inputs import LABEL
 from remitwatch.operators.running import POSITION, Events, attach_earlier
-from remitwatch.operators.skew import lookup
+from remitwatch.operators.skew import lookup, lookup_stored
 from remitwatch.storage import read_json, store, write_json
 
 FOLDS = 4
@@ -58,16 +58,12 @@ class CategoryRates:
         return cls(union_all(tables), columns, prior)
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        tables = [
-            (
-                self.table.where(F.col("category") == column).select(
-                    column, F.col("rate").alias(encoded_name(column))
-                ),
-                [column],
-            )
-            for column in self.columns
-        ]
-        return lookup(rows, *tables).fillna(self.prior.rate, list(map(encoded_name, self.columns)))
+        """Add each category's rate; a value that the fit rows did not have gets the prior."""
+        tables = []
+        for column in self.columns:
+            rates = self.table.where(F.col("category") == column)
+            tables.append((rates.select(column, F.col("rate").alias(encoded_name(column))), [column]))
+        return lookup_stored(rows, *tables).fillna(self.prior.rate, list(map(encoded_name, self.columns)))
 
     def save(self, path: str) -> "CategoryRates":
         """Overwrite the rates at ``path`` and return them as read back."""

@@ -178,3 +178,14 @@ def lookup(rows: DataFrame, *tables: Keyed, row_count: int | None = None) -> Dat
                 joined = joined.join(busy.replicate(table), busy.piece_keys, "left")
         joined = joined.drop(PIECE)
     return joined.drop(ROW_HASH)
+
+
+def lookup_stored(rows: DataFrame, *tables: Keyed) -> DataFrame:
+    """Like `lookup`, for stored tables that may be far larger than ``rows``.
+
+    The keys of few rows are broadcast to the scans, so that only the matches are shuffled.
+    """
+    size = rows.count()
+    if size <= MOST_BROADCAST_ROWS:
+        tables = [(table.join(F.broadcast(rows.select(*keys)), list(keys), "semi"), keys) for table, keys in tables]
+    return lookup(rows, *tables, row_count=size)

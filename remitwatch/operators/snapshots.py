@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitwatch.errors import DataError, LeakageError
-from remitwatch.frames import union_all
+from remitwatch.frames import together, union_all
 from remitwatch.operators.inputs import complete_inputs
 from remitwatch.operators.periods import Cuts, is_before
 from remitwatch.operators.profiles import (
@@ -21,7 +21,7 @@ from remitwatch.operators.profiles import (
     profile_accounts,
     profile_payers,
 )
-from remitwatch.operators.skew import fits_broadcast, lookup
+from remitwatch.operators.skew import Keyed, fits_broadcast, lookup
 
 
 @dataclass(frozen=True)
@@ -34,17 +34,20 @@ class Snapshot:
     pairs: DataFrame
     by: tuple[str, ...] = ()
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with all model inputs. Every row is kept, and so is each of its columns."""
-        # There are nearly as many pairs as transfers, which Spark's estimate from compressed files hides.
-        profiled = lookup(
-            rows,
+    @property
+    def tables(self) -> list[Keyed]:
+        """Each table with its keys, the two that share theirs next to each other."""
+        return [
+            # There are nearly as many pairs as transfers, which Spark's estimate from compressed files hides.
             (self.pairs.hint("merge"), [*self.by, *PAIR]),
             (self.recipients, [*self.by, RECIPIENT.account]),
             (self.senders, [*self.by, SENDER.account]),
             (self.payers, [*self.by, PAYER.account]),
-        )
-        return complete_inputs(profiled)
+        ]
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with all model inputs. Every row is kept, and so is each of its columns."""
+        return complete_inputs(lookup(rows, *self.tables))
 
 
 @dataclass(frozen=True)
@@ -113,9 +116,11 @@ class History:
 
 
 def frozen_features(rows: DataFrame, history: History) -> DataFrame:
-    """``rows`` with the model inputs that ``history`` gives them, after checking that it is earlier."""
-    history.require_earlier_than(rows)
-    return history.snapshot().attach(rows)
+    """``rows`` with the model inputs that ``history`` gives them. Fails unless it is earlier."""
+    _, features = together(
+        rows.sparkSession, lambda: history.require_earlier_than(rows), lambda: history.snapshot().attach(rows)
+    )
+    return features
 
 
 def period_features(logs: History, cuts: Cuts) -> DataFrame:

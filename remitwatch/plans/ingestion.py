@@ -105,7 +105,7 @@ def validate_scoring_inputs(
     With ``model_dir``, the job fails unless model and threshold are saved there.
     """
     if model_dir:
-        SavedModel(spark, model_dir, model_name).tuning()
+        SavedModel(spark, model_dir, model_name).require_tuned()
     no_history = any(read_table(spark, data_dir, log).isEmpty() for log in (TRANSFERS, PAYMENTS))
     status = (
         F.when(F.lit(no_history), NO_HISTORY)
