@@ -47,6 +47,7 @@ def with_edge_count(
 
     ``edges`` is an ascending array of at most ``most`` elements; a null array counts 0. This is a
     binary search with one projection per step, which keeps it inside whole-stage code generation.
+    Do not filter on the count: pushing that filter down would double the expression at every step.
     """
     counted = rows.withColumn(name, F.lit(0))
     for step in (1 << bit for bit in reversed(range(most.bit_length()))):

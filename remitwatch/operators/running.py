@@ -67,8 +67,8 @@ def _opening_summaries(points: DataFrame, events: Events) -> DataFrame:
     return reach.withColumn(PIECE, F.explode(F.sequence(F.col(PIECE) + 1, "_last_served"))).drop("_last_served")
 
 
-def _piece_summaries(points: DataFrame, events: Events) -> DataFrame:
-    of_busy_keys = points.where(F.col(PIECES) > 1)
+def _piece_summaries(assigned: DataFrame, events: Events) -> DataFrame:
+    of_busy_keys = assigned.where(F.col(PIECES) > 1)
     return of_busy_keys.groupBy(*events.keys, PIECES, PIECE).agg(*combined(events.combiners))
 
 
@@ -104,7 +104,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], position: Column, colum
     points, piece_keys = ranges.assign(events.points()), ranges.busy.piece_keys
     sums = {f"{name}_{extent}": name for name in columns for extent in ("so_far", "overall")}
     piece = F.struct(*piece_keys)
-    other_pieces = _with_sums(_piece_summaries(points, events), keys, PIECE, columns).select(
+    other_pieces = _with_sums(_piece_summaries(ranges.assign(placed), events), keys, PIECE, columns).select(
         piece.alias("_of_piece"),
         F.struct(*((F.col(name) - F.col(own)).alias(name) for name, own in sums.items())).alias("_others"),
     )
