@@ -1,7 +1,7 @@
 """Fraud along the network of transfers: rings, distances and spreading risk.
 
 Every iteration is written to the shared folder, so plans stay short and a lost executor costs at most
-one step. The links of a busy account are dealt over many tasks.
+one step; it is deleted once it is no longer needed. The links of a busy account are dealt over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from remitwatch.frames import union_all
 from remitwatch.functions.summaries import total
+from remitwatch.operators.components import connected_components
 from remitwatch.operators.inputs import LABEL
 from remitwatch.operators.skew import ROW_HASH, find_busy_keys, lookup, tasks_for, with_row_hash
-from remitwatch.storage import new_folder, store_counted, store_measured
+from remitwatch.storage import Scratch
 
 HOPS_PER_PRUNING = 8
 
@@ -51,48 +52,18 @@ class _OutgoingLinks:
 
 
 def find_rings(transfers: DataFrame) -> DataFrame:
-    """The connected groups of accounts, direction ignored, each named after its smallest account.
-
-    In every step each account joins its neighbour with the lowest hash, and the merged accounts form
-    the next, smaller network. Even a long chain is gone after logarithmically many steps (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", ICDE 2020).
-    """
-    folder = new_folder(transfers.sparkSession, "rings")
-    links, link_count = store_counted(_links(transfers), f"{folder}/links")
-
-    remaining, size, steps = links.select("account_id", "target"), link_count, []
-    while size or not steps:
-        leaders = _leaders(remaining, seed=len(steps))
-        steps.append((leaders, 2 * size))
-        both_ends = (leaders, ["account_id"]), (leaders.toDF("target", "other"), ["target"])
-        between_groups = lookup(remaining, *both_ends, row_count=size).where(F.col("leader") != F.col("other"))
-        merged = between_groups.select(F.least("leader", "other"), F.greatest("leader", "other")).distinct()
-        remaining, size = store_counted(merged.toDF("account_id", "target"), f"{folder}/step-{len(steps)}")
-
-    rings, _ = steps.pop()
-    for leaders, most_accounts in reversed(steps):
-        followed = lookup(leaders, (rings.toDF("leader", "last_leader"), ["leader"]), row_count=most_accounts)
-        rings = followed.select("account_id", F.coalesce("last_leader", "leader").alias("leader"))
-
+    """The connected groups of accounts, direction ignored, each named after its smallest account."""
+    scratch = Scratch(transfers.sparkSession, "rings")
+    links, link_count = scratch.counted(_links(transfers))
+    rings = connected_components(links.select("account_id", "target"), link_count, scratch).toDF("account_id", "leader")
     sent = links.groupBy("account_id").agg(F.sum("transfers").alias("transfers"))
-    members, accounts = store_counted(rings.join(sent, "account_id", "left"), f"{folder}/members")
+    members = scratch.keep_only(rings.join(sent, "account_id", "left"))
     totals = members.groupBy("leader").agg(
         F.min("account_id").alias("ring_id"),
         F.count("*").alias("ring_accounts"),
         F.sum("transfers").alias("ring_transfers"),
     )
-    return lookup(members, (totals, ["leader"]), row_count=accounts).drop("leader", "transfers")
-
-
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each account, the one with the lowest hash among itself and its neighbours."""
-
-    def drawn(account: str) -> Column:
-        return F.xxhash64(account, F.lit(seed))
-
-    lower = F.when(drawn("account_id") < drawn("target"), F.col("account_id")).otherwise(F.col("target"))
-    offers = links.select(F.explode(F.array("account_id", "target")).alias("account_id"), lower.alias("leader"))
-    return offers.groupBy("account_id").agg(F.min_by("leader", drawn("leader")).alias("leader"))
+    return lookup(members, (totals, ["leader"]), row_count=2 * link_count).drop("leader", "transfers")
 
 
 def hops_from_fraud(transfers: DataFrame) -> DataFrame:
@@ -101,30 +72,29 @@ def hops_from_fraud(transfers: DataFrame) -> DataFrame:
     A breadth-first search from all sources at once. Every few hops the links into reached accounts are
     dropped, so that following a long, thin trail does not keep scanning the whole network.
     """
-    spark = transfers.sparkSession
-    folder = new_folder(spark, "hops")
-    links, link_count = store_counted(_links(transfers), f"{folder}/links")
+    scratch = Scratch(transfers.sparkSession, "hops")
+    links, link_count = scratch.counted(_links(transfers))
     sources = links.where(F.col("frauds") > 0).select("target", "target").toDF("account_id", "nearest_source")
-    frontier, size = store_counted(sources.distinct(), f"{folder}/reached/hops=0")
+    frontier, size = scratch.counted(sources.distinct().withColumn("hops", F.lit(0)))
 
-    open_links, hops = links.select("account_id", "target"), 0
+    open_links, reached = links.select("account_id", "target"), [frontier]
     while size:
         levels = [frontier]
         with _OutgoingLinks(open_links, link_count) as outgoing:
             while size and len(levels) <= HOPS_PER_PRUNING:
-                hops += 1
-                offers = outgoing.follow(frontier).groupBy("account_id").agg(F.min("nearest_source"))
-                new = offers.toDF(*frontier.columns).join(union_all(levels), "account_id", "left_anti")
-                frontier, size = store_counted(new, f"{folder}/reached/hops={hops}")
+                arriving = outgoing.follow(frontier).groupBy("account_id")
+                offers = arriving.agg(F.min("nearest_source"), F.lit(len(reached))).toDF(*frontier.columns)
+                frontier, size = scratch.counted(offers.join(union_all(levels), "account_id", "left_anti"))
                 levels.append(frontier)
+                reached.append(frontier)
         if size:
-            settled = union_all(levels).withColumnRenamed("account_id", "target")
-            marked = lookup(open_links, (settled, ["target"]), row_count=link_count)
-            still_open = marked.where(F.isnull("nearest_source")).drop("nearest_source")
-            open_links, link_count = store_counted(still_open, f"{folder}/links-after-{hops}")
+            settled = union_all(levels).select(F.col("account_id").alias("target"), "hops")
+            marked, earlier = lookup(open_links, (settled, ["target"]), row_count=link_count), open_links
+            open_links, link_count = scratch.counted(marked.where(F.isnull("hops")).drop("hops"))
+            scratch.release(earlier)
 
-    reached = spark.read.schema(frontier.withColumn("hops", F.lit(0)).schema).parquet(f"{folder}/reached")
-    return _accounts(links).join(reached, "account_id", "left").select("account_id", "hops", "nearest_source")
+    accounts = _accounts(links).join(union_all(reached), "account_id", "left")
+    return scratch.keep_only(accounts.select("account_id", "hops", "nearest_source"))
 
 
 def spread_risk(transfers: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -133,10 +103,10 @@ def spread_risk(transfers: DataFrame, iterations: int = 20, damping: float = 0.8
     All risk adds up to 1. So whatever does not travel along a link in a step, because of damping or
     because its account never sent, is exactly what returns to the start values.
     """
-    folder = new_folder(transfers.sparkSession, "risk")
-    links, link_count = store_counted(_links(transfers), f"{folder}/links")
+    scratch = Scratch(transfers.sparkSession, "risk")
+    links, link_count = scratch.counted(_links(transfers))
     received_fraud = links.where(F.col("frauds") > 0).groupBy(F.col("target").alias("account_id"))
-    seeds, frauds = _store_summed(received_fraud.agg(F.sum("frauds").alias("risk")), f"{folder}/seeds")
+    seeds, frauds = _store_summed(received_fraud.agg(F.sum("frauds").alias("risk")), scratch)
     risk = [_accounts(links).withColumn("risk", F.lit(0.0))]
 
     def restarted(share: float) -> DataFrame:
@@ -148,17 +118,18 @@ def spread_risk(transfers: DataFrame, iterations: int = 20, damping: float = 0.8
             "account_id", "target", (damping * F.col("transfers") / F.col("sent")).alias("weight")
         )
         with _OutgoingLinks(weighted, link_count) as outgoing:
-            held = restarted(1.0)
-            for step in range(iterations):
-                arriving = outgoing.follow(held).groupBy("account_id")
+            held, received = restarted(1.0), None
+            for _ in range(iterations):
+                arriving, earlier = outgoing.follow(held).groupBy("account_id"), received
                 received, travelled = _store_summed(
-                    arriving.agg(F.sum(F.col("risk") * F.col("weight")).alias("risk")), f"{folder}/step-{step}"
+                    arriving.agg(F.sum(F.col("risk") * F.col("weight")).alias("risk")), scratch
                 )
+                scratch.release(earlier)
                 held = received.unionByName(restarted(1 - travelled))
         risk.append(held)
-    return union_all(risk).groupBy("account_id").agg(F.sum("risk").alias("risk"))
+    return scratch.keep_only(union_all(risk).groupBy("account_id").agg(F.sum("risk").alias("risk")))
 
 
-def _store_summed(rows: DataFrame, path: str) -> tuple[DataFrame, float]:
-    stored, measured = store_measured(rows, path, risk=total(F.col("risk")))
+def _store_summed(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, float]:
+    stored, measured = scratch.measured(rows, risk=total(F.col("risk")))
     return stored, measured["risk"]

@@ -10,10 +10,11 @@ import math
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, FractionalType
+from pyspark.sql.types import AtomicType, BooleanType, DatetimeType, FractionalType, NumericType
 
 from remitwatch.frames import small_frame, union_all
 from remitwatch.storage import quoted
@@ -26,8 +27,9 @@ DEFAULT_BUSY_ROWS = 50_000
 PIECES_PER_TASK = 8
 MOST_PIECES_PER_KEY = 50_000
 
-# The ids of this many rows take a few tens of megabytes.
-MOST_BROADCAST_ROWS = 2_000_000
+MOST_BROADCAST_BYTES = 32 << 20
+# What a row costs in a broadcast table besides its values.
+_BYTES_PER_ENTRY = 24
 
 KEY_SET = "_key_set"
 KEY_HASH = "_key_hash"
@@ -63,9 +65,32 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(shuffle_tasks(rows.sparkSession))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table is short enough for its id columns to be broadcast."""
-    return rows.count() <= MOST_BROADCAST_ROWS
+class Volume(NamedTuple):
+    rows: int
+    bytes: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.bytes <= MOST_BROADCAST_BYTES
+
+
+def volume_of(rows: DataFrame) -> Volume:
+    """The number of rows and about what they would take as a broadcast table."""
+    width = F.lit(_BYTES_PER_ENTRY + 8 * len(rows.columns))
+    for column in rows.schema:
+        if not isinstance(column.dataType, NumericType | BooleanType | DatetimeType):
+            width += F.coalesce(F.octet_length(F.col(quoted(column.name)).cast("string")), F.lit(0))
+    return Volume(*rows.agg(F.count("*"), F.coalesce(F.sum(width), F.lit(0))).first())
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast if their measured bytes allow it. They are read once to tell."""
+    return F.broadcast(rows) if volume_of(rows).fits_broadcast else rows
+
+
+def having_keys_of(table: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose keys occur in ``few``, which the caller has found to fit a broadcast."""
+    return table.join(F.broadcast(few.select(*keys).distinct()), list(keys), "semi")
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -185,7 +210,7 @@ def lookup_stored(rows: DataFrame, *tables: Keyed) -> DataFrame:
 
     The keys of few rows are broadcast to the scans, so that only the matches are shuffled.
     """
-    size = rows.count()
-    if size <= MOST_BROADCAST_ROWS:
-        tables = [(table.join(F.broadcast(rows.select(*keys)), list(keys), "semi"), keys) for table, keys in tables]
-    return lookup(rows, *tables, row_count=size)
+    volume = volume_of(rows.select(*dict.fromkeys(key for _, keys in tables for key in keys)))
+    if volume.fits_broadcast:
+        tables = [(having_keys_of(table, rows, keys), keys) for table, keys in tables]
+    return lookup(rows, *tables, row_count=volume.rows)

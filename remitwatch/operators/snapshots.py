@@ -21,7 +21,7 @@ from remitwatch.operators.profiles import (
     profile_accounts,
     profile_payers,
 )
-from remitwatch.operators.skew import Keyed, fits_broadcast, lookup
+from remitwatch.operators.skew import Keyed, lookup, volume_of
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ class History:
 
         For a batch small enough to broadcast, everything else is dropped before any shuffle.
         """
-        if not fits_broadcast(rows):
+        if not volume_of(rows.select(*PAIR)).fits_broadcast:
             return self
         senders = F.broadcast(rows.select("user_id", F.lit(True).alias("_sends")).distinct())
         recipients = F.broadcast(rows.select("recipient_id", F.lit(True).alias("_receives")).distinct())

@@ -3,7 +3,8 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The library's folder inside the checkpoint folder that the session names.
@@ -62,6 +68,60 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, purpose))
 
 
+class Scratch:
+    """The private tables of one run of an operator, each of which can be deleted once its successor is stored."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+        self._paths: dict[DataFrame, str] = {}
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return self.counted(rows)[0]
+
+    def counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        stored, measured = self.measured(rows, size=F.count("*"))
+        return stored, measured["size"]
+
+    def measured(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Store ``rows``. The shuffle files behind them go at once, since recovery now starts from the table."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        with session_settings(self._spark, _SCRATCH_SETTINGS):
+            stored, measured = store_measured(rows, path, **aggregates)
+        self._paths[stored] = path
+        return stored, measured
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete those of ``tables`` that this object stored. Nothing derived from them may be read afterwards."""
+        for table in tables:
+            if table in self._paths:
+                file_system, location = _locate(self._spark, self._paths.pop(table))
+                file_system.delete(location, True)
+
+    def release_all(self) -> None:
+        self.release(*self._paths)
+
+    def keep_only(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` and release every earlier table."""
+        earlier = list(self._paths)
+        stored = self.keep(rows)
+        self.release(*earlier)
+        return stored
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block."""
+    before = {name: value for name in settings if (value := spark.conf.get(name)) != settings[name]}
+    for name in before:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> DataFrame:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
     writer.partitionBy(*partition_by).parquet(path)

@@ -109,7 +109,7 @@ def test_changes_to_a_large_table_wait_but_are_read_and_later_merged(spark, tmp_
     with monkeypatch.context() as large:
         large.setattr(incremental, "CHEAP_REWRITE_BYTES", 0)
         large.setattr(incremental, "MOST_REWRITE_FACTOR", 0)
-        large.setattr(skew, "MOST_BROADCAST_ROWS", 0)
+        large.setattr(skew, "MOST_BROADCAST_BYTES", 0)
         _deliver(tmp_path, [TRANSFERS], [1])
         assert_matches_sql(run(), str(tmp_path), totals_sql.STREAM_RECIPIENT_PROFILES)
         assert set(table.rglob("*.parquet")) == before
