@@ -44,12 +44,13 @@ class ExtremeValues:
     log_rate: float
 
     @classmethod
-    def fit(cls, scores: np.ndarray, length: int, prior_segments: float = 10.0) -> "ExtremeValues":
+    def fit(cls, scores: np.ndarray, length: int, single_score: float, prior_segments: float = 10.0) -> "ExtremeValues":
         """From the upper half of the segments in ``length`` ordinary scores.
 
-        True log-odds have a decay of 1, which is the estimate until ``prior_segments`` are outnumbered.
+        True log-odds have a decay of 1, which is the estimate until ``prior_segments`` are outnumbered. Finding
+        no segment at all shows only how rare the shortest one is, which scores up to ``single_score``.
         """
-        level = float(np.median(scores)) if len(scores) else 0.0
+        level = float(np.median(scores)) if len(scores) else single_score
         excess = scores[scores >= level] - level
         typical = np.median(excess) / np.log(2) if len(excess) else 1.0
         decay = (len(excess) + prior_segments) / (len(excess) * typical + prior_segments)

@@ -233,9 +233,11 @@ def fit_toxicity_model(
 
     lists, label, words = held_out["scores"].combine_chunks(), *(held_out[c].to_numpy() for c in ("label", "words"))
     bounds, scores = bounds_of(pc.list_value_length(lists).to_numpy()), lists.flatten().to_numpy()
-    law = ExtremeValues.fit(scores[label[owners(bounds)] == 0], words[label == 0].sum())
+    lexicon = _fit_lexicon(counts, folds, settings)
+    best_word = lexicon.scores(pa.concat_arrays(lexicon.forms)).max(initial=0)
+    law = ExtremeValues.fit(scores[label[owners(bounds)] == 0], words[label == 0].sum(), best_word)
     evidence = _evidence(law.surprise(scores, words[owners(bounds)]), bounds, settings.significance)
-    return ToxicityModel(_fit_lexicon(counts, folds, settings), law, settings.significance, *_fit_curve(evidence, label))
+    return ToxicityModel(lexicon, law, settings.significance, *_fit_curve(evidence, label))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
