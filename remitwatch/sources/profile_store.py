@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from remitwatch.frames import union_all
 from remitwatch.functions.summaries import highest, moments_of_group
 from remitwatch.operators.profiles import PAIR, Role
-from remitwatch.sources.incremental import AppendTable, SummaryTable, bucket_of, first_seen
+from remitwatch.sources.incremental import SeenKeys, SummaryTable
 
 
 @dataclass(frozen=True)
@@ -28,14 +28,14 @@ class ProfileStore:
     def _accounts(self) -> SummaryTable:
         role = self.role
         combiners = {**role.combiners, "latest": highest}
-        return SummaryTable(self.spark, f"{self.path}/accounts", [role.account], combiners, bucket_of(role.account))
+        return SummaryTable(self.spark, f"{self.path}/accounts", [role.account], combiners)
 
     def exists(self) -> bool:
         return self._accounts.exists()
 
     def add(self, commit: int, transfers: DataFrame) -> None:
-        role, known_pairs = self.role, AppendTable(self.spark, f"{self.path}/pairs")
-        new_pairs = first_seen(known_pairs, commit, transfers.select(*PAIR).distinct(), PAIR)
+        role, known_pairs = self.role, SeenKeys(self.spark, f"{self.path}/pairs", PAIR)
+        new_pairs = known_pairs.first_seen(commit, transfers.select(*PAIR).distinct())
         amounts = transfers.groupBy(role.account).agg(
             moments_of_group(F.col("amount")).alias(role.prefix), F.max(self.latest).alias("latest")
         )

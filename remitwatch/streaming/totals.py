@@ -14,7 +14,7 @@ from remitwatch.functions.summaries import highest, lowest, total
 from remitwatch.operators.profiles import PAIR, PAIR_COUNT, RECIPIENT
 from remitwatch.operators.quality import clean_rows
 from remitwatch.settings import ALERT_THRESHOLD, Pace
-from remitwatch.sources.incremental import AppendTable, SummaryTable, bucket_of, first_seen
+from remitwatch.sources.incremental import SeenKeys, SummaryTable
 from remitwatch.sources.profile_store import ProfileStore
 from remitwatch.sources.schemas import PAST_SCORES, PAYMENTS, TRANSFERS, Log
 from remitwatch.sources.tables import stream_table
@@ -43,7 +43,7 @@ def stream_pair_counts(
     """Keep the count and the first and latest time of every directed pair current."""
     path = f"{work_dir or new_folder(spark, 'stream')}/pair_counts"
     combiners = {PAIR_COUNT: total, "first_time": lowest, "last_time": highest}
-    pairs = SummaryTable(spark, path, PAIR, combiners, bucket_of(*PAIR))
+    pairs = SummaryTable(spark, path, PAIR, combiners)
     time = F.col("event_time")
     transfers = _clean_stream(spark, data_dir, TRANSFERS, pace).select(
         *PAIR, F.lit(1).alias(PAIR_COUNT), time.alias("first_time"), time.alias("last_time")
@@ -70,7 +70,7 @@ def stream_daily_user_activity(
     )
     events, keys = union_all([transfers, payments]), ["user_id", "event_date"]
     combiners = {name: total for name in events.columns if name not in keys}
-    days = SummaryTable(spark, path, keys, combiners, week_of(F.col("event_date")))
+    days = SummaryTable(spark, path, keys, combiners, period=week_of(F.col("event_date")))
     run_stream(events, f"{path}.checkpoint", days.upsert, pace)
     return days.read()
 
@@ -87,12 +87,12 @@ def stream_hourly_alerts(
     path = f"{work_dir or new_folder(spark, 'stream')}/hourly_alerts"
     keys, week = ["model_name", "hour_start"], week_of(F.col("hour_start"))
     combiners = {"scored_rows": total, "alerts": total, "bad_scores": total, "max_score": highest}
-    hours = SummaryTable(spark, path, keys, combiners, week)
+    hours = SummaryTable(spark, path, keys, combiners, period=week)
     # Deliveries of one score are copies, so a repeat can only be in the same week.
-    delivered = AppendTable(spark, f"{path}.delivered", ["week"])
+    delivered = SeenKeys(spark, f"{path}.delivered", ["transfer_id", "model_name"], period=week)
 
     def commit(batch_id: int, scores: DataFrame) -> None:
-        new = first_seen(delivered, batch_id, scores.withColumn("week", week).distinct(), ["transfer_id", "model_name"])
+        new = delivered.first_seen(batch_id, scores.distinct())
         usable = F.when(is_probability(F.col("score")), F.col("score"))
         counted = {
             "scored_rows": usable.isNotNull().cast("int"),

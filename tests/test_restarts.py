@@ -1,22 +1,27 @@
 """Streams and upkeep jobs end in the same state however their input is divided and wherever they stop."""
 
+import json
 import random
 import time
+from collections import Counter
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
 
+import duckdb
 import pytest
 
 from remitwatch.errors import DataError
+from remitwatch.functions.summaries import total
 from remitwatch.operators import skew
 from remitwatch.plans import upkeep, upkeep_sql
 from remitwatch.settings import Pace
 from remitwatch.sources import incremental
 from remitwatch.sources.schemas import NEW_TRANSFERS, PAST_SCORES, PAYMENTS, TRANSFERS
 from remitwatch.streaming import arrivals, arrivals_sql, totals, totals_sql
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.made_up import odd_tables, write_table
 
 ROWS = odd_tables()
@@ -50,7 +55,7 @@ def _deliver(folder, tables, parts) -> None:
 STREAMS = [
     (totals.stream_pair_counts, totals_sql.STREAM_PAIR_COUNTS, [TRANSFERS], "pair_counts"),
     (totals.stream_recipient_profiles, totals_sql.STREAM_RECIPIENT_PROFILES, [TRANSFERS], "accounts"),
-    (totals.stream_daily_user_activity, totals_sql.STREAM_DAILY_USER_ACTIVITY, [TRANSFERS, PAYMENTS], "staging"),
+    (totals.stream_daily_user_activity, totals_sql.STREAM_DAILY_USER_ACTIVITY, [TRANSFERS, PAYMENTS], "activity"),
     (totals.stream_hourly_alerts, totals_sql.STREAM_HOURLY_ALERTS, [PAST_SCORES], "delivered"),
     (arrivals.stream_validated_ingest, arrivals_sql.STREAM_VALIDATED_INGEST, [NEW_TRANSFERS], "quarantine"),
     (arrivals.stream_transfer_features, arrivals_sql.STREAM_TRANSFER_FEATURES, [NEW_TRANSFERS], "rows"),
@@ -98,26 +103,55 @@ def test_a_stream_without_files_has_an_empty_table_until_some_arrive(spark, tmp_
     assert_matches_sql(pairs, str(tmp_path), totals_sql.STREAM_PAIR_COUNTS)
 
 
-def test_changes_to_a_large_table_wait_but_are_read_and_later_merged(spark, tmp_path, monkeypatch):
+def _stored_rows(table: Path, columns: str = "*") -> list[tuple]:
+    """What another engine finds in the folders that the table's note lists."""
+    folders = json.loads((table / "_commit.json").read_text())["folders"].values()
+    files = [f"{table}/{folder}/*.parquet" for folder in folders]
+    return duckdb.sql(f"SELECT {columns} FROM read_parquet({files}, hive_partitioning = false)").fetchall()
+
+
+def test_after_every_commit_a_growing_table_holds_one_current_row_per_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "LEAST_BUCKETS", 2)
+    monkeypatch.setattr(incremental, "BUCKET_ROWS", 20)
+    table, expected, buckets = incremental.SummaryTable(spark, str(tmp_path), ["id"], {"seen": total}), Counter(), []
+    for commit, (start, end) in enumerate([(0, 10), (5, 8), (0, 150), (0, 0), (149, 151)]):
+        table.upsert(commit, spark.range(start, end).selectExpr("id", "1 AS seen"))
+        expected.update(range(start, end))
+        assert sorted(_stored_rows(tmp_path)) == sorted(expected.items())
+        note = json.loads((tmp_path / "_commit.json").read_text())
+        assert note["rows"] == len(expected)
+        buckets.append(note["buckets"])
+    assert buckets == sorted(buckets) and buckets[0] == 2 and buckets[-1] >= 8
+
+
+def test_a_small_commit_writes_only_its_own_bucket_and_only_once(spark, tmp_path):
     def run():
-        return totals.stream_recipient_profiles(spark, str(tmp_path), work_dir=f"{tmp_path}/work")
+        return totals.stream_pair_counts(spark, str(tmp_path), work_dir=f"{tmp_path}/work")
 
-    table = tmp_path / "work/recipient_profiles/accounts"
     _deliver(tmp_path, [TRANSFERS], [0])
     run()
-    before = set(table.rglob("*.parquet"))
-    with monkeypatch.context() as large:
-        large.setattr(incremental, "CHEAP_REWRITE_BYTES", 0)
-        large.setattr(incremental, "MOST_REWRITE_FACTOR", 0)
-        large.setattr(skew, "MOST_BROADCAST_BYTES", 0)
-        _deliver(tmp_path, [TRANSFERS], [1])
-        assert_matches_sql(run(), str(tmp_path), totals_sql.STREAM_RECIPIENT_PROFILES)
-        assert set(table.rglob("*.parquet")) == before
+    before = set(tmp_path.glob("work/**/*.parquet"))
+    write_table(tmp_path, TRANSFERS, [(1, datetime(2024, 3, 10), 1, 2, 5.0, "USD", 0)], "late")
+    run()
+    assert len(before ^ set(tmp_path.glob("work/**/*.parquet"))) == 1
+    stored = _stored_rows(tmp_path / "work/pair_counts")
+    assert_same_rows(stored, sql_rows(str(tmp_path), totals_sql.STREAM_PAIR_COUNTS))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_seen_keys_are_compacted_and_searched_only_in_their_buckets(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", broadcast_bytes)
+    seen = incremental.SeenKeys(spark, str(tmp_path), ["id"])
+    for commit in range(3):
+        new = seen.first_seen(commit, spark.range(50 * commit + 50))
+        assert sorted(row.id for row in new.collect()) == list(range(50 * commit, 50 * commit + 50))
+    (run,) = json.loads((tmp_path / "_commit.json").read_text())["runs"]
 
-    _deliver(tmp_path, [TRANSFERS], [2])
-    profiles = run()
-    assert_matches_sql(profiles, str(tmp_path), totals_sql.STREAM_RECIPIENT_PROFILES)
-    assert spark.read.parquet(str(table)).count() == profiles.count()
+    # The other buckets are corrupted on purpose, so that reading any of them would fail.
+    for file in tmp_path.glob(f"run-{run['number']}/*/*.parquet"):
+        if (7,) not in duckdb.sql(f"SELECT id FROM '{file}'").fetchall():
+            file.write_text("made-up damage")
+    assert seen.first_seen(3, spark.range(7, 8)).collect() == []
 
 
 def test_a_late_row_rewrites_only_its_own_week(spark, tmp_path):
@@ -127,7 +161,7 @@ def test_a_late_row_rewrites_only_its_own_week(spark, tmp_path):
     before = set(table.rglob("*.parquet"))
     write_table(tmp_path, TRANSFERS, [(1, datetime(2024, 3, 10), 1, 2, 5.0, "USD", 0)], "late")
     totals.stream_daily_user_activity(spark, str(tmp_path), work_dir=f"{tmp_path}/work")
-    assert {path.parent.name for path in before ^ set(table.rglob("*.parquet"))} == {"part=2024-03-04"}
+    assert {path.parents[1].name for path in before ^ set(table.rglob("*.parquet"))} == {"part=2024-03-04"}
 
 
 def test_the_snapshot_of_a_stream_never_changes_and_overlapping_rows_are_set_aside(spark, tmp_path):
