@@ -2,10 +2,11 @@
 
 import json
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from typing import Any, NamedTuple
+from contextlib import closing, contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ _SCRATCH_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -76,6 +78,12 @@ class Scratch:
         self._folder = new_folder(spark, purpose)
         self._paths: dict[DataFrame, str] = {}
 
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release_all()
+
     def keep(self, rows: DataFrame) -> DataFrame:
         return self.counted(rows)[0]
 
@@ -111,10 +119,11 @@ class Scratch:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block."""
-    before = {name: value for name in settings if (value := spark.conf.get(name)) != settings[name]}
-    for name in before:
-        spark.conf.set(name, settings[name])
+    """Apply SQL settings for the length of a block. Of overlapping blocks, the one that changed a value restores it."""
+    with _SETTINGS_LOCK:
+        before = {name: value for name in settings if (value := spark.conf.get(name)) != settings[name]}
+        for name in before:
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -150,31 +159,29 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def first_data_file(spark: SparkSession, pattern: str) -> str | None:
-    """The name of one non-empty, non-hidden file at or below ``pattern``, or None without any."""
+    """The path of one non-empty, non-hidden file at or below ``pattern``, or None without any."""
     file_system, location = _locate(spark, pattern)
     for match in file_system.globStatus(location) or []:
         files = file_system.listFiles(match.getPath(), True)
         while files.hasNext():
             file = files.next()
-            name = file.getPath().getName()
-            if file.getLen() > 0 and not name.startswith(("_", ".")):
-                return name
+            if file.getLen() > 0 and not file.getPath().getName().startswith(("_", ".")):
+                return file.getPath().toString()
     return None
 
 
-class ContentStamp(NamedTuple):
-    size: int
-    changed: int
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
 
 
-def content_stamp(spark: SparkSession, pattern: str) -> ContentStamp:
-    """Total bytes and latest change of what ``pattern`` matches, which differ once an input is replaced."""
-    file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location) or []
-    return ContentStamp(
-        sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches),
-        max((match.getModificationTime() for match in matches), default=0),
-    )
+def content_stamp(spark: SparkSession, pattern: str) -> int | None:
+    """A digest of the path, length and change time of every data file at or below ``pattern``; None without any."""
+    if first_data_file(spark, pattern) is None:
+        return None
+    files = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def read_json(spark: SparkSession, path: str) -> Any | None:

@@ -2,7 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from remitwatch.storage import content_stamp, new_folder, read_json, shared_root, write_json
+from remitwatch.storage import Scratch, content_stamp, exists, new_folder, read_json, shared_root, store, write_json
 
 
 def _session(master: str, setting: str | None) -> Mock:
@@ -40,3 +40,24 @@ def test_the_stamp_of_a_folder_changes_with_its_files(spark, tmp_path):
     before = content_stamp(spark, str(tmp_path))
     (tmp_path / "day=1/new.csv").write_text("a,b")
     assert content_stamp(spark, str(tmp_path)) != before
+
+
+def test_the_stamp_of_a_folder_changes_with_an_edit_of_equal_size(spark, tmp_path):
+    (tmp_path / "log.csv").write_text("label\n0")
+    before = content_stamp(spark, str(tmp_path))
+    assert content_stamp(spark, str(tmp_path)) == before
+    (tmp_path / "log.csv").write_text("label\n1")
+    assert content_stamp(spark, str(tmp_path)) != before
+
+
+def test_scratch_deletes_only_its_own_tables_and_leaves_the_settings(spark, tmp_path):
+    def files(table) -> list[bool]:
+        return [exists(spark, file) for file in table.inputFiles()]
+
+    codec = spark.conf.get("spark.sql.parquet.compression.codec")
+    scratch, foreign = Scratch(spark, "trial"), store(spark.range(3), f"{tmp_path}/foreign")
+    first = scratch.keep(foreign)
+    second = scratch.keep_only(first.distinct())
+    scratch.release(foreign)
+    assert all(files(foreign)) and not any(files(first)) and second.count() == 3
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == codec
