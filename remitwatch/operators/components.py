@@ -31,10 +31,13 @@ def connected_components(links: DataFrame, link_count: int, scratch: Scratch) ->
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
+    """For each node, the one with the lowest hash among itself and its neighbours.
+
+    The first step goes by the nodes' own order instead, in which a star around its least node is gone at once.
+    """
 
     def drawn(node: str) -> Column:
-        return F.xxhash64(node, F.lit(seed))
+        return F.xxhash64(node, F.lit(seed)) if seed else F.col(node)
 
     lower = F.when(drawn("node") < drawn("target"), F.col("node")).otherwise(F.col("target"))
     offers = links.select(F.explode(F.array("node", "target")).alias("node"), lower.alias("leader"))

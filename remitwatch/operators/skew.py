@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BooleanType, DatetimeType, FractionalType, NumericType
 
 from remitwatch.frames import small_frame, union_all
-from remitwatch.storage import quoted
+from remitwatch.storage import Scratch, quoted
 
 # Session setting: a key with no more rows than this is never worth splitting.
 BUSY_ROWS_SETTING = "spark.remitwatch.busyKeyRows"
 DEFAULT_BUSY_ROWS = 50_000
+# So many rows tell the size of a key that is just busy to within about 7%.
+_WITNESSES_PER_BUSY_KEY = 200
 
 # Pieces reach tasks by hash. With only one per task, chance would often put three in the same.
 PIECES_PER_TASK = 8
@@ -74,13 +76,25 @@ class Volume(NamedTuple):
         return self.bytes <= MOST_BROADCAST_BYTES
 
 
-def volume_of(rows: DataFrame) -> Volume:
-    """The number of rows and about what they would take as a broadcast table."""
+def _volume_aggregates(rows: DataFrame) -> list[Column]:
     width = F.lit(_BYTES_PER_ENTRY + 8 * len(rows.columns))
     for column in rows.schema:
         if not isinstance(column.dataType, NumericType | BooleanType | DatetimeType):
             width += F.coalesce(F.octet_length(F.col(quoted(column.name)).cast("string")), F.lit(0))
-    return Volume(*rows.agg(F.count("*"), F.coalesce(F.sum(width), F.lit(0))).first())
+    return [F.count("*"), F.coalesce(F.sum(width), F.lit(0))]
+
+
+def volume_of(rows: DataFrame) -> Volume:
+    """The number of rows and about what they would take as a broadcast table."""
+    return Volume(*rows.agg(*_volume_aggregates(rows)).first())
+
+
+def store_for_joins(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """``rows`` as stored and counted, and marked for broadcast if the bytes measured meanwhile allow it."""
+    count, size = _volume_aggregates(rows)
+    stored, measured = scratch.measured(rows, count=count, size=size)
+    volume = Volume(measured["count"], measured["size"])
+    return F.broadcast(stored) if volume.fits_broadcast else stored, volume.rows
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -119,12 +133,13 @@ def _key_sets(inputs: Sequence[Keyed]) -> list[tuple[str, ...]]:
 def with_row_hash(rows: DataFrame) -> DataFrame:
     """Add a hash that scatters rows the same way when a lost task is run again.
 
-    Floats are left out, since a recomputed sum can differ in its last bit.
+    Floats other than the logged amount are left out, since a recomputed sum can differ in its last bit.
     """
     exact = [
         quoted(column.name)
         for column in rows.schema
-        if isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, FractionalType)
+        if isinstance(column.dataType, AtomicType)
+        and (column.name == "amount" or not isinstance(column.dataType, FractionalType))
     ]
     return rows.withColumn(ROW_HASH, F.xxhash64(*exact))
 
@@ -170,12 +185,15 @@ def find_busy_keys(*inputs: Keyed) -> list[BusyKeys]:
     """The busy keys of each distinct set of keys, counted in one job over all ``(rows, keys)`` that name it.
 
     Only as many keys as there are tasks can be larger than an average task. The largest that many
-    are therefore all that need splitting, which bounds what is collected and broadcast.
+    are therefore all that need splitting, which bounds what is collected and broadcast. Sizes are
+    estimated from a few rows in a thousand, so that the search does not shuffle every distinct key.
     """
     spark = inputs[0][0].sparkSession
     found = [BusyKeys(keys) for keys in _key_sets(inputs)]
     tasks = shuffle_tasks(spark) * len(found)
-    sizes = key_hashes(inputs).groupBy(KEY_SET, KEY_HASH).agg(F.count("*").alias("size"))
+    step = max(1, busy_rows(spark) // _WITNESSES_PER_BUSY_KEY)
+    witnesses = key_hashes(inputs).sample(1 / step, seed=0)
+    sizes = witnesses.groupBy(KEY_SET, KEY_HASH).agg((step * F.count("*")).alias("size"))
     largest = sizes.where(F.col("size") > busy_rows(spark)).orderBy(F.desc("size")).take(tasks)
     piece_rows = max(busy_rows(spark), sum(key.size for key in largest) / tasks) / PIECES_PER_TASK
     for key_set, hashed, size in largest:

@@ -9,7 +9,15 @@ from remitwatch.frames import small_frame
 from remitwatch.functions.summaries import highest, total
 from remitwatch.operators.ranges import find_key_ranges, with_edge_count
 from remitwatch.operators.running import POSITION, Events, attach_earlier, running_totals
-from remitwatch.operators.skew import PIECE, PIECES_PER_TASK, find_busy_keys, lookup, shuffle_tasks, with_row_hash
+from remitwatch.operators.skew import (
+    PIECE,
+    PIECES_PER_TASK,
+    find_busy_keys,
+    lookup,
+    shuffle_tasks,
+    volume_of,
+    with_row_hash,
+)
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -48,6 +56,18 @@ def test_what_is_broadcast_is_bounded_by_the_tasks_however_many_keys_are_large(s
     assert sum(busy.pieces.values()) <= (PIECES_PER_TASK + 1) * shuffle_tasks(spark)
 
 
+def test_at_the_default_size_a_busy_key_is_measured_closely_and_spread_by_its_amounts(spark):
+    rows = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "double(id) AS amount")
+    (busy,) = find_busy_keys((rows, ["key"]))
+    assert list(busy.sizes.values()) == [pytest.approx(200_000, rel=0.15)]
+    assert _largest_piece(busy.scatter(with_row_hash(rows))) < 10_000
+
+
+def test_a_broadcast_is_judged_by_bytes_and_not_by_rows(spark):
+    assert volume_of(spark.range(100_000)).fits_broadcast
+    assert not volume_of(spark.range(100).selectExpr("repeat(string(id), 1000000) AS key")).fits_broadcast
+
+
 @pytest.mark.usefixtures("either_layout")
 def test_lookup_is_a_left_join(spark):
     rows, names = _skewed(1), {"busy": "B", "a": "A", "unused": "U"}
