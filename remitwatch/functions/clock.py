@@ -44,6 +44,11 @@ def seconds_since(time: Column, start: datetime) -> Column:
     return (time - time_literal(start)).cast("decimal(18, 6)").cast("double")
 
 
+def microseconds(time: Column) -> Column:
+    """``time`` as a whole number that counts from 1970."""
+    return ((time - time_literal(datetime(1970, 1, 1))).cast("decimal(18, 6)") * 1_000_000).cast("bigint")
+
+
 def calendar_inputs(time: Column) -> dict[str, Column]:
     """Hour (0-23), day of the week (Monday 0), month (1-12) and a 0/1 weekend flag."""
     weekday = F.weekday(time)

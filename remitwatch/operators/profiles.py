@@ -52,9 +52,9 @@ PAYER_COMBINERS = {**PAYER.combiners, SUCCESSES: total, COUNTRIES: total}
 PAYMENT_COLUMNS = [*PAYER.columns, SUCCESS_RATE, COUNTRIES]
 
 
-def pair_summaries(transfers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The moments of the ``amounts`` of every directed pair."""
-    return transfers.groupBy(*by, *PAIR).agg(moments_of_group(F.col("amount")).alias("amounts"))
+def pair_summaries(transfers: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
+    """The moments of the ``amounts`` of every directed pair, and ``also`` any further aggregates."""
+    return transfers.groupBy(*by, *PAIR).agg(moments_of_group(F.col("amount")).alias("amounts"), *also)
 
 
 def count_pairs(pairs: DataFrame) -> DataFrame:
@@ -75,15 +75,17 @@ def profile_amounts(log: DataFrame, role: Role) -> DataFrame:
     return role.unpack(log.groupBy(role.account).agg(moments_of_group(F.col("amount")).alias(role.prefix)))
 
 
-def profile_payers(payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The profile of every payer. Failed payments count in every column."""
+def profile_payers(payments: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
+    """The profile of every payer, and ``also`` any further aggregates. Failed payments count in every column."""
     payers = payments.groupBy(*by, PAYER.account).agg(
         moments_of_group(F.col("amount")).alias(PAYER.prefix),
         F.count_distinct("merchant_id").alias(PAYER.partners),
         F.sum("transaction_successful").alias(SUCCESSES),
         F.count_distinct("country").alias(COUNTRIES),
+        *also,
     )
-    return unpack_payers(payers).select(*by, PAYER.account, *PAYMENT_COLUMNS)
+    profiles = unpack_payers(payers)
+    return profiles.select(*profiles.drop(*PAYMENT_COLUMNS).columns, *PAYMENT_COLUMNS)
 
 
 def unpack_payers(rows: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitwatch.errors import DataError, LeakageError
-from remitwatch.frames import together, union_all
+from remitwatch.frames import in_parallel, together, union_all
 from remitwatch.operators.inputs import complete_inputs
 from remitwatch.operators.periods import Cuts, is_before
 from remitwatch.operators.profiles import (
@@ -22,6 +23,7 @@ from remitwatch.operators.profiles import (
     profile_payers,
 )
 from remitwatch.operators.skew import Keyed, lookup, volume_of
+from remitwatch.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,41 @@ class Snapshot:
         return complete_inputs(lookup(rows, *self.tables))
 
 
+@dataclass(frozen=True)
+class Summary:
+    """All that is needed of a history: one row per pair and one per payer, each with its latest ``event_time``."""
+
+    pairs: DataFrame
+    payers: DataFrame
+    by: tuple[str, ...] = ()
+
+    def stored(self) -> "Summary":
+        """Computed once, so that three profiles and the leakage check share a single pass over each log."""
+        spark = self.pairs.sparkSession
+        tables = in_parallel(spark, partial(materialize, purpose="summary"), [self.pairs, self.payers])
+        return Summary(*tables, self.by)
+
+    def require_earlier_than(self, rows: DataFrame) -> None:
+        """Fail if either log reaches the earliest of the ``rows`` it serves. Equal times overlap."""
+        logs = {"transfers": self.pairs, "payments": self.payers}
+        sides = {"rows": rows, **logs}
+        times = union_all(side.select(*self.by, F.col("event_time").alias(name)) for name, side in sides.items())
+        overlaps = times.groupBy(*self.by).agg(*((F.max(name) >= F.min("rows")).alias(name) for name in logs))
+        overlap = overlaps.where(F.greatest(*logs)).first()
+        if overlap:
+            names = " and ".join(name for name in logs if overlap[name])
+            raise LeakageError(f"The history of {names} reaches the earliest time of the rows it serves")
+
+    def snapshot(self) -> Snapshot:
+        return Snapshot(
+            senders=profile_accounts(self.pairs, SENDER, self.by),
+            recipients=profile_accounts(self.pairs, RECIPIENT, self.by),
+            payers=self.payers.drop("event_time"),
+            pairs=count_pairs(self.pairs.drop("event_time")),
+            by=self.by,
+        )
+
+
 @dataclass(frozen=True)
 class History:
     """Clean rows of both logs. With ``by``, each value of those columns is a history of its own."""
@@ -94,31 +131,20 @@ class History:
             if log.isEmpty():
                 raise DataError(f"No {name} history lies before the rows to score")
 
-    def require_earlier_than(self, rows: DataFrame) -> None:
-        """Fail if either log reaches the earliest of the ``rows`` it serves. Equal times overlap."""
-        sides = {"rows": rows, **self.logs}
-        times = union_all(side.select(*self.by, F.col("event_time").alias(name)) for name, side in sides.items())
-        overlaps = times.groupBy(*self.by).agg(*((F.max(name) >= F.min("rows")).alias(name) for name in self.logs))
-        overlap = overlaps.where(F.greatest(*self.logs)).first()
-        if overlap:
-            names = " and ".join(name for name in self.logs if overlap[name])
-            raise LeakageError(f"The history of {names} reaches the earliest time of the rows it serves")
+    def summary(self) -> Summary:
+        latest = [F.max("event_time").alias("event_time")]
+        pairs, payers = pair_summaries(self.transfers, self.by, latest), profile_payers(self.payments, self.by, latest)
+        return Summary(pairs, payers, self.by)
 
     def snapshot(self) -> Snapshot:
-        pairs = pair_summaries(self.transfers, self.by)
-        return Snapshot(
-            senders=profile_accounts(pairs, SENDER, self.by),
-            recipients=profile_accounts(pairs, RECIPIENT, self.by),
-            payers=profile_payers(self.payments, self.by),
-            pairs=count_pairs(pairs),
-            by=self.by,
-        )
+        return self.summary().stored().snapshot()
 
 
 def frozen_features(rows: DataFrame, history: History) -> DataFrame:
     """``rows`` with the model inputs that ``history`` gives them. Fails unless it is earlier."""
+    summary = history.summary().stored()
     _, features = together(
-        rows.sparkSession, lambda: history.require_earlier_than(rows), lambda: history.snapshot().attach(rows)
+        rows.sparkSession, lambda: summary.require_earlier_than(rows), lambda: summary.snapshot().attach(rows)
     )
     return features
 
