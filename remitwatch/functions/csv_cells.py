@@ -13,11 +13,31 @@ from remitwatch.functions.arithmetic import is_finite
 _CELL = r'"(?:[^"]++|"")*+"|[^",]*+'
 _WELL_QUOTED = rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\z"
 
+# For finding where a record ends, only a cell's first character can open quoting, and a quote elsewhere is text.
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_ANY_CELL = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
+_ENDS_OPEN = rf'(?:{_ANY_CELL},)*+"{_IN_QUOTES}\z'
+
 _TIME = r"\A(?!0000)\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)?\z"
 _INTEGER = r"\A[+-]?\d++\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
+def opens_quote(line: Column) -> Column:
+    """Whether a record that starts with this line is still inside a quoted cell at its end."""
+    return line.contains('"') & line.rlike(rf"\A{_ENDS_OPEN}")
+
+
+def stays_in_quote(line: Column) -> Column:
+    """Whether a line that starts inside a quoted cell also ends inside one."""
+    return ~line.contains('"') | line.rlike(rf'\A{_IN_QUOTES}(?:\z|",{_ENDS_OPEN})')
+
+
+def closes_quote(line: Column) -> Column:
+    """Whether a line that starts inside a quoted cell closes it properly and ends the record."""
+    return line.contains('"') & line.rlike(rf'\A{_IN_QUOTES}"(?:,{_ANY_CELL})*+\r?\z')
+
+
 def split_cells(line: Column) -> Column:
     """The unquoted, untrimmed cells of a line, or null if it is badly quoted."""
     cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)

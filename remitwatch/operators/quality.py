@@ -4,19 +4,23 @@ A row is *clean* if no column is null, its amount is finite and its flag, if the
 Every column counts, whether or not a model uses it.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DataType, DoubleType, FloatType, FractionalType, IntegralType, StructField
 
 from remitwatch.functions.arithmetic import is_finite
 from remitwatch.storage import quoted
 
 MISSING_VALUE = "missing_value"
+BAD_TIME = "bad_time"
 BAD_NUMBER = "bad_number"
 
+Types = Sequence[tuple[str, DataType]]
+
 
 def _is_filled(field: StructField) -> Column:
     value = F.col(quoted(field.name))
@@ -25,12 +29,29 @@ def _is_filled(field: StructField) -> Column:
     return value.isNotNull()
 
 
-def _rules(rows: DataFrame, flag: str | None) -> list[tuple[str, str, Column]]:
+def _converted(field: StructField, wanted: DataType) -> Column:
+    """A column in the wanted type, or null where it has no such value. No fraction becomes a whole number."""
+    value = F.col(quoted(field.name))
+    converted = value.try_cast(wanted)
+    if isinstance(field.dataType, FractionalType) and isinstance(wanted, IntegralType):
+        return F.when(converted.try_cast(field.dataType) == value, converted)
+    return converted
+
+
+def _conversions(rows: DataFrame, types: Types) -> dict[str, Column]:
+    return {name: _converted(rows.schema[name], to) for name, to in types if rows.schema[name].dataType != to}
+
+
+def _rules(rows: DataFrame, flag: str | None, types: Types) -> list[tuple[str, str, Column]]:
     """Reason, column and condition of every rule, in the order in which defects are reported."""
+    converted = _conversions(rows, types)
+    numbers = dict.fromkeys(["amount", *(name for name, to in types if to == DoubleType())])
     rules = [(MISSING_VALUE, field.name, _is_filled(field)) for field in rows.schema]
-    rules.append((BAD_NUMBER, "amount", is_finite(F.col("amount"))))
+    for name, value in converted.items():
+        rules.append((BAD_TIME if name == "event_time" else BAD_NUMBER, name, value.isNotNull()))
+    rules += [(BAD_NUMBER, name, is_finite(converted.get(name, F.col(name)))) for name in numbers]
     if flag:
-        rules.append((BAD_NUMBER, flag, F.col(flag).isin(0, 1)))
+        rules.append((BAD_NUMBER, flag, converted.get(flag, F.col(flag)).isin(0, 1)))
     return rules
 
 
@@ -38,13 +59,14 @@ def _all_hold(rules: list[tuple[str, str, Column]]) -> Column:
     return reduce(and_, (condition for _, _, condition in rules))
 
 
-def clean_rows(rows: DataFrame, flag: str | None = None) -> DataFrame:
-    return rows.where(_all_hold(_rules(rows, flag)))
+def clean_rows(rows: DataFrame, flag: str | None = None, types: Types = ()) -> DataFrame:
+    """The clean rows, with the columns named in ``types`` converted. A value that does not convert is unclean."""
+    return rows.where(_all_hold(_rules(rows, flag, types))).withColumns(_conversions(rows, types))
 
 
-def unclean_rows(rows: DataFrame, flag: str | None = None) -> DataFrame:
+def unclean_rows(rows: DataFrame, flag: str | None = None, types: Types = ()) -> DataFrame:
     """The other rows, unchanged, with the ``reason`` and ``bad_column`` of their first defect."""
-    rules = _rules(rows, flag)
+    rules = _rules(rows, flag, types)
     return rows.where(~_all_hold(rules)).withColumns(
         {
             "reason": F.coalesce(*(F.when(~holds, reason) for reason, _, holds in rules)),

@@ -10,11 +10,11 @@ from remitwatch.frames import in_parallel, union_all
 from remitwatch.models.registry import DEFAULT_MODEL_NAME, SavedModel
 from remitwatch.settings import MISSING_WORDS, ReadSettings
 from remitwatch.sources.csv_records import BAD_HEADER, Delivery, rejected_records
-from remitwatch.sources.logs import load_delivery
+from remitwatch.sources.logs import LogSource, load_delivery
 from remitwatch.sources.schemas import LOGS, NEW_TRANSFERS, PAYMENTS, TRANSFERS, Log
 from remitwatch.sources.tables import read_delivery, read_table
 from remitwatch.storage import new_folder, store
-from remitwatch.workflows.batch_files import NO_HISTORY
+from remitwatch.workflows.batch_files import EMPTY, NO_HISTORY
 
 
 def _ingest(spark: SparkSession, data_dir: str, log: Log, work_dir: str | None, strict: bool) -> DataFrame:
@@ -43,6 +43,15 @@ def ingest_batch_files(
     return _ingest(spark, data_dir, NEW_TRANSFERS, work_dir, strict)
 
 
+def ingest_batch_delivery(
+    spark: SparkSession, path: str, work_dir: str, reading: ReadSettings = ReadSettings()
+) -> DataFrame:
+    """Load the batch files at ``path`` into the batch table and the quarantine; list each record with its status."""
+    accepted = LogSource(spark, path, NEW_TRANSFERS, reading).load(work_dir).withColumn("status", F.lit("accepted"))
+    rejected = spark.read.parquet(f"{work_dir}/quarantine/{NEW_TRANSFERS.name}")
+    return union_all([accepted, rejected.withColumnRenamed("reason", "status")])
+
+
 def _for_each_delivery(
     spark: SparkSession,
     data_dir: str,
@@ -110,7 +119,7 @@ def validate_scoring_inputs(
     status = (
         F.when(F.lit(no_history), NO_HISTORY)
         .when(F.array_size("missing_columns") > 0, BAD_HEADER)
-        .when(F.col("checked_records") == 0, "empty")
+        .when(F.col("checked_records") == 0, EMPTY)
         .when(F.col("bad_records") > 0, "bad_records")
         .otherwise("ok")
     )

@@ -8,6 +8,8 @@ RECALL_FLOOR = 0.70
 # Score at or above which monitoring jobs count an alert, unless they are given another.
 ALERT_THRESHOLD = 0.66
 
+FORMATS = ("csv", "parquet")
+
 # Cell texts that mean "no value", besides the empty cell: the default markers of pandas' CSV reader.
 MISSING_WORDS = (
     "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A",
@@ -21,16 +23,22 @@ MISSING_WORDS = (
 class ReadSettings:
     """How logs and batches are read.
 
-    ``strict`` stops a job on any unclean row. ``text_ids`` reads account and merchant ids as text. The
-    others concern CSV: ``time_pattern`` is a Spark datetime pattern for times not written the ISO way,
-    and ``multi_line`` lets quoted cells hold line breaks.
+    ``strict`` stops a job on any unclean row. ``text_ids`` reads account and merchant ids as text. ``format`` is
+    one of `FORMATS`; without it, an input is CSV unless its first file starts like Parquet. The others concern
+    CSV: ``time_pattern`` is a Spark datetime pattern for times not written the ISO way, and ``multi_line`` lets
+    quoted cells hold line breaks.
     """
 
     strict: bool = False
     text_ids: bool = False
     missing_words: tuple[str, ...] = MISSING_WORDS
     time_pattern: str | None = None
-    multi_line: bool = False
+    multi_line: bool = True
+    format: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.format not in (None, *FORMATS):
+            raise ValueError(f"format must be one of {FORMATS}, not {self.format}")
 
 
 @dataclass(frozen=True)
@@ -57,21 +65,29 @@ class SplitSettings:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Size and pace of the boosted-tree classifier."""
+    """Size and pace of the boosted-tree classifier.
+
+    MLlib does not shrink the values of small leaves, so ``least_leaf_rows`` does that job.
+    """
 
     tree_count: int = 500
     depth: int = 6
     learning_rate: float = 0.05
     seed: int = 42
+    least_leaf_rows: int = 20
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Everything besides the logs that decides the outcome of a training run."""
+    """Everything besides the logs that decides the outcome of a training run.
+
+    ``extra_inputs`` names numeric columns of the transfer log that the model is to learn from as well.
+    """
 
     split: SplitSettings = SplitSettings()
     trees: TreeSettings = TreeSettings()
     recall_floor: float = RECALL_FLOOR
+    extra_inputs: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not 0 <= self.recall_floor <= 1:

@@ -1,19 +1,24 @@
-"""CSV files as a table of numbered lines."""
+"""CSV files as a table of ``file_name``, ``line_no`` (from 1) and ``line_text``, one row per record."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remitwatch.functions.summaries import highest, total
+from remitwatch.functions.csv_cells import closes_quote, opens_quote, stays_in_quote
+from remitwatch.functions.summaries import Combiner, highest, total
 from remitwatch.operators.running import POSITION, Events, attach_earlier
-from remitwatch.storage import materialize
+from remitwatch.operators.skew import broadcast_if_small
+from remitwatch.storage import Scratch, session_settings
 
-# A quote that is still open after this many lines is a defect, not a long cell.
-MOST_LINES_PER_RECORD = 10_000
+_LINE = ["file_name", "line_no"]
+_BLOCK = ["file_name", "_block"]
 
 
-def _in_reading_order(spark: SparkSession, path: str) -> DataFrame:
-    """Spark reads a large file in blocks. Within a block, ``_read_order`` counts up from line to line."""
-    return spark.read.text(path, recursiveFileLookup=True).select(
+def _in_reading_order(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """Spark reads a large file in blocks. Within a block, ``_read_order`` counts up from line to line.
+
+    With ``multi_line`` only a line feed ends a line, since a carriage return may belong to a cell.
+    """
+    return spark.read.text(path, lineSep="\n" if multi_line else None, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_read_order"),
@@ -21,39 +26,75 @@ def _in_reading_order(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text files under ``path`` as ``file_name``, ``line_no`` (from 1) and ``line_text``.
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text")
+
+
+def read_lines(spark: SparkSession, path: str, scratch: Scratch, multi_line: bool = True) -> DataFrame:
+    """The files under ``path``. With ``multi_line``, the lines that a quoted cell spans are one, numbered as the first.
 
     Each block is shifted by the lines of the blocks before it. Another scan might cut other blocks, so
-    the files are read only once, into a stored table.
+    the files are read only once, into ``scratch``.
     """
-    lines, block = materialize(_in_reading_order(spark, path), "csv-lines"), ["file_name", "_block"]
-    blocks = lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("_read_order").alias("last"))
+    text = F.col("line_text")
+    stored, found = scratch.measured(_in_reading_order(spark, path, multi_line), openers=F.count_if(opens_quote(text)))
+    blocks = stored.groupBy(*_BLOCK).agg(F.count("*").alias("size"), F.max("_read_order").alias("last"))
     last_line = F.sum("size").over(Window.partitionBy("file_name").orderBy("_block"))
-    shifts = materialize(blocks.select(*block, (last_line - F.col("last")).alias("_shift")), "csv-blocks")
-    line_no = (F.col("_read_order") + F.col("_shift")).alias("line_no")
-    return lines.join(shifts, block).select("file_name", line_no, "line_text")
+    shifts = scratch.keep(blocks.select(*_BLOCK, (last_line - F.col("last")).alias("_shift")))
+    lines = stored.join(shifts, _BLOCK).select("file_name", F.expr("_read_order + _shift").alias("line_no"), text)
+    if multi_line and found["openers"]:
+        lines = _join_continued_lines(lines, scratch)
+    return lines.select(*_LINE, _without_line_end(text))
+
 
+def read_first_lines(spark: SparkSession, path: str, records: int, scratch: Scratch, multi_line: bool) -> DataFrame:
+    """At least the header and the first ``records`` records of each file, as `read_lines` gives them.
 
-def read_first_lines(spark: SparkSession, path: str, count: int) -> DataFrame:
-    """Like `read_lines` for a quick check: only the first ``count`` lines of each file leave their task."""
-    line_no = F.row_number().over(Window.partitionBy("file_name").orderBy("_block", "_read_order"))
-    lines = _in_reading_order(spark, path).select("file_name", line_no.alias("line_no"), "line_text")
-    return materialize(lines.where(F.col("line_no") <= count), "csv-first-lines")
+    Only so many blank and so many other lines of a file leave their task. They suffice if none leaves a quote
+    open and all records lie in the file's first block; otherwise everything is read.
+    """
+    text, blank = F.col("line_text"), F.col("line_text").isin("", "\r")
+    number = F.row_number().over(Window.partitionBy("file_name", blank).orderBy("_block", "_read_order"))
+    heads = _in_reading_order(spark, path, multi_line).withColumn("_number", number).where(f"_number <= {records + 1}")
+    unsure = F.count_if((opens_quote(text) & multi_line) | (~blank & (F.col("_block") > 0)))
+    with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": str(records + 1)}):
+        heads, found = scratch.measured(heads, unsure=unsure)
+    if found["unsure"]:
+        return read_lines(spark, path, scratch, multi_line)
+    line_no = F.col("_read_order") - F.min("_read_order").over(Window.partitionBy("file_name")) + 1
+    return heads.where("_block = 0").select("file_name", line_no.alias("line_no"), _without_line_end(text))
 
 
-def join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Make one line of those that a quoted cell spans, under the number of the first.
+def _join_continued_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Only the lines of a record that closes validly are gathered, so a stray quote costs no other record."""
+    spanned = F.explode(F.sequence("_first", "line_no")).alias("line_no")
+    members = broadcast_if_small(scratch.keep(_record_ends(lines, scratch).select("file_name", "_first", spanned)))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    joined = lines.join(members, _LINE).groupBy("file_name", "_first").agg(F.array_join(in_order, "\n"))
+    return lines.join(members, _LINE, "left_anti").union(joined)
 
-    A line with an odd number of quotes opens such a cell, and the next one like it ends the record.
+
+def _record_ends(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The last line of every record of several lines, with the number of its ``_first``.
+
+    A line that can neither continue nor close an open cell shows that the opener was a stray, and is read afresh.
+    So most lines *settle* whether a cell is open after them, whatever came before. The exception is a line that
+    would both open and close one: it flips the state, and an odd number of flips undoes what was settled.
     """
-    unbalanced = lines.where(F.regexp_count("line_text", F.lit('"')) % 2 == 1).select(
-        "file_name", F.col("line_no").alias(POSITION), F.lit(1).alias("_unbalanced"), F.col("line_no").alias("_opened")
-    )
-    line_no, opened = F.col("line_no"), F.col("_opened")
-    openings = Events(unbalanced, ["file_name"], {"_unbalanced": total, "_opened": highest})
-    placed = attach_earlier(lines, line_no, openings)
-    continues = (F.col("_unbalanced") % 2 == 1) & (line_no - opened < MOST_LINES_PER_RECORD)
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    records = placed.groupBy("file_name", F.when(continues, opened).otherwise(line_no).alias("_first"))
-    return records.agg(F.array_join(in_order["line_text"], "\n")).toDF(*lines.columns)
+    text, line_no = F.col("line_text"), F.col("line_no")
+    opens, closes, stays, inside = map(F.col, ("opens", "closes", "stays", "inside"))
+    kinds = {"opens": opens_quote(text), "closes": closes_quote(text), "stays": stays_in_quote(text)}
+    marks = scratch.keep(lines.withColumns(kinds).where(opens | ~stays).drop("line_text"))
+
+    def with_earlier(rows: DataFrame, among: DataFrame, keys: list[str], value: Column, merge: Combiner) -> DataFrame:
+        history = Events(among.select(*keys, line_no.alias(POSITION), value.alias("earlier")), keys, {"earlier": merge})
+        return scratch.keep(attach_earlier(rows.drop("earlier"), line_no, history))
+
+    settling = marks.where(~(opens & closes))
+    edges = with_earlier(marks.where(opens | closes), settling, ["file_name"], F.struct(line_no, opens), highest)
+    edges = edges.withColumns({"settled_at": F.col("earlier.line_no"), "was_open": F.expr("earlier.opens <=> true")})
+    edges = with_earlier(edges, edges.where(opens & closes), ["file_name", "settled_at"], F.lit(1), total)
+    edges = edges.withColumn("inside", F.col("was_open") != (F.col("earlier") % 2 == 1))
+    starts = edges.where(opens & ~(inside & (stays | closes)))
+    ends = with_earlier(edges.where(closes & inside), starts, ["file_name"], line_no, highest)
+    return ends.select(*_LINE, F.col("earlier").alias("_first"))

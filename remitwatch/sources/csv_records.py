@@ -14,14 +14,13 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampNTZTyp
 
 from remitwatch.functions.csv_cells import split_cells, to_amount, to_flag, to_integer, to_time
 from remitwatch.functions.summaries import total
-from remitwatch.operators.quality import BAD_NUMBER, MISSING_VALUE
+from remitwatch.operators.quality import BAD_NUMBER, BAD_TIME, MISSING_VALUE
 from remitwatch.operators.skew import lookup
 from remitwatch.settings import ReadSettings
 from remitwatch.sources.schemas import Log
 
 BAD_HEADER = "bad_header"
 BAD_SHAPE = "bad_shape"
-BAD_TIME = "bad_time"
 
 # Records per file that the quick check before a costly job looks at.
 CHECKED_RECORDS = 1000
@@ -149,15 +148,14 @@ class Delivery:
         cells = {column: F.get("cells", f"{column}_at") for column in self.log.headers}
         values = {column: self._convert(column, cell) for column, cell in cells.items()}
         missing = reduce(or_, map(self._is_missing, cells.values()))
-        reason = (
+        defect = (
             F.when(~F.array_size("missing_columns").eqNullSafe(0), BAD_HEADER)
             .when(~F.array_size("cells").eqNullSafe(F.col("width")), BAD_SHAPE)
-            .when(missing | F.exists("extras", lambda extra: self._is_missing(extra["value"])), MISSING_VALUE)
-            .when(F.isnull("event_time"), BAD_TIME)
-            .when(reduce(or_, map(F.isnull, values)), BAD_NUMBER)
+            .when(missing | F.exists(extras, lambda extra: self._is_missing(extra["value"])), MISSING_VALUE)
         )
-        return records.withColumns({**values, "extras": extras}).select(
-            "file_name", "line_no", "line_text", *values, "extras", reason.alias("reason")
+        unreadable = F.when(F.isnull("event_time"), BAD_TIME).when(reduce(or_, map(F.isnull, values)), BAD_NUMBER)
+        return records.withColumns({**values, "extras": extras, "reason": defect}).select(
+            "file_name", "line_no", "line_text", *values, "extras", F.coalesce("reason", unreadable).alias("reason")
         )
 
 

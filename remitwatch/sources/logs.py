@@ -1,6 +1,6 @@
 """Loading a log from Parquet or headed CSV files, with unclean rows set aside."""
 
-import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from remitwatch.errors import DataError, MissingInputError
 from remitwatch.frames import in_parallel
-from remitwatch.operators.quality import clean_rows, unclean_rows
+from remitwatch.operators.quality import Types, clean_rows, unclean_rows
 from remitwatch.operators.snapshots import History
 from remitwatch.settings import ReadSettings
-from remitwatch.sources.csv_lines import join_continued_lines, read_first_lines, read_lines
+from remitwatch.sources.csv_lines import read_first_lines, read_lines
 from remitwatch.sources.csv_records import CHECKED_RECORDS, Delivery, accepted_records, rejected_records
 from remitwatch.sources.schemas import NEW_TRANSFERS, PAYMENTS, TRANSFERS, Log
-from remitwatch.storage import first_data_file, store, store_counted
+from remitwatch.storage import Scratch, first_bytes, first_data_file, store, store_counted
 
-_CSV_NAME = re.compile(r"\.(csv|txt)(\.\w+)?$", re.IGNORECASE)
+_PARQUET_MARK = b"PAR1"
 
 
 def _set_aside(rejected: DataFrame, path: str, source: str, strict: bool) -> None:
@@ -29,12 +29,14 @@ def _set_aside(rejected: DataFrame, path: str, source: str, strict: bool) -> Non
 def load_delivery(delivery: Delivery, work_dir: str) -> DataFrame:
     """Overwrite a typed table of the accepted records in ``work_dir``; the others go to its quarantine.
 
-    Only a batch keeps its ``extras``, for the export.
+    Each line is parsed once. Only a batch keeps its ``extras``, for the export.
     """
-    records, name = delivery.records(), delivery.log.name
-    _set_aside(rejected_records(records), f"{work_dir}/quarantine/{name}", name, delivery.reading.strict)
-    accepted = accepted_records(records)
-    return store(accepted if name == NEW_TRANSFERS.name else accepted.drop("extras"), f"{work_dir}/ingested/{name}")
+    name = delivery.log.name
+    records = delivery.records().withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+    with Scratch(records.sparkSession, "csv-records") as scratch:
+        records = scratch.keep(records if name == NEW_TRANSFERS.name else records.drop("extras"))
+        _set_aside(rejected_records(records), f"{work_dir}/quarantine/{name}", name, delivery.reading.strict)
+        return store(accepted_records(records), f"{work_dir}/ingested/{name}")
 
 
 @dataclass(frozen=True)
@@ -51,57 +53,65 @@ class LogSource:
         return self.declared.with_text_ids() if self.reading.text_ids else self.declared
 
     def is_csv(self) -> bool:
-        name = first_data_file(self.spark, self.path)
-        if name is None:
+        first = first_data_file(self.spark, self.path)
+        if first is None:
             raise MissingInputError(f"The {self.log.name} input is missing or empty: {self.path}")
-        return bool(_CSV_NAME.search(name))
+        if self.reading.format:
+            return self.reading.format == "csv"
+        return first_bytes(self.spark, first, len(_PARQUET_MARK)) != _PARQUET_MARK
 
     def validate(self) -> None:
         """Fail early if the log is absent, lacks columns or has nothing readable.
 
-        Of CSV files only the first records are looked at; `load` checks all of them.
+        Strict reading of CSV also fails on a defect in a file's first records; `load` checks all of them.
         """
-        readable = self._check_csv() if self.is_csv() else not clean_rows(self._table(), self.log.flag).isEmpty()
+        if self.is_csv():
+            with Scratch(self.spark, "csv-check") as scratch:
+                readable = self._check_csv(scratch)
+        else:
+            readable = not clean_rows(self._table(), self.log.flag, self._types).isEmpty()
         if not readable:
             raise DataError(f"The {self.log.name} input has no clean row: {self.path}")
 
     def load(self, work_dir: str) -> DataFrame:
         """The clean rows. The others go to the quarantine in ``work_dir``."""
         if self.is_csv():
-            return load_delivery(self._delivery(read_lines(self.spark, self.path)), work_dir)
-        rows, name = self._table(), self.log.name
-        _set_aside(unclean_rows(rows, self.log.flag), f"{work_dir}/quarantine/{name}", name, self.reading.strict)
-        return clean_rows(rows, self.log.flag)
-
-    def _check_csv(self) -> bool:
-        """Whether any checked record is sound. Names a failed file if none is, or if reading is strict."""
-        # A record that spans lines could be cut in two, so such files are checked from all their lines.
-        if self.reading.multi_line:
-            lines = read_lines(self.spark, self.path)
-        else:
-            lines = read_first_lines(self.spark, self.path, CHECKED_RECORDS)
+            with Scratch(self.spark, "csv-lines") as scratch:
+                return load_delivery(self._delivery(scratch), work_dir)
+        rows, name, flag = self._table(), self.log.name, self.log.flag
+        _set_aside(unclean_rows(rows, flag, self._types), f"{work_dir}/quarantine/{name}", name, self.reading.strict)
+        return clean_rows(rows, flag, self._types)
+
+    def _check_csv(self, scratch: Scratch) -> bool:
+        """Whether any record is sound. Names a failed file if none is, or if reading is strict."""
+        heads = read_first_lines(self.spark, self.path, CHECKED_RECORDS, scratch, self.reading.multi_line)
         has_failed = (F.array_size("missing_columns") > 0) | (F.col("bad_records") > 0)
         first_failure = F.min(F.when(has_failed, F.struct("file_name", "missing_columns", "first_bad_line")))
         any_sound = F.bool_or(F.col("checked_records") > F.col("bad_records"))
-        failed, readable = self._delivery(lines).check_files().agg(first_failure, any_sound).first()
+        failed, readable = Delivery(heads, self.log, self.reading).check_files().agg(first_failure, any_sound).first()
+        if failed and not (self.reading.strict or readable):
+            readable = not accepted_records(self._delivery(scratch).records()).isEmpty()
         if failed and (self.reading.strict or not readable):
             if failed.missing_columns:
                 raise DataError(f"{failed.file_name} lacks the columns {failed.missing_columns}")
             raise DataError(f"{failed.file_name} has a defect in line {failed.first_bad_line}")
         return bool(readable)
 
-    def _delivery(self, lines: DataFrame) -> Delivery:
-        return Delivery(join_continued_lines(lines) if self.reading.multi_line else lines, self.log, self.reading)
+    def _delivery(self, scratch: Scratch) -> Delivery:
+        return Delivery(read_lines(self.spark, self.path, scratch, self.reading.multi_line), self.log, self.reading)
+
+    @property
+    def _types(self) -> Types:
+        return [(column, self.log.schema[column].dataType) for column in self.log.headers]
 
     def _table(self) -> DataFrame:
-        """The table with its required columns in their declared names and types; what does not convert is null."""
+        """The table as stored, with its required columns under their declared names."""
         own_names = {header: column for column, header in self.log.headers.items()}
         rows = self.spark.read.parquet(self.path).withColumnsRenamed(own_names)
         absent = [column for column in self.log.headers if column not in rows.columns]
         if absent:
             raise DataError(f"{self.path} lacks the columns {absent}")
-        typed = {column: F.col(column).try_cast(self.log.schema[column].dataType) for column in self.log.headers}
-        return rows.withColumns(typed).drop(*(name for name in rows.columns if name.startswith("Unnamed:")))
+        return rows.drop(*(name for name in rows.columns if name.startswith("Unnamed:")))
 
 
 @dataclass(frozen=True)
@@ -116,11 +126,12 @@ class LogPaths:
     def in_folder(cls, data_dir: str, strict: bool = False) -> "LogPaths":
         return cls(TRANSFERS.path(data_dir), PAYMENTS.path(data_dir), ReadSettings(strict))
 
-    def sources(self, spark: SparkSession) -> list[LogSource]:
+    def sources(self, spark: SparkSession, extra_inputs: Sequence[str] = ()) -> list[LogSource]:
         return [
-            LogSource(spark, self.transfers, TRANSFERS, self.reading),
+            LogSource(spark, self.transfers, TRANSFERS.with_numbers(extra_inputs), self.reading),
             LogSource(spark, self.payments, PAYMENTS, self.reading),
         ]
 
-    def load(self, spark: SparkSession, work_dir: str) -> History:
-        return History(*in_parallel(spark, lambda source: source.load(work_dir), self.sources(spark)))
+    def load(self, spark: SparkSession, work_dir: str, extra_inputs: Sequence[str] = ()) -> History:
+        """The clean rows of both logs. A clean transfer also has a finite number in each of ``extra_inputs``."""
+        return History(*in_parallel(spark, lambda source: source.load(work_dir), self.sources(spark, extra_inputs)))

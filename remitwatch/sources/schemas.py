@@ -1,5 +1,6 @@
 """The declared schemas of the service's tables and CSV deliveries."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
@@ -51,11 +52,18 @@ class Log(Table):
 
     delivery: Table
     flag: str | None = None
+    numbers: tuple[str, ...] = ()
 
     @property
     def headers(self) -> dict[str, str]:
         """The columns that every source of this log must have, and their CSV headers."""
-        return {name: CSV_HEADERS[name] for name in self.schema.names if name in CSV_HEADERS}
+        declared = {name: CSV_HEADERS[name] for name in self.schema.names if name in CSV_HEADERS}
+        return declared | {name: name for name in self.numbers}
+
+    def with_numbers(self, names: Sequence[str]) -> "Log":
+        """The same log with further required columns that hold finite numbers."""
+        types = {field.name: field.dataType for field in self.schema} | dict.fromkeys(names, DoubleType())
+        return replace(self, schema=_schema(**types), numbers=tuple(names))
 
     def with_text_ids(self) -> "Log":
         """The same log for a service whose account and merchant ids are not numbers."""

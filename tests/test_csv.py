@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import random
 from datetime import datetime
 
 import pytest
@@ -16,12 +17,13 @@ from remitwatch.functions.csv_cells import join_cells, split_cells
 from remitwatch.plans import ingestion, ingestion_sql
 from remitwatch.settings import ReadSettings
 from remitwatch.sources import csv_records
-from remitwatch.sources.csv_export import read_csv, write_csv, write_csv_per_file
+from remitwatch.sources.csv_export import in_delivered_layout, read_csv, write_csv, write_csv_per_file
 from remitwatch.sources.csv_lines import read_lines
-from remitwatch.sources.logs import LogSource
+from remitwatch.sources.logs import LogSource, load_delivery
 from remitwatch.sources.schemas import NEW_TRANSFERS, PAYMENTS, TRANSFERS
+from remitwatch.storage import Scratch, session_settings
 from tests.comparison import assert_matches_sql, rows_of
-from tests.made_up import INFINITY, NAN, write_files, write_table
+from tests.made_up import INFINITY, NAN, frame, write_files, write_table
 
 HEADER = "EventTime,UserID,RecipientID,Amount,Currency"
 SOUND = "2024-01-05 10:00:00,1,2,3.5,USD"
@@ -68,7 +70,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\n".join(texts).encode()))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
-        lines = rows_of(read_lines(spark, str(tmp_path)))
+        lines = rows_of(read_lines(spark, str(tmp_path), Scratch(spark, "lines")))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [line[1:] for line in sorted(lines)] == list(enumerate(texts, start=1)) * 2
@@ -171,3 +173,93 @@ def test_every_exported_part_has_the_header_of_its_own_file(spark, tmp_path):
     sound = dict(zip(HEADER.split(","), SOUND.split(",")), score="0.25")
     assert exported("a.csv") == [sound | {"Memo": f'{n}, "x"'} for n in range(5)]
     assert exported("b.csv") == [sound]
+
+
+def _rejected(spark, folder, *columns: str) -> list[tuple]:
+    return sorted(rows_of(spark.read.parquet(f"{folder}/work/quarantine/*").select(*columns)))
+
+
+@pytest.mark.parametrize("stray", ['US"D', '"USD'])
+def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path, stray):
+    bad = f"{SOUND.replace('USD', stray)},x"
+    lines = [f"{HEADER},Memo", bad, *[f"{SOUND},x"] * 12_004, f'{SOUND},"one\r\n' + "\n" * 20_000 + 'two\r"']
+    accepted = _batch(spark, tmp_path, "\r\n".join(lines)).load(f"{tmp_path}/work")
+    assert accepted.count() == 12_005
+    assert accepted.where("line_no = 12007").first().extras == [("Memo", "one\r\n" + "\n" * 20_000 + "two\r")]
+    assert _rejected(spark, tmp_path, "line_no", "line_text", "reason") == [(2, bad, "bad_shape")]
+
+
+@pytest.mark.usefixtures("split_keys")
+def test_records_that_span_lines_and_blocks_agree_with_the_standard_library(spark, tmp_path):
+    chance, expected, text = random.Random(3), [], ""
+    for number in range(400):
+        written = io.StringIO()
+        csv.writer(written).writerow(["".join(chance.choices('a,"\n\n\r', k=chance.randrange(4))) for _ in range(2)])
+        record = '1"5,' * (number % 9 == 0) + written.getvalue()
+        expected.append((1 + text.count("\n"), record.removesuffix("\r\n")))
+        text += record
+    (tmp_path / "file").write_text(text, newline="")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        lines = read_lines(spark, str(tmp_path), Scratch(spark, "lines"))
+    assert sorted(rows_of(lines.drop("file_name"))) == expected
+
+
+def test_strict_validation_looks_at_a_thousand_records_however_many_lines_are_blank(spark, tmp_path):
+    def source(sound: int) -> LogSource:
+        return _batch(spark, tmp_path, "\n\n\n".join([HEADER, *[SOUND] * sound, "cut short"]), strict=True)
+
+    source(sound=1000).validate()
+    with pytest.raises(DataError, match="line 3001"):
+        source(sound=999).validate()
+
+
+def test_a_dirty_head_does_not_veto_a_clean_body(spark, tmp_path):
+    source = _batch(spark, tmp_path, "\n".join([HEADER, *["NA,1,2,3.5,USD"] * 1200, *[SOUND] * 50]))
+    source.validate()
+    assert source.load(f"{tmp_path}/work").count() == 50
+
+
+@pytest.mark.parametrize("stated", [None, "csv"])
+def test_a_csv_file_may_have_any_name(spark, tmp_path, stated):
+    (tmp_path / "part-00000").write_text(f"{HEADER}\n{SOUND}")
+    source = LogSource(spark, f"{tmp_path}/part-00000", NEW_TRANSFERS, ReadSettings(format=stated))
+    assert source.load(f"{tmp_path}/work").count() == 1
+
+
+def test_a_fraction_is_not_truncated_into_a_label_or_an_id(spark, tmp_path):
+    cases = [(1.0, 1.0), (1.0, -0.5), (1.0, 0.9), (1.0, 1.5), (1.7, 0.0)]
+    schema = "EventTime timestamp_ntz, UserID double, RecipientID long, Amount double, Currency string, IsFraud double"
+    rows = [(datetime(2024, 1, 5), user, 2, 3.5, "USD", label) for user, label in cases]
+    small_frame(spark, rows, schema).write.parquet(f"{tmp_path}/log")
+    loaded = LogSource(spark, f"{tmp_path}/log", TRANSFERS).load(f"{tmp_path}/work")
+    assert loaded.select("user_id", "is_fraud").collect() == [(1, 1)]
+    assert _rejected(spark, tmp_path, "user_id", "is_fraud", "reason") == [(*case, "bad_number") for case in cases[1:]]
+    with pytest.raises(DataError, match="4 unclean rows"):
+        LogSource(spark, f"{tmp_path}/log", TRANSFERS, ReadSettings(strict=True)).load(f"{tmp_path}/work")
+
+
+def test_each_line_is_parsed_once_for_table_and_quarantine(spark, tmp_path):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        parsed.add(text != HEADER)
+        return text
+
+    lines = frame(spark, NEW_TRANSFERS.delivery, [("a", 1, HEADER), ("a", 2, SOUND), ("a", 3, "cut short")])
+    delivery = csv_records.Delivery(lines.withColumn("line_text", counted("line_text")), NEW_TRANSFERS)
+    load_delivery(delivery, str(tmp_path))
+    once = parsed.value
+    delivery.records().collect()
+    assert parsed.value == 2 * once
+
+
+def test_repeated_names_and_a_thousand_extras_reach_the_export(spark, tmp_path):
+    many = [f"c{number}" for number in range(1001)]
+    (tmp_path / "a.csv").write_text(f"Note,{HEADER},Note\nfirst,{SOUND},second")
+    (tmp_path / "b.csv").write_text(f"{HEADER},Note,{','.join(many)}\n{SOUND},only,{','.join(many).upper()}")
+    records = LogSource(spark, f"{tmp_path}/*.csv", NEW_TRANSFERS).load(f"{tmp_path}/work")
+    write_csv(in_delivered_layout(records.withColumn("score", F.lit(1)), ["score"]), f"{tmp_path}/out")
+    parts = [list(csv.reader(part.read_text().splitlines())) for part in sorted(tmp_path.glob("out/*.csv"))]
+    filled = [[cell for cell in zip(part[0], row) if cell[1]][5:-1] for part in parts for row in part[1:]]
+    assert filled == [[("Note", "first"), ("Note", "second")], [("Note", "only"), *((n, n.upper()) for n in many)]]
