@@ -13,7 +13,15 @@ from pyspark.sql import SparkSession
 from remitwatch.catalog import JOBS
 from remitwatch.errors import DataError, MissingInputError
 from remitwatch.models.registry import DEFAULT_MODEL_NAME, SavedModel
-from remitwatch.settings import MISSING_WORDS, RECALL_FLOOR, ReadSettings, SplitSettings, TrainingSettings, TreeSettings
+from remitwatch.settings import (
+    FORMATS,
+    MISSING_WORDS,
+    RECALL_FLOOR,
+    ReadSettings,
+    SplitSettings,
+    TrainingSettings,
+    TreeSettings,
+)
 from remitwatch.sources.logs import LogPaths
 from remitwatch.storage import store_counted
 from remitwatch.workflows.inference import INFERENCE_STAGES, Inference
@@ -33,7 +41,10 @@ def _add_inputs(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--text-ids", action="store_true", help="account and merchant ids are text, not integers")
     parser.add_argument("--missing-words", nargs="*", default=MISSING_WORDS, help="CSV cells that mean no value")
     parser.add_argument("--time-pattern", help="Spark datetime pattern of CSV times that are not ISO")
-    parser.add_argument("--multi-line", action="store_true", help="quoted CSV cells may hold line breaks")
+    parser.add_argument("--format", choices=FORMATS, help="of all inputs (default: told from their first bytes)")
+    parser.add_argument(
+        "--multi-line", action=argparse.BooleanOptionalAction, default=True, help="quoted CSV cells may span lines"
+    )
 
 
 def _add_holdout(parser: argparse.ArgumentParser) -> None:
@@ -70,6 +81,8 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--depth", type=int, default=TreeSettings.depth)
     train.add_argument("--learning-rate", type=float, default=TreeSettings.learning_rate)
     train.add_argument("--seed", type=int, default=TreeSettings.seed)
+    train.add_argument("--leaf-rows", type=int, default=TreeSettings.least_leaf_rows, help="least fit rows per leaf")
+    train.add_argument("--extra-inputs", nargs="+", default=(), help="further numeric transfer columns to learn from")
 
     score = modes.add_parser("score", help="score a batch of new transfers and export the predictions")
     score.set_defaults(run=_score)
@@ -77,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_stages(score, INFERENCE_STAGES)
     score.add_argument("--batch", required=True, help="the new transfers, Parquet or headed CSV")
     score.add_argument("--output", required=True, help="the folder of CSV predictions to overwrite")
+    score.add_argument("--per-file", action="store_true", help="export each CSV file of the batch to its own folder")
 
     job = modes.add_parser("job", help="run one job over a data folder", epilog=f"jobs: {', '.join(sorted(JOBS))}")
     job.set_defaults(run=_job)
@@ -105,7 +119,12 @@ def _in_place_of(default: Any, value: Any) -> Any:
 
 def _logs(options: argparse.Namespace) -> LogPaths:
     reading = ReadSettings(
-        options.strict, options.text_ids, tuple(options.missing_words), options.time_pattern, options.multi_line
+        strict=options.strict,
+        text_ids=options.text_ids,
+        missing_words=tuple(options.missing_words),
+        time_pattern=options.time_pattern,
+        multi_line=options.multi_line,
+        format=options.format,
     )
     return LogPaths(options.transfers, options.payments, reading)
 
@@ -129,8 +148,9 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> dict:
 def _train(spark: SparkSession, options: argparse.Namespace) -> dict:
     settings = TrainingSettings(
         SplitSettings(options.train_share, options.warmup_share),
-        TreeSettings(options.trees, options.depth, options.learning_rate, options.seed),
+        TreeSettings(options.trees, options.depth, options.learning_rate, options.seed, options.leaf_rows),
         options.recall_floor,
+        tuple(options.extra_inputs),
     )
     training = Training(spark, _logs(options), _model(spark, options), options.work_dir, settings, options.report)
     return _run_stages(training, options)
@@ -138,7 +158,8 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> dict:
     logs, model = _logs(options), _model(spark, options)
-    return _run_stages(Inference(spark, options.batch, logs, model, options.work_dir, options.output), options)
+    inference = Inference(spark, options.batch, logs, model, options.work_dir, options.output, options.per_file)
+    return _run_stages(inference, options)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> dict:

@@ -21,9 +21,6 @@ SCORE = "fraud_score"
 DECISION = "is_fraud_pred"
 VALUES = "_values"
 
-# MLlib does not shrink the values of small leaves, so a floor on their size does that job.
-_LEAST_ROWS_PER_LEAF = 20
-
 # Fitting scans the rows once per tree level: tasks must be worth starting, yet small enough to cache.
 _LEAST_ROWS_PER_TASK = 4_000
 _MOST_ROWS_PER_TASK = 1_000_000
@@ -104,21 +101,24 @@ class TrainingSet:
     rows: DataFrame
     size: int
     rates: CategoryRates
+    inputs: Sequence[str]
 
     @classmethod
-    def prepare(cls, fit: DataFrame) -> "TrainingSet":
+    def prepare(cls, fit: DataFrame, extra_inputs: Sequence[str] = ()) -> "TrainingSet":
         """Encode each row's categories from the fit rows before it, and learn the rates for later rows."""
-        require_columns(fit, [LABEL, "event_time", *MODEL_INPUTS])
+        inputs = (*MODEL_INPUTS, *extra_inputs)
+        require_columns(fit, [LABEL, "event_time", *inputs])
         size = fit.count()
         if size == 0:
             raise DataError("The fit period has no rows")
         rates = CategoryRates.learn(fit, CATEGORICAL_INPUTS, ORDERED_PRIOR).save(new_folder(fit.sparkSession, "rates"))
-        encoded = encode_in_time_order(fit, fit, CATEGORICAL_INPUTS).select(_values(MODEL_INPUTS).alias(VALUES), LABEL)
-        return cls(_laid_out(encoded, size).checkpoint(), size, rates)
+        encoded = encode_in_time_order(fit, fit, CATEGORICAL_INPUTS).select(_values(inputs).alias(VALUES), LABEL)
+        return cls(_laid_out(encoded, size).checkpoint(), size, rates, inputs)
 
-    def fit(self, settings: TreeSettings = TreeSettings(), inputs: Sequence[str] = MODEL_INPUTS) -> FraudModel:
-        """Boost trees on log loss over all rows, without class weights or an early stop."""
-        chosen = F.array(*(F.get(VALUES, MODEL_INPUTS.index(name)) for name in inputs))
+    def fit(self, settings: TreeSettings = TreeSettings(), inputs: Sequence[str] | None = None) -> FraudModel:
+        """Boost trees on log loss over all rows, without class weights or an early stop; by default on all inputs."""
+        inputs = inputs or self.inputs
+        chosen = F.array(*(F.get(VALUES, self.inputs.index(name)) for name in inputs))
         learner = GBTClassifier(
             featuresCol="_vector",
             labelCol=LABEL,
@@ -127,7 +127,7 @@ class TrainingSet:
             maxDepth=settings.depth,
             stepSize=settings.learning_rate,
             seed=settings.seed,
-            minInstancesPerNode=_LEAST_ROWS_PER_LEAF,
+            minInstancesPerNode=settings.least_leaf_rows,
         )
         trees = learner.fit(self.rows.select(array_to_vector(chosen).alias("_vector"), LABEL))
         return FraudModel(tuple(inputs), self.rates, trees, settings)

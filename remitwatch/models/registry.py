@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from remitwatch.errors import MissingInputError
 from remitwatch.models.boosted_trees import FraudModel, decide
 from remitwatch.operators.encoding import CategoryRates
-from remitwatch.operators.inputs import CATEGORICAL_INPUTS
+from remitwatch.operators.inputs import CATEGORICAL_INPUTS, extras_among
 from remitwatch.settings import TreeSettings
 from remitwatch.storage import exists, read_json, write_json
 
@@ -87,6 +87,10 @@ class SavedModel:
         self.require_tuned()
         return read_json(self.spark, f"{self.path}/threshold.json")
 
+    def extra_inputs(self) -> tuple[str, ...]:
+        """The further columns that the model in use needs in the rows it scores."""
+        return extras_among(self._about(self.tuning()["version"])["inputs"])
+
     def load_tuned(self) -> TunedModel:
         tuning = self.tuning()
         return TunedModel(self._load(tuning["version"]), tuning["threshold"])
@@ -97,11 +101,14 @@ class SavedModel:
             raise MissingInputError(f"No model is saved at {self.path}; train one first")
         return latest
 
-    def _load(self, version: str) -> FraudModel:
-        folder = f"{self.path}/versions/{version}"
-        about = read_json(self.spark, f"{folder}/about.json")
+    def _about(self, version: str) -> dict[str, Any]:
+        about = read_json(self.spark, f"{self.path}/versions/{version}/about.json")
         if about is None:
-            raise MissingInputError(f"The model's files are gone from {folder}")
+            raise MissingInputError(f"The model's files are gone from {self.path}/versions/{version}")
+        return about
+
+    def _load(self, version: str) -> FraudModel:
+        folder, about = f"{self.path}/versions/{version}", self._about(version)
         return FraudModel(
             inputs=tuple(about["inputs"]),
             rates=CategoryRates.load(self.spark, f"{folder}/categories"),

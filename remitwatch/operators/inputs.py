@@ -1,5 +1,7 @@
 """The 30 inputs of the fraud model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ MODEL_INPUTS = (
 NUMERIC_INPUTS = tuple(name for name in MODEL_INPUTS if name not in CATEGORICAL_INPUTS)
 
 
+def extras_among(inputs: Sequence[str]) -> tuple[str, ...]:
+    """Those of a model's inputs that are further columns of the transfer log."""
+    return tuple(name for name in inputs if name not in MODEL_INPUTS)
+
+
 def complete_inputs(profiled: DataFrame) -> DataFrame:
     """Turn transfers that carry their profiles into model inputs.
 

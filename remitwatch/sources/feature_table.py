@@ -1,5 +1,6 @@
 """The stored, labelled features of the fit, validation and test periods."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +23,16 @@ class FeatureTable:
     spark: SparkSession
     path: str
 
-    def build(self, logs: History, split: SplitSettings = SplitSettings()) -> "FeatureTable":
+    def build(
+        self, logs: History, split: SplitSettings = SplitSettings(), extra_inputs: Sequence[str] = ()
+    ) -> "FeatureTable":
         """Split the logs, build each period's features from the history before it, and overwrite the table."""
-        cuts = find_cuts(logs.transfers, split)
+        cuts, inputs = find_cuts(logs.transfers, split), [*MODEL_INPUTS, *extra_inputs]
         keys = [name for name in ROW_KEYS if name in logs.transfers.columns]
-        features = period_features(logs, cuts).select(*keys, "period", *MODEL_INPUTS, LABEL, "event_time")
+        features = period_features(logs, cuts).select(*keys, "period", *inputs, LABEL, "event_time")
         store(features, self.path, ["period"])
         about = {
-            "inputs": MODEL_INPUTS,
+            "inputs": inputs,
             "categorical_inputs": CATEGORICAL_INPUTS,
             "label": LABEL,
             "period_starts": {period: start.isoformat() for period, start in cuts.starts.items()},

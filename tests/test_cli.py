@@ -50,14 +50,44 @@ def test_train_then_evaluate_then_score(run, inputs, tmp_path):
     (tmp_path / "new.csv").write_text(
         "Unnamed: 0,Amount,Note,EventTime,UserID,RecipientID,Currency,Channel\n"
         '0,990,"big, odd",2024-02-01 10:00:00,stranger,u2,XTS,app\n'
-        "1,3,small,2024-02-01 09:00:00,u1,u2,USD,web\n"
+        '1,3,stray,2024-02-01 09:00:00,u1,u2,US"D,web\n'
+        '2,3,"small\nchange",2024-02-01 09:00:00,u1,u2,USD,web\n'
     )
     outcome = run("score", *inputs, f"--batch={tmp_path}/new.csv", f"--output={tmp_path}/predictions")
     assert outcome["predict"] == {"scored_rows": 2, "alerts": 1}
     parts = sorted((tmp_path / "predictions").glob("*.csv"))
-    rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines(keepends=True))]
     assert ",".join(rows[0]) == "EventTime,UserID,RecipientID,Amount,Currency,Note,Channel,fraud_score,is_fraud_pred"
-    assert [(row["Note"], row["is_fraud_pred"]) for row in rows] == [("big, odd", "1"), ("small", "0")]
+    assert [(row["Note"], row["is_fraud_pred"]) for row in rows] == [("big, odd", "1"), ("small\nchange", "0")]
+
+
+def test_a_named_extra_input_is_learned_saved_and_required_later(run, inputs, tmp_path):
+    chance, (header, *lines) = random.Random(4), (tmp_path / "transfers.csv").read_text().splitlines()
+    labels = [chance.randrange(2) for _ in lines]
+    lines = [f"{line[:-1]}{label},{5 * label + chance.random()},{label}" for line, label in zip(lines, labels)]
+    lines = [f"{header},risk,leak", *lines, "0,2024-01-01,a,b,1,USD,0,high,0"]
+    (tmp_path / "transfers.csv").write_text("\n".join(lines))
+    trained = run("train", *inputs, "--trees=2", "--leaf-rows=5", "--extra-inputs", "risk")["evaluate"]
+    assert trained["roc_auc"] > 0.95 and run(*inputs)["roc_auc"] == trained["roc_auc"]
+    about = json.loads(next(tmp_path.glob("models/*/versions/*/about.json")).read_text())
+    assert about["inputs"][30:] == ["risk"] and about["settings"]["least_leaf_rows"] == 5
+
+    score = ["score", *inputs, f"--batch={tmp_path}/new.dat", f"--output={tmp_path}/predictions", "--per-file"]
+    columns, transfer = "EventTime,UserID,RecipientID,Amount,Currency", "2024-02-01,u1,u2,3,USD"
+    (tmp_path / "new.dat").write_text(f"{columns}\n{transfer}")
+    with pytest.raises(SystemExit, match="lacks the columns .*risk"):
+        run(*score)
+    (tmp_path / "new.dat").write_text(f"{columns},risk\n{transfer},5.5\n{transfer},0.5\n{transfer},inf")
+    assert run(*score)["predict"] == {"scored_rows": 2, "alerts": 1}
+    (part,) = tmp_path.glob("predictions/file=new.dat-*/*/part-*")
+    exported = csv.DictReader(part.read_text().splitlines())
+    assert [(row["risk"], row["is_fraud_pred"]) for row in exported] == [("5.5", "1"), ("0.5", "0")]
+
+
+@pytest.mark.parametrize("name", ["IsFraud", "hour", "a.b"])
+def test_an_extra_input_cannot_take_the_place_of_another_column(run, inputs, name):
+    with pytest.raises(SystemExit, match="cannot be an extra input"):
+        run("train", *inputs, "--extra-inputs", name)
 
 
 def test_evaluating_without_a_model_fails_clearly(run, inputs):
