@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitwatch.functions.decisions import CONFUSION, accuracy, class_measures
+from remitwatch.operators.bootstrap import METRICS, resampled_metrics
 from remitwatch.operators.calibration import calibrate, learn_calibration
-from remitwatch.operators.periods import VALIDATION
+from remitwatch.operators.periods import TEST, VALIDATION
 from remitwatch.operators.ranking import (
     ALL_ROWS,
     ON_TEST,
@@ -84,6 +85,26 @@ def evaluation_report(
     return figures.select(*MODEL, "threshold", *CONFUSION, *measures)
 
 
+def metric_confidence_intervals(
+    spark: SparkSession, data_dir: str, *, resamples: int = 2_000, level: float = 0.95, seed: int = 0
+) -> DataFrame:
+    """Bootstrap intervals around each model's test metrics, which show how far figures on few frauds can be trusted.
+
+    The threshold stays as tuned on validation. A model whose test rows lack a class has no interval.
+    """
+    figures = tune_and_evaluate(read_labelled_scores(spark, data_dir), MODEL).dropna(subset="roc_auc")
+    figures = materialize(figures, "figures")
+    sizes = {"row_count": "test_rows", "fraud_count": "test_frauds"}
+    estimates = figures.unpivot([*MODEL, *sizes], METRICS, "metric", "estimate").withColumnsRenamed(sizes)
+    draws = resampled_metrics(read_labelled_scores(spark, data_dir, TEST), figures, MODEL, resamples, seed)
+    by_metric = draws.unpivot(MODEL, METRICS, "metric", "value").groupBy(*MODEL, "metric")
+    bounds = by_metric.agg(
+        F.percentile("value", (1 - level) / 2).alias("lower_bound"),
+        F.percentile("value", (1 + level) / 2).alias("upper_bound"),
+    )
+    return estimates.join(bounds, [*MODEL, "metric"])
+
+
 def recall_floor_sweep(
     spark: SparkSession, data_dir: str, *, floor_percents: Sequence[int] = range(50, 101, 5)
 ) -> DataFrame:

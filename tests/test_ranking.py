@@ -2,10 +2,12 @@ import json
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from remitwatch.frames import small_frame
+from remitwatch.operators import bootstrap
 from remitwatch.operators.ranking import best_points, evaluate_at, nested_report, ranking_metrics, score_curve
 from remitwatch.plans import evaluation
 from remitwatch.sources.tables import read_labelled_scores
@@ -107,3 +109,37 @@ def test_calibration_is_the_least_squares_monotone_fit(spark, odd_dir):
         if (fit := fits.get(row.model_name))
     }
     assert_same_rows(rows_of(evaluation.score_calibration(spark, odd_dir)), expected)
+
+
+def _metrics(scores: np.ndarray, labels: np.ndarray, threshold: float) -> list[float]:
+    frauds, others = scores[labels == 1], scores[labels == 0]
+    caught, alerts = (frauds >= threshold).sum(), (scores >= threshold).sum()
+    roc_auc = (np.sign(frauds[:, None] - others).mean() + 1) / 2
+    precisions = (frauds >= frauds[:, None]).sum(axis=1) / (scores >= frauds[:, None]).sum(axis=1)
+    f1 = 2 * caught / (alerts + len(frauds))
+    return [caught / max(alerts, 1), caught / len(frauds), f1, roc_auc, precisions.mean()]
+
+
+@pytest.mark.parametrize("frauds_per_chunk", [4, 1000])
+def test_resampled_counts_are_distributed_like_resampled_rows(spark, monkeypatch, frauds_per_chunk):
+    monkeypatch.setattr(bootstrap, "FRAUDS_PER_CHUNK", frauds_per_chunk)
+    chance = np.random.default_rng(1)
+    labels = (chance.random(150) < 0.2).astype(int)
+    scores = np.round((chance.random(150) + 0.5 * labels) / 1.5, 2)
+    by_rows = [_metrics(scores[rows], labels[rows], 0.555) for rows in chance.integers(150, size=(4000, 150))]
+    thresholds = small_frame(spark, [("m", 0.555)], "model string, threshold double")
+    drawn = bootstrap.resampled_metrics(_scored(spark, scores, labels), thresholds, ["model"], resamples=3950)
+    by_counts = rows_of(drawn.select(*bootstrap.METRICS))
+    assert len(by_counts) == 3950
+    assert np.mean(by_counts, axis=0) == pytest.approx(np.mean(by_rows, axis=0), abs=0.006)
+    assert np.std(by_counts, axis=0) == pytest.approx(np.std(by_rows, axis=0), rel=0.06)
+
+
+def test_intervals_surround_the_figures_of_the_report(spark, medium_dir):
+    report = {row.model_name: row for row in evaluation.evaluation_report(spark, medium_dir).collect()}
+    intervals = evaluation.metric_confidence_intervals(spark, medium_dir).collect()
+    assert len(intervals) == 5 * sum(row.roc_auc is not None for row in report.values()) > 0
+    for model_name, metric, test_rows, test_frauds, estimate, lower_bound, upper_bound in intervals:
+        row = report[model_name]
+        assert (test_rows, test_frauds) == (row.tn + row.fp + row.fn + row.tp, row.fn + row.tp)
+        assert 0 <= lower_bound <= estimate <= upper_bound <= 1 and estimate == pytest.approx(row[metric])
