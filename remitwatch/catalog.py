@@ -20,6 +20,8 @@ def _is_job(function: Callable) -> bool:
 def _jobs() -> Iterator[tuple[str, Job]]:
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            if found.name.endswith("_sql"):
+                continue
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
                 if function.__module__ == found.name and not name.startswith("_") and _is_job(function):
                     yield name, function
