@@ -118,52 +118,60 @@ class LanguageModel:
         return struct_of(lang_pred=pc.if_else(known, names, UNDETERMINED), lang_score=score, lang_rejected=rejected)
 
 
+def _cut_passages(texts: pa.Array, counts: pa.Array, seeds: pa.Array) -> pa.Array:
+    """So many passages from anywhere in each text, most of them short, since short ones are the hard ones."""
+
+    def of_one(text: str, count: int, seed: int) -> list[str]:
+        random, padded = np.random.default_rng(abs(seed)), f" {text} "
+        lengths = (_SHORTEST_PASSAGE * (_LONGEST_PASSAGE / _SHORTEST_PASSAGE) ** random.random(count)).astype(int)
+        starts = random.integers(np.maximum(len(text) - lengths, 0), endpoint=True)
+        cuts = (padded[start : start + length + 2] for start, length in zip(starts, lengths))
+        return [cut.partition(" ")[2].rpartition(" ")[0] or cut for cut in cuts]
+
+    return pa.array(map(of_one, texts.to_pylist(), counts.to_pylist(), seeds.to_pylist()), pa.list_(pa.string()))
+
+
 def _passages(docs: DataFrame, settings: LanguageSettings) -> pa.Table:
-    """Passages from anywhere in the labelled texts, most of them short, since short ones are the hard ones."""
-    labelled = docs.where(F.col("lang").isNotNull() & (F.col("lang") != UNDETERMINED)).select("doc_id", "text", "lang")
+    """The sample in random order. Copies of a text all train or all calibrate."""
+    labelled = docs.where(F.col("lang") != UNDETERMINED).select("doc_id", "text", "lang")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("documents"))
     per_document = settings.most_passages / max(sizes.count(), 1) / F.col("documents")
-    drawn = labelled.join(broadcast_if_small(sizes), "lang").select(
-        "lang",
-        whole_text().alias("text"),
-        F.xxhash64("doc_id", "text", F.lit(settings.seed)).alias("draw"),
-        F.least(per_document, F.octet_length("text") / _SHORTEST_PASSAGE + 1).alias("wanted"),
-    )
-    count = F.floor(F.col("wanted") + uniform("draw"))
-    turns = drawn.where(count > 0).withColumn("turn", F.explode(F.sequence(F.lit(1), count)))
-    length = F.ceil(_SHORTEST_PASSAGE * F.pow(_LONGEST_PASSAGE / _SHORTEST_PASSAGE, uniform("draw", "turn")))
-    start = F.floor(uniform("turn", "draw") * F.greatest(F.length("text") - length, F.lit(0)))
-    cut = F.concat(F.lit(" "), "text", F.lit(" ")).substr(start.cast("int") + 1, length.cast("int") + 2)
-    whole_words = F.nullif(F.trim(F.regexp_extract(cut, r"(?s)\s(.*)\s", 1)), F.lit(""))
-    passages = turns.select(
-        "lang",
-        F.coalesce(whole_words, cut).alias("passage"),
-        (uniform("text") < 0.1).alias("calibrates"),
-        F.xxhash64("draw", "turn", "lang").alias("order"),
-    )
-    return passages.where(F.col("passage").rlike(r"\p{L}")).orderBy("order").limit(settings.most_passages).toArrow()
+    seed = F.xxhash64("doc_id", "text", F.lit(settings.seed))
+    count = F.floor(F.least(per_document, F.octet_length("text") / _SHORTEST_PASSAGE + 1) + uniform(seed))
+    drawn = labelled.join(broadcast_if_small(sizes), "lang").where(count > 0)
+    cut = over_texts(_cut_passages, "array<string>", whole_text(), count, seed).alias("cut")
+    listed = drawn.select("lang", (uniform("text") < 0.1).alias("calibrates"), seed.alias("seed"), cut)
+    passages = listed.select("lang", "calibrates", "seed", F.posexplode("cut").alias("turn", "passage"))
+    lettered = passages.where(F.col("passage").rlike(r"\p{L}"))
+    return lettered.orderBy(F.xxhash64("seed", "turn", "lang")).limit(settings.most_passages).toArrow()
+
+
+def _mini_batch(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets that some texts use, and the filled cells of the matrix of each text's share in each of them."""
+    words = _words(texts)
+    buckets, bounds = _subwords(words.vocabulary.take(words.ids), bucket_bits)
+    used, column = np.unique(buckets, return_inverse=True)
+    cells, counts = np.unique(owners(bounds[words.bounds]) * len(used) + column, return_counts=True)
+    shares = counts / np.diff(bounds[words.bounds])[cells // len(used)]
+    return used.astype(np.int32), cells.astype(np.int32), shares.astype(np.float32)
 
 
 def _descend(model: LanguageModel, texts: pa.Array, labels: np.ndarray, settings: LanguageSettings) -> None:
     """Train the model's two matrices in place, in mini-batches at a rate that falls to zero."""
+    parts = [slice(start, start + settings.batch_size) for start in range(0, len(labels), settings.batch_size)]
+    batches = [(labels[part], *_mini_batch(texts[part], settings.bucket_bits)) for part in parts]
     random = np.random.default_rng(settings.seed)
-    order = np.concatenate([random.permutation(len(labels)) for _ in range(settings.epochs)])
-    for done in range(0, len(order), settings.batch_size):
-        batch = order[done : done + settings.batch_size]
-        words = _words(texts.take(batch))
-        buckets, bounds = _subwords(words.vocabulary.take(words.ids), settings.bucket_bits)
-        text = owners(bounds[words.bounds])
-        used, column = np.unique(buckets, return_inverse=True)
-        counts = np.bincount(text * len(used) + column, minlength=len(batch) * len(used)).reshape(len(batch), -1)
-        sizes = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        shares = (counts / sizes).astype(np.float32)
-
+    order = np.concatenate([random.permutation(len(batches)) for _ in range(settings.epochs)])
+    for done, number in enumerate(order):
+        right, used, cells, filled = batches[number]
+        shares = np.zeros((len(right), len(used)), np.float32)
+        shares.ravel()[cells] = filled
         hidden = shares @ model.embeddings[used]
         error = _softmax(hidden @ model.output)
-        error[np.arange(len(batch)), labels[batch]] -= 1
+        error[np.arange(len(right)), right] -= 1
         error *= settings.learning_rate * (1 - done / len(order))
         model.embeddings[used] -= shares.T @ (error @ model.output.T)
-        model.output[:] -= hidden.T @ error / len(batch)
+        model.output[:] -= hidden.T @ error / len(right)
 
 
 def _calibrated(model: LanguageModel, texts: pa.Array, labels: np.ndarray, precision: float) -> LanguageModel:
