@@ -7,7 +7,6 @@ more, are the window's *core*.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import xxhash
@@ -19,10 +18,10 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
-def fingerprints(data: bytes, spans: list[tuple[int, int]]) -> np.ndarray:
+def fingerprints(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A non-negative 63-bit hash of each span."""
-    hashes = np.array([xxhash.xxh3_64_intdigest(data[start:end]) for start, end in spans], np.uint64)
-    return (hashes >> 1).view(np.int64)
+    spans = map(data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    return (np.fromiter(map(xxhash.xxh3_64_intdigest, spans), np.uint64, len(starts)) >> 1).view(np.int64)
 
 
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +66,7 @@ class Phrasing:
             chosen_from.append(start + changes)
             previous = chosen[-1]
         cuts, chosen_from = (np.concatenate([*bounds, [len(data)]]) for bounds in (cuts, chosen_from))
-        return fingerprints(data, list(pairwise(cuts.tolist()))), cuts, chosen_from
+        return fingerprints(data, cuts[:-1], cuts[1:]), cuts, chosen_from
 
     def _choose(self, data: bytes) -> np.ndarray:
         """The leftmost position of least hash in each group, by minima over doubling widths."""

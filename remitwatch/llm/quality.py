@@ -18,6 +18,7 @@ from remitwatch.llm.texts import (
     Words,
     byte_set,
     lists_of,
+    numbered,
     over_texts,
     owners,
     struct_of,
@@ -53,11 +54,6 @@ _REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_word
 _VERDICT = "".join(f"{name} bigint, " for name in _REPORTED) + "base_failed boolean, kept boolean, quality_score double"
 
 
-def _numbered(values: np.ndarray) -> np.ndarray:
-    """Small numbers that are equal exactly where ``values`` are."""
-    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
-
-
 def _count_lines(text: bytes) -> tuple[int, int]:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines), len(lines) - len(set(lines))
@@ -73,10 +69,10 @@ def _count(texts: pa.Array) -> dict[str, np.ndarray]:
     counts["n_lines"], counts["n_dup_lines"] = map(np.array, zip(*lines))
 
     text_of, size = owners(words.bounds), len(words.vocabulary)
-    singles = _numbered(text_of * size + words.ids)
+    singles = numbered(text_of * size + words.ids)
     counts["n_distinct"] = np.rint(sums(1 / np.bincount(singles)[singles], words.bounds))
     starts = np.flatnonzero(text_of[:-2] == text_of[2:])
-    windows = _numbered(_numbered(singles[starts] * size + words.ids[starts + 1]) * size + words.ids[starts + 2])
+    windows = numbered(numbered(singles[starts] * size + words.ids[starts + 1]) * size + words.ids[starts + 2])
     repeated = np.zeros(len(text_of), bool)
     repeated[starts[np.bincount(windows)[windows] > 1, None] + np.arange(3)] = True
     counts["n_repeat_words"] = sums(repeated, words.bounds)

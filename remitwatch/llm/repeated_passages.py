@@ -20,16 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitwatch.llm.phrases import Phrasing, fingerprints, merged_spans
-from remitwatch.llm.rows import ROW_KEY, row_key, spare_name, with_fields
+from remitwatch.llm.phrases import Phrasing, merged_spans
+from remitwatch.llm.rows import ROW_KEY, narrowed, row_key, spare_name, with_fields
+from remitwatch.llm.single_windows import single_windows
 from remitwatch.llm.suffix_array import in_position_order, longest_repeats
-from remitwatch.llm.texts import bounds_of, chunks, lists_of, over_texts, owners, scramble, struct_of
+from remitwatch.llm.texts import bounds_of, lists_of, over_texts, ranges, scramble, struct_of
 from remitwatch.operators.skew import broadcast_if_small, lookup
 from remitwatch.storage import Scratch
 
 _SPANS = "array<struct<start bigint, end bigint>>"
 _CANDIDATES = "array<struct<start bigint, end bigint, core bigint, undecided boolean>>"
-_RANGES_PER_BATCH = 2_000
 
 
 def _arrays(lists: pa.Array) -> Iterator[np.ndarray]:
@@ -47,13 +47,6 @@ def _struct_lists(rows: list[tuple[np.ndarray, ...]], *names: str) -> pa.Array:
     return lists_of(structs, bounds_of([len(row[0]) for row in rows]))
 
 
-def _positions(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every position in some ranges, and the number of its range."""
-    bounds = bounds_of(ends - starts)
-    owner = owners(bounds)
-    return np.arange(len(owner)) + (starts - bounds[:-1])[owner], owner
-
-
 def _parsed(phrasing: Phrasing) -> Column:
     def parse(texts: pa.Array) -> pa.Array:
         columns = zip(*map(phrasing.parse, texts.to_pylist()))
@@ -116,43 +109,37 @@ def _resolved(phrasing: Phrasing, depth: int) -> Column:
     return resolve("names", "cuts", "chosen_from", "runs")
 
 
-def _single_windows(texts: DataFrame, resolved: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """Per ``row``, the ``singles``: starts of undecided windows that turn out to occur nowhere else."""
+def _snippets(texts: DataFrame, resolved: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """The bytes behind all undecided windows, and behind every other window with one of their cores."""
     candidates = resolved.select(ROW_KEY, "row", F.inline("candidates"))
-    asked = candidates.join(candidates.where("undecided").select("core").distinct(), "core", "semi")
-    listed = F.collect_list(F.struct("start", "end", "core", "undecided")).alias("ranges")
-    ranges = scratch.keep(asked.groupBy(ROW_KEY, "row").agg(listed))
-
-    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in chunks(batch["bytes"])):
-            data, offsets = b"".join(rows["bytes"].to_pylist()), bounds_of(rows["size"].to_numpy())
-            holders, all_ranges = rows["ranges"].value_parent_indices().to_numpy(), rows["ranges"].flatten()
-            for first in range(0, len(all_ranges), _RANGES_PER_BATCH):
-                start, end, core, undecided = all_ranges.slice(first, _RANGES_PER_BATCH).flatten()
-                position, owner = _positions(start.to_numpy(), end.to_numpy())
-                holder = holders[first + owner]
-                prints = fingerprints(data, [(at, at + window) for at in (offsets[holder] + position).tolist()])
-                columns = [core.take(owner), prints, rows["row"].take(holder), position, undecided.take(owner)]
-                yield pa.record_batch(columns, ["core", "print", "row", "position", "undecided"])
-
-    wanted = texts.join(broadcast_if_small(ranges), ROW_KEY).select("row", "ranges", "bytes", "size")
-    windows = wanted.mapInArrow(fingerprint, "core bigint, print bigint, row bigint, position bigint, undecided boolean")
-    only = (F.max(name).alias(name) for name in ("row", "position", "undecided"))
-    singles = windows.groupBy("core", "print").agg(F.count("*").alias("count"), *only).where("count = 1 AND undecided")
-    return singles.repartition("row").groupBy("row").agg(F.collect_list("position").alias("singles"))
+    cores = candidates.groupBy("core").agg(F.count("*").alias("peers"), F.max("undecided").alias("open"))
+    needed = candidates.join(scratch.keep(cores.where("open")), "core")
+    listed = F.collect_list(F.struct("start", "end", "core", "peers", F.col("undecided").alias("asked")))
+    wanted = scratch.keep(needed.groupBy(ROW_KEY, "row").agg(listed.alias("of")))
+
+    def cut(batch: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        rows = zip(batch.to_pylist(), map(zip, starts.to_pylist(), ends.to_pylist()))
+        snippets = [[data[start : end + window - 1] for start, end in spans] for data, spans in rows]
+        return pa.array(snippets, pa.list_(pa.binary()))
+
+    snippets = over_texts(cut, "array<binary>", F.col("bytes"), "of.start", "of.end").alias("snippet")
+    joined = narrowed(texts, wanted, ROW_KEY).join(wanted, ROW_KEY).select("row", "of", snippets)
+    return joined.select("row", F.inline(F.arrays_zip("of", "snippet"))).select("row", "of.*", "snippet")
 
 
 def _removed_spans(window: int) -> Column:
-    def spans_of_one(sure: pa.ListScalar, candidates: pa.ListScalar, singles: np.ndarray) -> tuple:
-        (sure_start, sure_end), (start, end, _, undecided) = _fields(sure), _fields(candidates)
-        repeated = np.setdiff1d(_positions(start[undecided], end[undecided])[0], singles, assume_unique=True)
-        return merged_spans(np.append(sure_start, repeated), np.append(sure_end, repeated + window))
+    """The sure spans together with every undecided window that is not single."""
+
+    def spans_of_one(sure: pa.ListScalar, undecided: pa.ListScalar, singles: pa.ListScalar) -> tuple:
+        (asked, _), (single, _) = ranges(*_fields(undecided)[:2]), ranges(*_fields(singles))
+        repeated, (start, end) = np.setdiff1d(asked, single, assume_unique=True), _fields(sure)
+        return merged_spans(np.append(start, repeated), np.append(end, repeated + window))
 
     @F.arrow_udf(_SPANS)
-    def spans(sure: pa.Array, candidates: pa.Array, singles: pa.Array) -> pa.Array:
-        return _struct_lists(list(map(spans_of_one, sure, candidates, _arrays(singles))), "start", "end")
+    def spans(sure: pa.Array, undecided: pa.Array, singles: pa.Array) -> pa.Array:
+        return _struct_lists(list(map(spans_of_one, sure, undecided, singles)), "start", "end")
 
-    return spans("sure", "candidates", F.coalesce("singles", F.array()))
+    return spans("sure", "undecided", F.coalesce("singles", F.array()))
 
 
 def _cut_out(texts: pa.Array, removed: pa.Array) -> pa.Array:
@@ -180,13 +167,18 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, depth: int =
 
     parsed = texts.select(ROW_KEY, F.monotonically_increasing_id().alias("row"), _parsed(phrasing).alias("parse"))
     parses = scratch.keep(parsed.select(ROW_KEY, "row", "parse.*"))
-    matched = parses.join(_matched_runs(parses, phrasing, depth, scratch), "row")
-    found = matched.select(ROW_KEY, "row", _resolved(phrasing, depth).alias("found")).dropDuplicates([ROW_KEY])
-    resolved = scratch.keep_only(found.select(ROW_KEY, "row", "found.*"))
-    checked = resolved.join(_single_windows(texts, resolved, min_bytes, scratch), "row", "left")
+    matched = _matched_runs(parses, phrasing, depth, scratch)
+    found = narrowed(parses, matched, "row").join(matched, "row").withColumn("found", _resolved(phrasing, depth))
+    resolved = scratch.keep_only(found.select(ROW_KEY, "row", "found.*").dropDuplicates([ROW_KEY]))
+
+    singles = single_windows(_snippets(texts, resolved, min_bytes, scratch), min_bytes)
+    listed = singles.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("singles"))
+    undecided = F.filter("candidates", lambda windows: windows["undecided"]).alias("undecided")
+    checked = resolved.select(ROW_KEY, "row", "sure", undecided).join(listed, "row", "left")
     spans = scratch.keep_only(checked.select(ROW_KEY, _removed_spans(min_bytes).alias("spans")))
 
     holder = spare_name(docs, "repeats")
-    joined = docs.join(broadcast_if_small(spans.select(F.struct("*").alias(holder))), key == F.col(holder)[ROW_KEY], "left")
+    held = broadcast_if_small(spans.select(F.struct("*").alias(holder)))
+    joined = docs.join(held, key == F.col(holder)[ROW_KEY], "left")
     removed = F.coalesce(F.col(holder)["spans"], F.array())
     return with_fields(joined, over_texts(_cut_out, f"removed {_SPANS}, kept_bytes binary", data, removed)).drop(holder)

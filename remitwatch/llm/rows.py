@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitwatch.operators.skew import PIECES_PER_TASK, shuffle_tasks
+from remitwatch.operators.skew import PIECES_PER_TASK, having_keys_of, shuffle_tasks, volume_of
 from remitwatch.storage import quoted
 
 ROW_KEY = "row_key"
@@ -51,6 +51,11 @@ def repeat_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return distinct.join(times, ROW_KEY).select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
+def narrowed(table: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """``table`` ready for an inner join with the stored ``few``: without the other keys, if theirs fit a broadcast."""
+    return having_keys_of(table, few, [key]) if volume_of(few.select(key)).fits_broadcast else table
+
+
 def uniform(*seeds: Column | str) -> Column:
     """A number in [0, 1) that looks random but is the same whenever a task is repeated."""
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(1 << 53)

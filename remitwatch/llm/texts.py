@@ -71,6 +71,13 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number in some ranges, and which range it is in."""
+    bounds = bounds_of(ends - starts)
+    owner = owners(bounds)
+    return np.arange(len(owner)) + (starts - bounds[:-1])[owner], owner
+
+
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The total of each stretch of ``values``, which is 0 for an empty one."""
     totals = np.zeros(len(bounds) - 1, np.float64 if values.dtype.kind == "f" else np.int64)
@@ -79,6 +86,11 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return totals
 
 
+def numbered(values: np.ndarray | pa.Array) -> np.ndarray:
+    """Numbers that are equal exactly where ``values`` are, and count up from 0 in order of first appearance."""
+    return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection of 64-bit words under which related inputs look unrelated."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
