@@ -96,8 +96,8 @@ class Corpus:
         The budget is shared by weight. What a source cannot supply within its epochs is shared among the others,
         until none is above its limit. A source without a positive weight gets nothing.
         """
-        given = _keyed(weights.where("weight > 0").groupBy("source").agg(F.sum("weight").cast("double").alias("weight")))
-        weighted = _keyed(self.sources).join(given, _SOURCE_KEY, "left").fillna(0, ["weight"])
+        given = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
+        weighted = _keyed(self.sources).join(_keyed(given), _SOURCE_KEY, "left").fillna(0, ["weight"])
         sources, measured = self._scratch.measured(weighted, words=F.sum("source_size"))
         budget = settings.budget * (measured["words"] or 0)
         limit, weight = float(settings.most_epochs) * F.col("source_size"), F.col("weight")
@@ -105,7 +105,8 @@ class Corpus:
         words_per_weight = 0.0
         while True:
             full = limit <= words_per_weight * weight
-            spent, free = sources.where(weight > 0).agg(F.sum(F.when(full, limit)), F.sum(F.when(~full, weight))).first()
+            totals = F.sum(F.when(full, limit)), F.sum(F.when(~full, weight))
+            spent, free = sources.where(weight > 0).agg(*totals).first()
             raised = (budget - (spent or 0)) / free if free else 0.0
             if raised <= words_per_weight:
                 target = F.least(limit, words_per_weight * weight).alias("target")

@@ -72,7 +72,8 @@ def _rank_sample(sequences: DataFrame, depth: int, scratch: Scratch) -> DataFram
     following = _at("symbols", 1).alias("second"), _at("symbols", 2).alias("third")
     triples = symbols.where(_is_sampled()).select(*_SUFFIX, "first", *following)
     distinct = triples.groupBy(*_TRIPLE).count().orderBy(*_TRIPLE)
-    names, measured = scratch.measured(distinct.withColumn("rank", F.monotonically_increasing_id()), most=F.max("count"))
+    numbered = distinct.withColumn("rank", F.monotonically_increasing_id())
+    names, measured = scratch.measured(numbered, most=F.max("count"))
     named = triples.join(names, _TRIPLE).select(*_SUFFIX, "rank")
     if depth <= 3 or (measured["most"] or 0) <= 1:
         return named
