@@ -61,6 +61,12 @@ def uniform(*seeds: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(1 << 53)
 
 
+def drawn(rows: DataFrame, size: int, most: int, *seeds: str) -> DataFrame:
+    """At most ``most`` of about ``size`` rows, by hash. Few others get as far as the task that picks them."""
+    draw = uniform(*seeds)
+    return rows.where(draw * size < 2 * most + 100).orderBy(draw).limit(most)
+
+
 def with_offset(
     rows: DataFrame, name: str, weight: Column, groups: Sequence[str], place: Column, ties: Sequence[Column | str] = ()
 ) -> DataFrame:
@@ -86,6 +92,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     """
     valid = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
     agreed = valid.groupBy("doc_id").agg(F.avg(label).alias("label")).where(F.col("label").isin(0, 1))
-    drawn = agreed.orderBy(F.xxhash64("doc_id")).limit(most)
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn(agreed, agreed.count(), most, "doc_id")), "doc_id")
     return texts.select(whole_text().alias("text"), F.col("label").cast("int"))

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from remitwatch.llm.rows import drawn
 from remitwatch.operators.skew import pieces_for
 from remitwatch.storage import Scratch
 
@@ -102,8 +103,8 @@ def rank_suffixes(sequences: DataFrame, depth: int, scratch: Scratch) -> DataFra
 
     ranks_ahead = (rank_at(step).alias(name) for step, name in enumerate(["rank", "next_rank", "later_rank"]))
     suffixes, size = scratch.counted(symbols.select(*_SUFFIX, "first", _at("symbols", 1).alias("second"), *ranks_ahead))
-    drawn = suffixes.where(_is_sampled()).orderBy(F.xxhash64(*_SUFFIX))
-    splitters = drawn.limit(pieces_for(sequences.sparkSession, size)).toArrow().to_pandas()
+    buckets = pieces_for(sequences.sparkSession, size)
+    splitters = drawn(suffixes.where(_is_sampled()), 2 * size // 3, buckets, *_SUFFIX).toArrow().to_pandas()
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (batch.assign(bucket=_sample_up_to(batch, splitters)) for batch in batches)

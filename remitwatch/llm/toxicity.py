@@ -60,6 +60,10 @@ class ToxicitySettings:
     significance: float = 0.05
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words.of(only_letters_and_digits(texts), _WORD_BYTES)
+
+
 def _forms(words: pa.Array, length: int | None) -> pa.Array:
     return words if length is None else pc.utf8_slice_codeunits(words, 0, length)
 
@@ -141,22 +145,26 @@ def _family(texts: pa.Array) -> pa.Array:
     return pa.array(least)
 
 
+def _form_counts(rows: pa.RecordBatch, cells: list[str]) -> Iterator[pa.RecordBatch]:
+    words = _words(rows["text"])
+    lowered, text = pc.utf8_lower(words.vocabulary).cast(pa.string()), owners(words.bounds)
+    cell = 2 * rows["fold"].to_numpy() + rows["label"].to_numpy()
+    for level, length in enumerate(_FORM_LENGTHS):
+        forms = _forms(lowered, length).dictionary_encode()
+        size = len(forms.dictionary)
+        holder, form = np.divmod(pc.unique(text * size + forms.indices.to_numpy()[words.ids]).to_numpy(), size)
+        counts = np.bincount(cell[holder] * size + form, minlength=len(cells) * size).reshape(len(cells), size)
+        yield pa.record_batch([np.full(size, level), forms.dictionary, *counts], ["level", "form", *cells])
+
+
 def _count_forms(examples: DataFrame, settings: ToxicitySettings) -> pa.Table:
     """For the commonest forms, the number of texts that have them in each ``2 * fold + label``."""
     cells = [f"texts_{cell}" for cell in range(2 * settings.folds)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in chunks(batch["text"])):
-            words = Words.of(only_letters_and_digits(rows["text"]), _WORD_BYTES)
-            lowered, text = pc.utf8_lower(words.vocabulary).cast(pa.string()), owners(words.bounds)
-            cell = 2 * rows["fold"].to_numpy() + rows["label"].to_numpy()
-            for level, length in enumerate(_FORM_LENGTHS):
-                forms = _forms(lowered, length).dictionary_encode()
-                size = len(forms.dictionary)
-                present = pc.unique(pa.array(text * size + forms.indices.to_numpy()[words.ids])).to_numpy()
-                holder, form = np.divmod(present, size)
-                counts = np.bincount(cell[holder] * size + form, minlength=len(cells) * size).reshape(len(cells), size)
-                yield pa.record_batch([np.full(size, level), forms.dictionary, *counts], ["level", "form", *cells])
+        for batch in batches:
+            for part in chunks(batch["text"]):
+                yield from _form_counts(batch[part], cells)
 
     partial = examples.mapInArrow(count, ", ".join(["level bigint", "form string", *(f"{c} bigint" for c in cells)]))
     totals = partial.groupBy("level", "form").agg(*(F.sum(cell).alias(cell) for cell in cells))
@@ -193,7 +201,7 @@ def _held_out_segments(examples: DataFrame, lexicons: list[Lexicon]) -> DataFram
             for fold, lexicon in enumerate(lexicons):
                 own = batch.filter(pc.equal(batch["fold"], fold))
                 for rows in (own[part] for part in chunks(own["text"])):
-                    words = Words.of(only_letters_and_digits(rows["text"]), _WORD_BYTES)
+                    words = _words(rows["text"])
                     bounds, _, _, scores = lexicon.segments(words)
                     columns = [rows["family"], rows["label"], np.diff(words.bounds), lists_of(scores, bounds)]
                     yield pa.record_batch(columns, ["family", "label", "words", "scores"])
