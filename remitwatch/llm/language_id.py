@@ -36,7 +36,7 @@ _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """At most ``most_passages`` of up to 256 characters reach the driver, about equally many per language.
+    """At most ``most_passages`` of up to 256 characters are collected, about equally many per language.
 
     One document in ten is kept for calibration, where the accepted answers must reach ``precision``.
     """

@@ -1,6 +1,6 @@
 """Packing documents into token sequences by shortest-pack-first histogram packing.
 
-Only the histogram of piece lengths reaches the driver. It yields a few thousand *patterns* at most, however
+Only the histogram of piece lengths is collected. It yields a few thousand *patterns* at most, however
 large the corpus is, and each piece finds its place in them by its rank among the pieces of its length (Krell et
 al., "Efficient sequence packing without cross-contamination", 2021).
 """

@@ -103,7 +103,7 @@ def fit_quality_model(
 ) -> Forest:
     """Learn ``labels.quality`` (1 is good) from at most ``most_examples`` distinct labelled texts.
 
-    Only their features reach the driver. Without any label the model keeps whatever passes the fixed rules.
+    Only their features are collected. Without any label the model keeps whatever passes the fixed rules.
     """
 
     def describe(texts: pa.Array) -> pa.Array:

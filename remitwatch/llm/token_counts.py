@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitwatch.llm.rows import whole_text, with_fields
-from remitwatch.llm.texts import bounds_of, lists_of, over_texts, owners, struct_of
+from remitwatch.llm.texts import bounds_of, lists_of, over_texts, ranges, struct_of
 from remitwatch.llm.tokens import Encoder
 from remitwatch.storage import quoted
 
@@ -44,9 +44,7 @@ def attribute(
     (token_start, token_end), (start, end) = tokens, sections
     first = np.searchsorted(token_end, start, "right")
     matches = np.where(end > start, np.maximum(np.searchsorted(token_start, end) - first, 0), 0)
-    pair_bounds = bounds_of(matches)
-    section = owners(pair_bounds)
-    token = np.arange(len(section)) + (first - pair_bounds[:-1])[section]
+    token, section = ranges(first, first + matches)
     low, high = token_start[token], token_end[token]
     overlap = np.minimum(high, end[section]) - np.maximum(low, start[section])
 
