@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages of `remitwatch.llm`.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
-rows of ``docs`` with their columns unchanged, extra ones included. Null and empty texts fail the first stage, though
-every later one accepts them; of repeated rows the second stage keeps one; an empty table stays empty throughout.
+rows of ``docs`` with their columns unchanged, extra ones included. A null ``doc_id`` loses every tie, and an
+empty table stays empty throughout.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +19,43 @@ from remitwatch.storage import Scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the fixed rules or the trees reject. The trees learn from the folder's labelled documents."""
+    """Drop what the fixed rules or the trees reject. The trees learn from the folder's labelled documents.
+
+    Null and empty texts go. Each row is judged alone on its whole text, so repeated rows share their fate.
+    """
     return drop_low_quality(docs, fit_quality_model(read_documents(spark, sf_dir), read_labels(spark, sf_dir)))
 
 
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of those that differ only in white space."""
+    """Keep one document of those that differ only in white space.
+
+    The longest stays, then the smallest ``doc_id``, and of repeated rows one. Null and blank texts are all equal.
+    """
     return drop_exact_copies(docs, DigestIndex(spark), batch=sf_dir)
 
 
 def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies."""
+    """Keep one document of each class of near copies.
+
+    The smallest ``doc_id`` stays, and of repeated rows one. All texts without a word form a single class.
+    """
     return drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document comes out twice, once or not at all."""
+    """Bring the sources to their weights: a document comes out twice, once or not at all.
+
+    Null is a source of its own, a text without words is never taken, and repeated rows are drawn separately.
+    """
     corpus = Corpus(docs)
     return corpus.documents(corpus.schedule(corpus.targets(rotating_weights(corpus.sources))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, their checksum, and its place in a sequence."""
+    """One row per piece of a document: its token ids, their checksum, and its place in a sequence.
+
+    A null or empty text is one end token, a long one is cut, and a repeated row is packed each time.
+    """
     return place_pieces(cut_pieces(docs, Encoder.load())).withColumn("ids_crc32", F.crc32("ids"))
 
 
