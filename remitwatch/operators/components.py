@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitwatch.operators.skew import lookup
+from remitwatch.operators.skew import lookup, tasks_for
 from remitwatch.storage import Scratch
 
+LINKS_PER_TASK = 25_000
+
 
 def connected_components(links: DataFrame, link_count: int, scratch: Scratch) -> DataFrame:
     """``(node, leader)`` for both ends of the stored, two-column ``links``; one member leads each component.
@@ -21,7 +23,8 @@ def connected_components(links: DataFrame, link_count: int, scratch: Scratch) ->
         both_ends = (leaders, ["node"]), (leaders.toDF("target", "other"), ["target"])
         between_groups = lookup(remaining, *both_ends, row_count=size).where(F.col("leader") != F.col("other"))
         merged = between_groups.select(F.least("leader", "other"), F.greatest("leader", "other")).distinct()
-        remaining, size = scratch.counted(merged.toDF("node", "target"))
+        tasks = tasks_for(links.sparkSession, size, LINKS_PER_TASK)
+        remaining, size = scratch.counted(merged.toDF("node", "target").coalesce(tasks))
 
     components, _ = steps.pop()
     for leaders, most_nodes in reversed(steps):

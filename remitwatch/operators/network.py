@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 from remitwatch.frames import union_all
 from remitwatch.functions.summaries import total
-from remitwatch.operators.components import connected_components
+from remitwatch.operators.components import LINKS_PER_TASK, connected_components
 from remitwatch.operators.inputs import LABEL
 from remitwatch.operators.skew import ROW_HASH, find_busy_keys, lookup, tasks_for, with_row_hash
 from remitwatch.storage import Scratch
 
 HOPS_PER_PRUNING = 8
 
-_LINKS_PER_TASK = 25_000
-
 
 def _links(transfers: DataFrame) -> DataFrame:
     """One row per directed pair, from ``account_id`` to ``target``, with its transfers and frauds."""
@@ -34,7 +32,7 @@ class _OutgoingLinks:
 
     def __init__(self, links: DataFrame, size: int) -> None:
         (self._busy,) = find_busy_keys((links, ["account_id"]))
-        keys, tasks = self._busy.piece_keys, tasks_for(links.sparkSession, size, _LINKS_PER_TASK)
+        keys, tasks = self._busy.piece_keys, tasks_for(links.sparkSession, size, LINKS_PER_TASK)
         dealt = self._busy.scatter(with_row_hash(links)).drop(ROW_HASH)
         self._links = dealt.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
