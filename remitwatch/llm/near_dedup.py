@@ -19,16 +19,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitwatch.llm.bag_minhash import Bags, band_keys
-from remitwatch.llm.rows import ROW_KEY, precedence, repeat_rows, row_key, uniform, whole_text
+from remitwatch.llm.rows import ROW_KEY, narrowed, precedence, repeat_rows, row_key, uniform, whole_text
 from remitwatch.llm.texts import Words, lists_of, over_texts, struct_of
 from remitwatch.operators.components import connected_components
-from remitwatch.operators.skew import broadcast_if_small, lookup
+from remitwatch.operators.skew import lookup, store_for_joins
 from remitwatch.storage import Scratch
 
 # Each pass of the exact search tries this many times more members of a bucket than the pass before.
-_PIVOT_GROWTH = 8
+_PIVOT_GROWTH = 16
 # Keeps rounding from dismissing a pair that lies exactly on the threshold.
 _SLACK = 1e-6
+_ENDS = ("node", "pivot")
 
 
 @dataclass(frozen=True)
@@ -59,23 +60,11 @@ def _bag(settings: NearSettings) -> Column:
     return over_texts(bag, "array<bigint>", whole_text())
 
 
-def _similarity(left: str, right: str) -> Column:
-    @F.arrow_udf("double")
-    def jaccard(bags: pa.Array, others: pa.Array) -> pa.Array:
-        shares = np.empty(len(bags))
-        for at, (bag, other) in enumerate(zip(bags, others)):
-            overlap = len(np.intersect1d(bag.values.to_numpy(), other.values.to_numpy(), assume_unique=True))
-            shares[at] = overlap / (len(bag) + len(other) - overlap)
-        return pa.array(shares)
-
-    return jaccard(left, right)
-
-
 class _Linker:
     """The ``component`` of each ``node`` that has a candidate, which grows as pairs are verified."""
 
-    def __init__(self, bags: DataFrame, node_count: int, threshold: float, scratch: Scratch) -> None:
-        self._bags, self._node_count, self._threshold, self._scratch = bags, node_count, threshold, scratch
+    def __init__(self, bags: DataFrame, threshold: float, scratch: Scratch) -> None:
+        self._bags, self._threshold, self._scratch = bags, threshold, scratch
         self.components = bags.select("node", F.col("node").alias("component"))
 
     def verify(self, pairs: DataFrame) -> None:
@@ -83,15 +72,18 @@ class _Linker:
         pairs, size = self._scratch.counted(pairs.select("node", "pivot").distinct())
         if not size:
             return
-        bags = self._bags.join(self.components, "node").select("node", "bag", "component")
-        ends = (bags, ["node"]), (bags.toDF("pivot", "pivot_bag", "pivot_component"), ["pivot"])
-        similar = lookup(pairs, *ends, row_count=size).where(_similarity("bag", "pivot_bag") >= self._threshold)
-        links, size = self._scratch.counted(similar.select("component", "pivot_component"))
+        bags = self._bags.select("node", "bag")
+        ends = [(narrowed(bags.toDF(end, f"{end}_bag"), pairs, end), [end]) for end in _ENDS]
+        overlap = F.size(F.array_intersect("node_bag", "pivot_bag"))
+        needed = self._overlap_needed(F.size("node_bag"), F.size("pivot_bag"))
+        similar = lookup(pairs, *ends, row_count=size).where(overlap >= needed)
+        labelled = similar.join(self.components, "node").join(self.components.toDF("pivot", "other"), "pivot")
+        links, size = self._scratch.counted(labelled.select("component", "other"))
         if size:
-            merged = connected_components(links, size, self._scratch).toDF("component", "leader")
-            moved = lookup(self.components, (merged, ["component"]), row_count=self._node_count)
+            merged, _ = store_for_joins(connected_components(links, size, self._scratch), self._scratch)
+            moved = self.components.join(merged.toDF("component", "leader"), "component", "left")
             relabelled = moved.select("node", F.coalesce("leader", "component").alias("component"))
-            self.components = self._scratch.keep(relabelled)
+            self.components, _ = store_for_joins(relabelled, self._scratch)
 
     def search_exactly(self, nodes: DataFrame) -> None:
         """Connect all of ``nodes`` that are similar, without comparing any two that are connected already.
@@ -99,15 +91,18 @@ class _Linker:
         In each pass some members of every open bucket, the pivots, meet the members of other components and
         leave. A large group of near copies closes its buckets after the first few.
         """
-        entries, pivots = self._scratch.keep(self._rarest_shingles(nodes)), _PIVOT_GROWTH
+        waiting, pivots = self._scratch.keep(self._rarest_shingles(nodes)), _PIVOT_GROWTH
         while True:
-            earlier = entries
-            entries, size = self._scratch.counted(self._in_open_buckets(entries.where(~F.col("is_pivot")), pivots))
-            self._scratch.release(earlier)
-            if not size:
+            labelled = waiting.join(self.components, "node")
+            buckets, any_open = store_for_joins(self._open_buckets(labelled), self._scratch)
+            if not any_open:
                 return
+            hopeful = F.col("rest") >= self._overlap_needed(F.col("size"), F.col("least_size"))
+            is_pivot = F.col("leads") & (uniform("node") * F.col("leaders") < pivots)
+            entries = labelled.join(buckets, "bucket").where(hopeful)
+            entries = self._scratch.keep(entries.withColumn("is_pivot", is_pivot))
             self.verify(self._meetings(entries))
-            pivots *= _PIVOT_GROWTH
+            waiting, pivots = entries.where("NOT is_pivot").select(*waiting.columns), pivots * _PIVOT_GROWTH
 
     def _overlap_needed(self, size: Column, other_size: Column) -> Column:
         return self._threshold / (1 + self._threshold) * (size + other_size) - _SLACK
@@ -118,31 +113,25 @@ class _Linker:
         ``rest`` counts the node's shared shingles that are no rarer, and so bounds that overlap. Of two similar
         nodes, the smaller one always ``leads`` there.
         """
-        bags = self._bags.join(self.components.join(nodes, "node", "semi"), "node")
-        size = F.col("size")
+        contested, _ = store_for_joins(nodes.join(self.components, "node"), self._scratch)
+        bags, size = self._bags.join(contested, "node"), F.col("size")
         shingles = bags.select("node", "component", "size", F.explode("bag").alias("bucket"))
-        spread = shingles.groupBy("bucket").agg(F.count("*").alias("holders"), _is_divided().alias("divided"))
+        shared, _ = store_for_joins(_divided_buckets(shingles, F.count("*").alias("holders")), self._scratch)
         commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
-        ranked = shingles.join(spread.where("divided"), "bucket").withColumn("rest", F.row_number().over(commonest_first))
+        ranked = shingles.join(shared, "bucket").withColumn("rest", F.row_number().over(commonest_first))
         leads = F.col("rest") >= self._overlap_needed(size, size)
         rarest = ranked.where(F.col("rest") >= self._threshold * size - _SLACK)
-        return rarest.select("bucket", "node", "size", "rest", leads.alias("leads"), F.lit(False).alias("is_pivot"))
+        return rarest.select("bucket", "node", "size", "rest", leads.alias("leads"))
 
-    def _in_open_buckets(self, entries: DataFrame, pivots: int) -> DataFrame:
-        """The entries that can still give a new link, with about ``pivots`` of each bucket's leaders marked."""
-        labelled = entries.select("bucket", "node", "size", "rest", "leads").join(self.components, "node")
-        parts = labelled.groupBy("bucket", "component").agg(
+    @staticmethod
+    def _open_buckets(entries: DataFrame) -> DataFrame:
+        """The buckets that can still give a new link, each with its ``largest`` component."""
+        parts = entries.groupBy("bucket", "component").agg(
             F.count("*").alias("members"), F.count_if("leads").alias("leaders"), F.min("size").alias("least_size")
         )
-        buckets = parts.groupBy("bucket").agg(
-            _is_divided().alias("divided"),
-            F.max(F.struct("members", "component"))["component"].alias("largest"),
-            F.sum("leaders").alias("leaders"),
-            F.min("least_size").alias("least_size"),
-        )
-        still_open = labelled.join(buckets.where("divided AND leaders > 0"), "bucket")
-        hopeful = still_open.where(F.col("rest") >= self._overlap_needed(F.col("size"), F.col("least_size")))
-        return hopeful.withColumn("is_pivot", F.col("leads") & (uniform("node") * F.col("leaders") < pivots))
+        largest = F.max(F.struct("members", "component"))["component"].alias("largest")
+        totals = F.sum("leaders").alias("leaders"), F.min("least_size").alias("least_size")
+        return _divided_buckets(parts, largest, *totals).where("leaders > 0")
 
     def _meetings(self, entries: DataFrame) -> DataFrame:
         """Pivots with the members of other components. The join key keeps the largest from meeting itself."""
@@ -157,8 +146,10 @@ class _Linker:
         return met.where(apart & reachable & once).select("node", F.col("other.node").alias("pivot"))
 
 
-def _is_divided() -> Column:
-    return F.min("component") != F.max("component")
+def _divided_buckets(entries: DataFrame, *aggregates: Column) -> DataFrame:
+    """The buckets with entries of more than one component."""
+    divided = (F.min("component") != F.max("component")).alias("divided")
+    return entries.groupBy("bucket").agg(divided, *aggregates).where("divided").drop("divided")
 
 
 def near_duplicate_classes(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
@@ -177,20 +168,19 @@ def near_duplicate_classes(docs: DataFrame, settings: NearSettings = NearSetting
 
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
-    shared = scratch.keep(buckets.where("members > 1"))
-    members = scratch.keep(banded.join(broadcast_if_small(shared), "bucket"))
+    shared, _ = store_for_joins(buckets.where("members > 1"), scratch)
+    members = scratch.keep(banded.join(shared, "bucket"))
 
-    wanted = scratch.keep(nodes.join(members.select("node").distinct(), "node").select(ROW_KEY, "node"))
-    texts = docs.select(row_key(docs), "text").join(broadcast_if_small(wanted), ROW_KEY).dropDuplicates(["node"])
+    wanted, _ = store_for_joins(nodes.join(members.select("node").distinct(), "node").select(ROW_KEY, "node"), scratch)
+    texts = docs.select(row_key(docs), "text").join(wanted, ROW_KEY).dropDuplicates(["node"])
     bags = texts.select("node", _bag(settings).alias("bag")).withColumn("size", F.size("bag").cast("bigint"))
-    linker = _Linker(*scratch.counted(bags), settings.threshold, scratch)
+    linker = _Linker(scratch.keep(bags), settings.threshold, scratch)
     linker.verify(members.where("node != pivot"))
 
-    crowded = members.where("members > 2 AND node != pivot").join(linker.components, "node")
-    unsettled = crowded.groupBy("bucket").agg(_is_divided().alias("divided")).where("divided")
-    contested, any_contested = scratch.counted(crowded.join(unsettled, "bucket").select("node").distinct())
-    if any_contested:
-        linker.search_exactly(contested)
+    crowded = members.where("members > 2 AND node != pivot")
+    unsettled, any_unsettled = store_for_joins(_divided_buckets(crowded.join(linker.components, "node")), scratch)
+    if any_unsettled:
+        linker.search_exactly(crowded.join(unsettled, "bucket").select("node").distinct())
 
     linked = nodes.join(linker.components, "node", "left")
     labels = linked.select("digest", F.coalesce("component", "node").alias("component"))
