@@ -56,11 +56,12 @@ def _parsed(phrasing: Phrasing) -> Column:
     return over_texts(parse, "names array<bigint>, cuts array<bigint>, chosen_from array<bigint>", F.col("bytes"))
 
 
-def _recurring_runs(parses: DataFrame, phrasing: Phrasing) -> DataFrame:
+def _recurring_runs(parses: DataFrame, phrasing: Phrasing, scratch: Scratch) -> DataFrame:
     """The maximal runs of recurring phrases that can hold a core: ``row``, ``first`` phrase and ``symbols``."""
     phrases = parses.select("row", "cuts", F.posexplode("names").alias("position", "name"))
     size = F.get("cuts", F.col("position") + 1) - F.get("cuts", F.col("position"))
-    recurring = phrases.groupBy("name").count().where("count > 1").hint("shuffle_hash")
+    # Spark splits the rows of a very common phrase only if the other side of the join is no aggregate.
+    recurring = scratch.keep(phrases.groupBy("name").count().where("count > 1").select("name")).hint("shuffle_hash")
     kept = phrases.select("row", "position", "name", size.alias("size")).join(recurring, "name", "semi")
     run = F.expr("position - row_number() OVER (PARTITION BY row ORDER BY position)")
     runs = kept.withColumn("run", run).groupBy("row", "run")
@@ -71,7 +72,7 @@ def _recurring_runs(parses: DataFrame, phrasing: Phrasing) -> DataFrame:
 def _matched_runs(parses: DataFrame, phrasing: Phrasing, depth: int, scratch: Scratch) -> DataFrame:
     """Per ``row``, its ``runs`` with the length of the longest repeat at each of their phrases."""
     sorting = Scratch(parses.sparkSession, "suffix-array")
-    runs, size = sorting.counted(_recurring_runs(parses, phrasing))
+    runs, size = sorting.counted(_recurring_runs(parses, phrasing, sorting))
     copies = runs.groupBy("symbols").agg(F.sequence(F.lit(1), F.least(F.count("*"), F.lit(2))).alias("copies"))
     entered = copies.select("symbols", F.explode("copies").alias("copy"))
     sequences = sorting.keep(entered.withColumn("sequence", F.monotonically_increasing_id()))
