@@ -13,6 +13,7 @@ A suffix array with a row per byte would move a hundred times the corpus. Its sy
 Names and fingerprints have 63 bits, and one matters only next to others that are equal too.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ from remitwatch.llm.texts import bounds_of, lists_of, over_texts, ranges, scramb
 from remitwatch.operators.skew import broadcast_if_small, lookup
 from remitwatch.storage import Scratch
 
+WINDOWS_PER_BLOCK = 1 << 16
+
 _SPANS = "array<struct<start bigint, end bigint>>"
 _CANDIDATES = "array<struct<start bigint, end bigint, core bigint, undecided boolean>>"
 
@@ -47,6 +50,15 @@ def _struct_lists(rows: list[tuple[np.ndarray, ...]], *names: str) -> pa.Array:
     return lists_of(structs, bounds_of([len(row[0]) for row in rows]))
 
 
+def _blocks(texts: DataFrame, window: int) -> DataFrame:
+    """Texts cut so that each window lies in exactly one ``block``, and no later row grows with a text's length."""
+    last_start = F.length("bytes") - window
+    offsets = F.explode(F.sequence(F.lit(0), last_start, F.lit(WINDOWS_PER_BLOCK)))
+    content = F.substring("bytes", F.col("offset") + 1, WINDOWS_PER_BLOCK + window - 1)
+    cut = texts.where(last_start >= 0).withColumn("offset", offsets)
+    return cut.select(F.struct(ROW_KEY, "offset").alias("block"), content.alias("bytes"))
+
+
 def _parsed(phrasing: Phrasing) -> Column:
     def parse(texts: pa.Array) -> pa.Array:
         columns = zip(*map(phrasing.parse, texts.to_pylist()))
@@ -110,22 +122,29 @@ def _resolved(phrasing: Phrasing, depth: int) -> Column:
     return resolve("names", "cuts", "chosen_from", "runs")
 
 
-def _snippets(texts: DataFrame, resolved: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+def _snippets(blocks: DataFrame, resolved: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """The bytes behind all undecided windows, and behind every other window with one of their cores."""
-    candidates = resolved.select(ROW_KEY, "row", F.inline("candidates"))
+    candidates = resolved.select("block", "row", F.inline("candidates"))
     cores = candidates.groupBy("core").agg(F.count("*").alias("peers"), F.max("undecided").alias("open"))
     needed = candidates.join(scratch.keep(cores.where("open")), "core")
     listed = F.collect_list(F.struct("start", "end", "core", "peers", F.col("undecided").alias("asked")))
-    wanted = scratch.keep(needed.groupBy(ROW_KEY, "row").agg(listed.alias("of")))
+    wanted = scratch.keep(needed.groupBy("block", "row").agg(listed.alias("of")))
+
+    def cut_one(data: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes | None]:
+        """Two copies of a snippet prove that none of its windows is single, so further ones stay behind."""
+        copies, snippets = Counter(), []
+        for start, end in zip(starts.tolist(), ends.tolist()):
+            snippet = data[start : end + window - 1]
+            copies[snippet] += 1
+            snippets.append(snippet if copies[snippet] <= 2 else None)
+        return snippets
 
     def cut(batch: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        rows = zip(batch.to_pylist(), map(zip, starts.to_pylist(), ends.to_pylist()))
-        snippets = [[data[start : end + window - 1] for start, end in spans] for data, spans in rows]
-        return pa.array(snippets, pa.list_(pa.binary()))
+        return pa.array(map(cut_one, batch.to_pylist(), _arrays(starts), _arrays(ends)), pa.list_(pa.binary()))
 
     snippets = over_texts(cut, "array<binary>", F.col("bytes"), "of.start", "of.end").alias("snippet")
-    joined = narrowed(texts, wanted, ROW_KEY).join(wanted, ROW_KEY).select("row", "of", snippets)
-    return joined.select("row", F.inline(F.arrays_zip("of", "snippet"))).select("row", "of.*", "snippet")
+    joined = narrowed(blocks, wanted, "block").join(wanted, "block").select("row", "of", snippets)
+    return joined.select("row", F.inline(F.arrays_zip("of", "snippet"))).select("row", "of.*", "snippet").dropna()
 
 
 def _removed_spans(window: int) -> Column:
@@ -140,15 +159,14 @@ def _removed_spans(window: int) -> Column:
     def spans(sure: pa.Array, undecided: pa.Array, singles: pa.Array) -> pa.Array:
         return _struct_lists(list(map(spans_of_one, sure, undecided, singles)), "start", "end")
 
-    return spans("sure", "undecided", F.coalesce("singles", F.array()))
+    return spans.asNondeterministic()("sure", "undecided", F.coalesce("singles", F.array()))
 
 
-def _cut_out(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    kept = []
-    for data, spans in zip(texts.to_pylist(), removed.to_pylist()):
-        edges = [0, *(edge for span in spans for edge in span.values()), len(data)]
-        kept.append(b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2])))
-    return struct_of(removed=removed, kept_bytes=pa.array(kept, pa.binary()))
+def _cut_out(texts: pa.Array, found: pa.Array) -> pa.Array:
+    removed, kept = [merged_spans(*_fields(spans)) for spans in found], []
+    for data, (starts, ends) in zip(texts.to_pylist(), removed):
+        kept.append(b"".join(data[start:end] for start, end in zip([0, *ends], [*starts, len(data)])))
+    return struct_of(removed=_struct_lists(removed, "start", "end"), kept_bytes=pa.array(kept, pa.binary()))
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, depth: int = 27) -> DataFrame:
@@ -163,20 +181,21 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, depth: int =
     """
     phrasing, scratch = Phrasing(min_bytes), Scratch(docs.sparkSession, "repeated-passages")
     key, data = row_key(docs.select("doc_id", "text")), F.coalesce("text", F.lit("")).cast("binary")
-    sized = docs.select(key, data.alias("bytes"), F.octet_length("text").alias("size"))
-    texts = sized.where(F.col("size") >= min_bytes)
+    blocks = _blocks(docs.select(key, data.alias("bytes")), min_bytes)
 
-    parsed = texts.select(ROW_KEY, F.monotonically_increasing_id().alias("row"), _parsed(phrasing).alias("parse"))
-    parses = scratch.keep(parsed.select(ROW_KEY, "row", "parse.*"))
+    parsed = blocks.select("block", F.monotonically_increasing_id().alias("row"), _parsed(phrasing).alias("parse"))
+    parses = scratch.keep(parsed.select("block", "row", "parse.*"))
     matched = _matched_runs(parses, phrasing, depth, scratch)
     found = narrowed(parses, matched, "row").join(matched, "row").withColumn("found", _resolved(phrasing, depth))
-    resolved = scratch.keep_only(found.select(ROW_KEY, "row", "found.*").dropDuplicates([ROW_KEY]))
+    resolved = scratch.keep_only(found.select("block", "row", "found.*").dropDuplicates(["block"]))
 
-    singles = single_windows(_snippets(texts, resolved, min_bytes, scratch), min_bytes)
+    singles = single_windows(_snippets(blocks, resolved, min_bytes, scratch), min_bytes)
     listed = singles.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("singles"))
     undecided = F.filter("candidates", lambda windows: windows["undecided"]).alias("undecided")
-    checked = resolved.select(ROW_KEY, "row", "sure", undecided).join(listed, "row", "left")
-    spans = scratch.keep_only(checked.select(ROW_KEY, _removed_spans(min_bytes).alias("spans")))
+    checked = resolved.select("block", "row", "sure", undecided).join(listed, "row", "left")
+    in_blocks = checked.select("block.*", _removed_spans(min_bytes).alias("spans")).select("*", F.inline("spans"))
+    in_text = F.struct(*((F.col(edge) + F.col("offset")).alias(edge) for edge in ("start", "end")))
+    spans = scratch.keep_only(in_blocks.groupBy(ROW_KEY).agg(F.collect_list(in_text).alias("spans")))
 
     holder = spare_name(docs, "repeats")
     held = broadcast_if_small(spans.select(F.struct("*").alias(holder)))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from remitwatch.frames import small_frame
-from remitwatch.llm import phrases, single_windows
+from remitwatch.llm import phrases, repeated_passages, single_windows
 from remitwatch.llm.repeated_passages import remove_repeated_passages
 from remitwatch.llm.suffix_array import longest_repeats, rank_suffixes
 from remitwatch.operators import skew
@@ -77,11 +77,18 @@ def test_passages_of_400_bytes_go_and_shorter_ones_stay_among_odd_rows(spark):
 def test_tangled_repeats_agree_with_brute_force_when_nothing_is_broadcast(spark, monkeypatch, width, depth):
     monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", -1)
     monkeypatch.setattr(single_windows, "SNIPPETS_PER_GROUP", 20)
+    monkeypatch.setattr(repeated_passages, "WINDOWS_PER_BLOCK", 70)
     chance = random.Random(width)
     blocks = ["".join(chance.choices("abé", k=chance.randrange(1, width))) for _ in range(8)] + ["a" * 30, "ab" * 12]
     texts = ["".join(chance.choice(blocks)[chance.randrange(2) :] for _ in range(number % 9)) for number in range(300)]
     _assert_exact(remove_repeated_passages(documents(spark, enumerate(texts)), width, depth), len(texts), width)
 
 
+def test_a_very_long_text_that_only_repeats_itself_loses_all_but_its_ends(spark):
+    docs = documents(spark, [(1, "<" + "a" * 1_000_000 + "|" + "word " * 200_000 + ">")])
+    (row,) = remove_repeated_passages(docs).collect()
+    assert (row.removed, row.kept_bytes) == ([(1, 1_000_001), (1_000_002, 2_000_002)], b"<|>")
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
