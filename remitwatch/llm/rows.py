@@ -20,7 +20,9 @@ def row_key(docs: DataFrame) -> Column:
     """A value that tells rows apart unless they agree in every column. It is never null."""
     columns = [F.col(quoted(name)) for name in docs.columns]
     content = F.xxhash64(*(part for column in columns for part in (column.isNull(), column.cast("string"))))
-    return F.struct("doc_id", content.alias("content")).alias(ROW_KEY)
+    # A stored key reads back with nullable fields, and a join between unlike types would shuffle once more.
+    as_stored = f"struct<doc_id: {docs.select('doc_id').dtypes[0][1]}, content: bigint>"
+    return F.struct("doc_id", content).cast(as_stored).alias(ROW_KEY)
 
 
 def precedence() -> list[Column]:

@@ -3,10 +3,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from remitwatch.llm.rows import with_offset
+from remitwatch.llm.rows import repeat_rows, row_key, with_offset
 from remitwatch.llm.texts import CHUNK_BYTES, Words, chunks
-from remitwatch.storage import session_settings
+from remitwatch.storage import materialize, session_settings
+from tests.comparison import executed_plan
 from tests.llm.brute_force import words_of
+from tests.llm.made_up import documents
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -29,3 +31,11 @@ def test_offsets_are_running_totals_however_finely_groups_are_cut(spark):
         with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
             summed = with_offset(rows, "before", F.col("id"), ["group"], F.expr("id DIV 2 / 150"), ["id"])
             assert dict(summed.select("id", "before").collect()) == expected
+
+
+def test_choosing_rows_shuffles_their_texts_only_once(spark):
+    docs = documents(spark, [(1, "a"), (1, "a"), (None, None)])
+    chosen = repeat_rows(docs, materialize(docs.select(row_key(docs)), "chosen"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert executed_plan(chosen).count(") Exchange") == 2
+    assert chosen.sort("doc_id").collect() == docs.sort("doc_id").collect()
