@@ -16,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SCRATCH_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 _SETTINGS_LOCK = threading.Lock()
 
