@@ -23,7 +23,7 @@ from remitwatch.settings import (
     TreeSettings,
 )
 from remitwatch.sources.logs import LogPaths
-from remitwatch.storage import store_counted
+from remitwatch.storage import require_replaceable, store_counted
 from remitwatch.workflows.inference import INFERENCE_STAGES, Inference
 from remitwatch.workflows.stages import Retries
 from remitwatch.workflows.training import TRAINING_STAGES, Training, evaluate_model
@@ -89,14 +89,14 @@ def _parser() -> argparse.ArgumentParser:
     _add_inputs(score)
     _add_stages(score, INFERENCE_STAGES)
     score.add_argument("--batch", required=True, help="the new transfers, Parquet or headed CSV")
-    score.add_argument("--output", required=True, help="the folder of CSV predictions to overwrite")
+    score.add_argument("--output", required=True, help="the folder of CSV predictions: new, or an earlier output")
     score.add_argument("--per-file", action="store_true", help="export each CSV file of the batch to its own folder")
 
     job = modes.add_parser("job", help="run one job over a data folder", epilog=f"jobs: {', '.join(sorted(JOBS))}")
     job.set_defaults(run=_job)
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("--data-dir", required=True, help="the folder of Parquet tables")
-    job.add_argument("--output", required=True, help="the Parquet table to overwrite with the job's result")
+    job.add_argument("--output", required=True, help="the Parquet table of the result: new, or an earlier output")
     job.add_argument("--set", type=_option, action="append", default=[], metavar="KEY=VALUE", help="a job option")
     return parser
 
@@ -168,6 +168,7 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> dict:
     if unknown := [key for key, _ in options.set if key not in defaults]:
         raise SystemExit(f"remitwatch: {options.name} has the options {list(defaults)}, not {unknown}")
     chosen = {key: _in_place_of(defaults[key], value) for key, value in options.set}
+    require_replaceable(spark, options.output)
     _, rows = store_counted(job(spark, options.data_dir, **chosen), options.output)
     return {"output": options.output, "rows": rows}
 

@@ -1,6 +1,7 @@
 """Working folders, stage tables and small JSON documents on the cluster's shared file system."""
 
 import json
+import re
 import tempfile
 import threading
 import uuid
@@ -8,11 +9,16 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from remitwatch.errors import DataError
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# How the data files of this library begin, which tells its own outputs from anybody else's.
+_FILE_PREFIX = "part-remitwatch"
+
 _SCRATCH_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -45,7 +51,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite the Parquet table at ``path`` and return it as read back."""
+    """Write the Parquet table at ``path``, `replacing` an earlier one, and return it as read back."""
     return _write_and_read(rows, path, partition_by, "static")
 
 
@@ -132,15 +138,32 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` holds a data file that this library did not write, as a mistyped output path would."""
+    if not exists(spark, path):
+        return
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    files = spark.read.load(literal, "binaryFile", recursiveFileLookup=True)
+    foreign = files.where(~F.col("_metadata.file_name").startswith(_FILE_PREFIX)).select("path").first()
+    if foreign:
+        raise DataError(f"{path} is no earlier output, since it holds {foreign.path}; name another folder")
+
+
+def replacing(rows: DataFrame, path: str, partition_mode: str = "static") -> DataFrameWriter:
+    """A writer for ``path`` that replaces an earlier output there, even a half-written one, but nothing else."""
+    require_replaceable(rows.sparkSession, path)
+    writer = rows.write.mode("overwrite").option("mapreduce.output.basename", _FILE_PREFIX)
+    return writer.option("partitionOverwriteMode", partition_mode)
+
+
 def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> DataFrame:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    writer.partitionBy(*partition_by).parquet(path)
+    replacing(rows, path, mode).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
 def write_reports(rows: DataFrame, path: str) -> None:
     """Overwrite a folder of JSON lines, one object per row, with nulls written out."""
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    replacing(rows, path).json(path, ignoreNullFields=False)
 
 
 def quoted(name: str) -> str:

@@ -2,7 +2,19 @@ from unittest.mock import Mock
 
 import pytest
 
-from remitwatch.storage import Scratch, content_stamp, exists, new_folder, read_json, shared_root, store, write_json
+from remitwatch.errors import DataError
+from remitwatch.sources.csv_export import write_csv
+from remitwatch.storage import (
+    Scratch,
+    content_stamp,
+    exists,
+    new_folder,
+    read_json,
+    shared_root,
+    store,
+    write_json,
+    write_reports,
+)
 
 
 def _session(master: str, setting: str | None) -> Mock:
@@ -61,3 +73,28 @@ def test_scratch_deletes_only_its_own_tables_and_leaves_the_settings(spark, tmp_
     scratch.release(foreign)
     assert all(files(foreign)) and not any(files(first)) and second.count() == 3
     assert spark.conf.get("spark.sql.parquet.compression.codec") == codec
+
+
+@pytest.mark.parametrize("write", [store, write_csv, write_reports])
+@pytest.mark.parametrize("target", ["logs [2024]", "logs [2024]/march/transfers.csv"])
+def test_an_output_never_replaces_somebody_elses_files(spark, tmp_path, write, target):
+    log = tmp_path / "logs [2024]/march/transfers.csv"
+    log.parent.mkdir(parents=True)
+    log.write_text("amount\n1")
+    with pytest.raises(DataError, match="transfers.csv"):
+        write(spark.range(3), f"{tmp_path}/{target}")
+    assert log.read_text() == "amount\n1"
+
+
+def test_a_table_that_another_spark_job_wrote_is_not_replaced(spark, tmp_path):
+    spark.range(5).write.parquet(f"{tmp_path}/log")
+    with pytest.raises(DataError, match="no earlier output"):
+        store(spark.range(3), f"{tmp_path}/log")
+    assert spark.read.parquet(f"{tmp_path}/log").count() == 5
+
+
+def test_an_output_replaces_an_empty_folder_and_earlier_outputs(spark, tmp_path):
+    write_csv(spark.range(5), str(tmp_path))
+    write_reports(spark.range(5), str(tmp_path))
+    store(spark.range(5).selectExpr("id", "id % 2 AS half"), str(tmp_path), ["half"])
+    assert store(spark.range(3), str(tmp_path)).count() == 3
