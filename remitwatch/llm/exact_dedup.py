@@ -9,7 +9,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitwatch.llm.rows import ROW_KEY, precedence, repeat_rows, row_key
+from remitwatch.llm.rows import ROW_KEY, kept_rows, precedence, row_key
 from remitwatch.operators.skew import lookup, shuffle_tasks
 from remitwatch.storage import Scratch, new_folder, qualified, read_json, write_json
 
@@ -94,4 +94,4 @@ class DigestIndex:
 
 def drop_exact_copies(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
     """The rows that `DigestIndex.add` keeps, with all their columns."""
-    return repeat_rows(docs, index.add(docs, batch).where("kept"))
+    return kept_rows(docs, index.add(docs, batch))

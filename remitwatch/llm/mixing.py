@@ -156,7 +156,7 @@ class Corpus:
     def documents(self, schedule: DataFrame) -> DataFrame:
         """The mix as whole input rows, one per epoch. The one that a source's target cuts counts from half up."""
         uses = schedule.groupBy("row", "epoch", "size", ROW_KEY).agg(F.sum("words").alias("words"))
-        return repeat_rows(self._docs, uses.where("2 * words >= size"))
+        return repeat_rows(self._docs, self._rows, uses.where("2 * words >= size"))
 
     @staticmethod
     def _with_source_columns(rows: DataFrame, sources: DataFrame) -> DataFrame:

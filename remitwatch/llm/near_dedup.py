@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitwatch.llm.bag_minhash import Bags, band_keys
-from remitwatch.llm.rows import ROW_KEY, narrowed, precedence, repeat_rows, row_key, uniform, whole_text
+from remitwatch.llm.rows import ROW_KEY, distinct_rows, kept_rows, narrowed, precedence, row_key, uniform, whole_text
 from remitwatch.llm.texts import Words, lists_of, over_texts, struct_of
 from remitwatch.operators.components import connected_components
 from remitwatch.operators.skew import lookup, store_for_joins
@@ -172,7 +172,7 @@ def near_duplicate_classes(docs: DataFrame, settings: NearSettings = NearSetting
     members = scratch.keep(banded.join(shared, "bucket"))
 
     wanted, _ = store_for_joins(nodes.join(members.select("node").distinct(), "node").select(ROW_KEY, "node"), scratch)
-    texts = docs.select(row_key(docs), "text").join(wanted, ROW_KEY).dropDuplicates(["node"])
+    texts = distinct_rows(docs, sketches, "text").join(wanted, ROW_KEY)
     bags = texts.select("node", _bag(settings).alias("bag")).withColumn("size", F.size("bag").cast("bigint"))
     linker = _Linker(scratch.keep(bags), settings.threshold, scratch)
     linker.verify(members.where("node != pivot"))
@@ -200,4 +200,4 @@ def near_duplicate_classes(docs: DataFrame, settings: NearSettings = NearSetting
 
 def drop_near_copies(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
     """The one row that each class keeps, with all its columns."""
-    return repeat_rows(docs, near_duplicate_classes(docs, settings).where("kept"))
+    return kept_rows(docs, near_duplicate_classes(docs, settings))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitwatch.operators.skew import PIECES_PER_TASK, having_keys_of, shuffle_tasks, volume_of
-from remitwatch.storage import quoted
+from remitwatch.operators.skew import PIECES_PER_TASK, busy_rows, having_keys_of, shuffle_tasks, volume_of
+from remitwatch.storage import Scratch, quoted
 
 ROW_KEY = "row_key"
 
@@ -46,11 +46,39 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str] = ()) -> D
     return held.withColumns(fields).drop(holder)
 
 
-def repeat_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Each distinct row of ``docs`` as often as ``chosen`` holds its `row_key`."""
-    times = chosen.groupBy(ROW_KEY).agg(F.count("*").alias("times"))
-    distinct = docs.select(row_key(docs), F.struct("*").alias("row")).dropDuplicates([ROW_KEY])
-    return distinct.join(times, ROW_KEY).select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
+def distinct_rows(docs: DataFrame, keys: DataFrame, carried: Column | str) -> DataFrame:
+    """The `row_key` and the ``carried`` column of each distinct row, given the stored ``keys`` of all rows.
+
+    Merging identical rows sorts what they carry twice, so it is planned only if the keys show that there are any.
+    """
+    rows = docs.select(row_key(docs), carried)
+    return rows if keys.groupBy(ROW_KEY).count().where("count > 1").isEmpty() else rows.dropDuplicates([ROW_KEY])
+
+
+def _joined_rows(docs: DataFrame, keys: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each distinct ``row`` as a struct beside its one entry in ``chosen``. Texts are shuffled once and streamed."""
+    return distinct_rows(docs, keys, F.struct("*").alias("row")).join(chosen.hint("shuffle_hash"), ROW_KEY)
+
+
+def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows that are ``kept`` in the stored ``decisions``, which cover all rows and keep no two identical ones."""
+    return _joined_rows(docs, decisions, decisions.where("kept").select(ROW_KEY)).select("row.*")
+
+
+def repeat_rows(docs: DataFrame, keys: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each distinct row of ``docs`` as often as ``chosen`` holds its `row_key`, given the stored ``keys`` of all.
+
+    The repeats of a row that is wanted very often are dealt to all tasks.
+    """
+    spark, times, first = docs.sparkSession, F.col("times"), F.col("first")
+    counts = chosen.groupBy(ROW_KEY).agg(F.count("*").alias("times"))
+    counts, measured = Scratch(spark, "repeats").measured(counts, most=F.max(times))
+    wanted, share = _joined_rows(docs, keys, counts), busy_rows(spark)
+    if (measured["most"] or 0) > share:
+        shares = wanted.withColumn("first", F.explode(F.sequence(F.lit(0), times - 1, F.lit(share))))
+        dealt = shares.repartition(shuffle_tasks(spark), ROW_KEY, first)
+        wanted = dealt.withColumn("times", F.least(times - first, F.lit(share)))
+    return wanted.select("row", F.explode(F.sequence(F.lit(1), times))).select("row.*")
 
 
 def narrowed(table: DataFrame, few: DataFrame, key: str) -> DataFrame:

@@ -1,9 +1,12 @@
+from collections import Counter
+
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from remitwatch.llm.rows import repeat_rows, row_key, with_offset
+from remitwatch.llm.rows import kept_rows, repeat_rows, row_key, with_offset
 from remitwatch.llm.texts import CHUNK_BYTES, Words, chunks
 from remitwatch.storage import materialize, session_settings
 from tests.comparison import executed_plan
@@ -35,7 +38,25 @@ def test_offsets_are_running_totals_however_finely_groups_are_cut(spark):
 
 def test_choosing_rows_shuffles_their_texts_only_once(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (None, None)])
-    chosen = repeat_rows(docs, materialize(docs.select(row_key(docs)), "chosen"))
+    keys = materialize(docs.select(row_key(docs)), "keys")
+    chosen = repeat_rows(docs, keys, keys)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert executed_plan(chosen).count(") Exchange") == 2
     assert chosen.sort("doc_id").collect() == docs.sort("doc_id").collect()
+
+
+def test_texts_are_not_sorted_unless_rows_are_identical(spark):
+    docs = documents(spark, [(1, "a"), (1, "b"), (2, "a"), (None, None)])
+    decisions = docs.select(row_key(docs), F.expr("text IS DISTINCT FROM 'a' AS kept"))
+    kept = kept_rows(docs, materialize(decisions, "decisions"))
+    assert "Sort" not in executed_plan(kept)
+    assert kept.sort("doc_id").collect() == [(None, None), (1, "b")]
+
+
+@pytest.mark.usefixtures("split_keys")
+def test_the_repeats_of_one_row_are_spread_over_tasks(spark):
+    docs = documents(spark, [(1, "hot")] * 1001 + [(2, "rare")])
+    keys = materialize(docs.select(row_key(docs)), "keys")
+    repeated = repeat_rows(docs, keys, keys.union(keys)).select("text", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.text for row in repeated) == {"hot": 2002, "rare": 2}
+    assert max(Counter(row.task for row in repeated).values()) < 700
