@@ -1,7 +1,8 @@
 """Exact deduplication against a persistent index of digests, in Spark SQL alone.
 
 The index is a Parquet table that is bucketed and sorted by digest. A batch is brought into the same buckets and
-merged with it, so the index is never shuffled, and the new digests are appended without rewriting a file.
+merged with it, so the index is never shuffled, and the new digests are appended without rewriting a file. Each
+batch adds a file to every bucket, so a long-lived index should be `DigestIndex.compacted` now and then.
 """
 
 import hashlib
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 
 from remitwatch.llm.rows import ROW_KEY, kept_rows, precedence, row_key
 from remitwatch.operators.skew import lookup, shuffle_tasks
-from remitwatch.storage import Scratch, new_folder, qualified, read_json, write_json
+from remitwatch.storage import Scratch, new_folder, qualified, read_json, session_settings, write_json
+
+# Lets a merge trust the order in a bucket that is a single file, instead of sorting it again.
+_READ_IN_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 def text_digest(text: Column) -> Column:
@@ -51,6 +55,19 @@ class DigestIndex:
     def _merge(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", how)
 
+    def _append(self, entries: DataFrame) -> None:
+        with session_settings(self._spark, _READ_IN_ORDER):
+            self.unseen(entries).write.insertInto(self._table)
+
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy at a new ``path`` with one sorted file per bucket, and other ``buckets`` if it has outgrown these.
+
+        This index stays as it is. Asking again, as after a crash, copies only what is still missing.
+        """
+        copy = DigestIndex(self._spark, path, buckets or self.buckets)
+        copy._append(self.entries())
+        return copy
+
     def add(self, docs: DataFrame, batch: str) -> DataFrame:
         """Deduplicate a batch against itself and all earlier ones, and append its new digests.
 
@@ -77,7 +94,7 @@ class DigestIndex:
                 F.count("*").alias("group_size"), best[ROW_KEY]["doc_id"].alias("best_id"), best["row"].alias("best")
             )
         )
-        self.unseen(groups).select("digest", "best_id", F.lit(batch)).write.insertInto(self._table)
+        self._append(groups.select("digest", "best_id", F.lit(batch)))
 
         decided = lookup(rows, (self._merge(groups, "inner"), ["digest"]), row_count=size)
         return scratch.keep_only(

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from remitwatch.llm.exact_dedup import DigestIndex, drop_exact_copies, text_digest
@@ -50,3 +51,19 @@ def test_odd_rows_and_a_hot_text_leave_one_whole_row_per_text(spark):
 def test_an_empty_batch_changes_nothing(spark):
     index = DigestIndex(spark)
     assert index.add(documents(spark, []), "empty").collect() == index.entries().collect() == []
+
+
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_index_has_one_sorted_file_per_bucket_and_decides_alike(spark, tmp_path, buckets):
+    index = DigestIndex(spark, f"{tmp_path}/grown", buckets=2)
+    for day in range(3):
+        index.add(documents(spark, [(100 * day + n, f"text {30 * day + n}") for n in range(40)]), f"day {day}")
+    index.compacted(f"{tmp_path}/compact", buckets)
+    compact = index.compacted(f"{tmp_path}/compact", buckets)
+
+    files = [pq.read_table(file)["digest"].to_pylist() for file in (tmp_path / "compact").glob("*.parquet")]
+    assert len(files) == (buckets or 2) and all(digests == sorted(digests) for digests in files)
+    assert sorted(compact.entries().collect()) == sorted(index.entries().collect())
+    later = documents(spark, [(1000 + n, f"text {n}") for n in range(120)])
+    decided = _decisions(compact, later, "later")
+    assert decided == _decisions(index, later, "later") and sum(row.kept for row in decided) == 20
