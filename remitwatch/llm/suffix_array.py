@@ -16,13 +16,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitwatch.llm.rows import drawn
+from remitwatch.llm.rows import uniform
 from remitwatch.operators.skew import pieces_for
 from remitwatch.storage import Scratch
 
 # Stands for whatever lies beyond the end of a sequence, and so cannot be a symbol.
 END = -(1 << 63)
 
+# One task merges a bucket in memory. Every task gets all splitters, which take about 50 bytes each.
+SUFFIXES_PER_BUCKET = 500_000
+MOST_SPLITTERS = 600_000
+# With so many random suffixes between two splitters, buckets differ in size by about a fifth.
+_DRAWS_PER_BUCKET = 32
+
 _TRIPLE = ["first", "second", "third"]
 _SUFFIX = ["sequence", "position"]
 # What orders a remaining suffix against a sample suffix of residue 1 or 2: both then go on in the sample.
@@ -60,6 +66,24 @@ def _sample_up_to(suffixes: pd.DataFrame, sample: pd.DataFrame) -> np.ndarray:
     return counts
 
 
+def _splitters(suffixes: DataFrame, size: int) -> pd.DataFrame:
+    """Sample suffixes, in order, that cut all ``size`` suffixes into even buckets. They change no result."""
+    buckets = min(max(pieces_for(suffixes.sparkSession, size), size // SUFFIXES_PER_BUCKET), MOST_SPLITTERS)
+    drawn = suffixes.where(_is_sampled() & (uniform(*_SUFFIX) * (2 * size / 3) < buckets * _DRAWS_PER_BUCKET))
+    in_order = drawn.orderBy("rank", *_SUFFIX)
+    return in_order.where(F.monotonically_increasing_id() % _DRAWS_PER_BUCKET == 0).toArrow().to_pandas()
+
+
+def _buckets(suffixes: pd.DataFrame, splitters: pd.DataFrame) -> np.ndarray:
+    """For each suffix, how many splitters do not come after it. Only those with its first symbol are compared."""
+    symbols, first = splitters["first"].to_numpy(), suffixes["first"].to_numpy()
+    buckets = np.searchsorted(symbols, first)
+    tied = buckets < np.searchsorted(symbols, first, "right")
+    rivals = splitters[splitters["first"].isin(first[tied])]
+    buckets[tied] += _sample_up_to(suffixes[tied], rivals) - np.searchsorted(rivals["first"], first[tied])
+    return buckets
+
+
 def _merge_bucket(suffixes: pd.DataFrame) -> pd.DataFrame:
     remaining = suffixes["position"] % 3 == 0
     place = _sample_up_to(suffixes, suffixes[~remaining])
@@ -103,11 +127,10 @@ def rank_suffixes(sequences: DataFrame, depth: int, scratch: Scratch) -> DataFra
 
     ranks_ahead = (rank_at(step).alias(name) for step, name in enumerate(["rank", "next_rank", "later_rank"]))
     suffixes, size = scratch.counted(symbols.select(*_SUFFIX, "first", _at("symbols", 1).alias("second"), *ranks_ahead))
-    buckets = pieces_for(sequences.sparkSession, size)
-    splitters = drawn(suffixes.where(_is_sampled()), 2 * size // 3, buckets, *_SUFFIX).toArrow().to_pandas()
+    splitters = _splitters(suffixes, size)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (batch.assign(bucket=_sample_up_to(batch, splitters)) for batch in batches)
+        return (batch.assign(bucket=_buckets(batch, splitters)) for batch in batches)
 
     dealt = suffixes.mapInPandas(deal, f"{suffixes.schema.toDDL()}, bucket bigint")
     return dealt.groupBy("bucket").applyInPandas(_merge_bucket, "sequence bigint, position int, rank bigint")

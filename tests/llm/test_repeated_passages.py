@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from remitwatch.frames import small_frame
-from remitwatch.llm import phrases, repeated_passages, single_windows
+from remitwatch.llm import phrases, repeated_passages, single_windows, suffix_array
 from remitwatch.llm.repeated_passages import remove_repeated_passages
 from remitwatch.llm.suffix_array import longest_repeats, rank_suffixes
 from remitwatch.operators import skew
@@ -47,6 +47,17 @@ def test_neighbours_give_the_longest_repeat_up_to_the_depth(spark):
     }
 
 
+def test_merge_buckets_are_even_and_grow_in_number_even_if_one_symbol_dominates(spark, monkeypatch):
+    monkeypatch.setattr(suffix_array, "SUFFIXES_PER_BUCKET", 500)
+    chance = random.Random(3)
+    sequences = [[chance.randrange(5000) if n % 3 else 7 for _ in range(100)] for n in range(300)]
+    table = small_frame(spark, enumerate(sequences), "sequence bigint, symbols array<bigint>")
+    ranked = rank_suffixes(table, 3, Scratch(spark, "test")).toPandas().sort_values("rank")
+    starts = [sequences[sequence][at : at + 3] for sequence, at in zip(ranked["sequence"], ranked["position"])]
+    assert len(starts) == 30_000 and starts == sorted(starts)
+    assert np.bincount(ranked["rank"].to_numpy() >> suffix_array._BUCKET_SHIFT).max() < 1000
+
+
 def test_a_long_text_is_cut_alike_in_one_block_and_in_many(monkeypatch):
     data = prose(random.Random(1), 2000).encode()
     whole = phrases.Phrasing(400).parse(data)
