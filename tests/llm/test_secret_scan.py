@@ -68,6 +68,10 @@ def test_base_spans_agree_with_a_full_scan_on_odd_rows(spark):
     assert {span.kind for row in found for span in row.secrets} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long():
+    assert list(BASE_RULES[0].spans("🎁 Token = 'madeupmadeup' password=madeupshort")) == [(2, 23)]
+
+
 def test_published_formats_are_found(spark):
     samples = {
         "private_key": "-----BEGIN RSA PRIVATE KEY-----\nMADE+UP==\n-----END RSA PRIVATE KEY-----",
