@@ -54,3 +54,11 @@ def test_gathering_spreads_a_busy_key_but_keeps_each_pair_whole(spark):
     placed = skew.gathered(rows, "key", "partner").toPandas()
     assert len(placed) == 6000 and placed.groupby(["key", skew.PIECE]).size().max() < 250
     assert placed.groupby(["key", "partner"])[skew.PIECE].nunique().max() == 1
+
+
+def test_the_backtest_keeps_no_features_of_finished_months(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("remitwatch.storage.shared_root", lambda _: f"{tmp_path}/work")
+    log = [(n, datetime(2024, 1 + n % 4, 1 + n % 27), n % 7, n % 5, 9.0, "USD", 0) for n in range(100)]
+    write_table(tmp_path, PAYMENTS, [])
+    JOBS["walk_forward_backtest"](spark, write_table(tmp_path, TRANSFERS, log), work_dir=f"{tmp_path}/work")
+    assert not list((tmp_path / "work").glob("**/*features*/**/*.parquet"))
