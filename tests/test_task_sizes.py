@@ -38,6 +38,7 @@ def shuffle_widths(small_tasks, monkeypatch) -> list[int]:
 @pytest.mark.parametrize(
     "name",
     [
+        "batch_file_features",
         "training_feature_sets",
     ],
 )
