@@ -39,6 +39,7 @@ def shuffle_widths(small_tasks, monkeypatch) -> list[int]:
     "name",
     [
         "batch_file_features",
+        "stream_daily_user_activity",
         "training_feature_sets",
     ],
 )
