@@ -50,6 +50,17 @@ def test_shuffles_widen_with_the_logs_and_the_session_is_left_as_it_was(spark, s
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+@pytest.mark.usefixtures("small_tasks", "split_keys")
+def test_a_longer_timeline_is_sorted_in_more_tasks(spark):
+    size = 400 * spark.sparkContext.defaultParallelism
+    rows = spark.range(size).select(F.floor(F.col("id") / 4).alias("key"), "id")
+    events = rows.select("key", F.col("id").alias(POSITION), F.lit(1).alias("earlier"))
+    result = attach_earlier(rows, F.col("id"), Events(events, ["key"], {"earlier": total}))
+    found = result.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == size and (found.earlier == found.id % 4).all()
+    assert found.task.value_counts().max() <= 200
+
+
 @pytest.mark.usefixtures("split_keys")
 def test_gathering_spreads_a_busy_key_but_keeps_each_pair_whole(spark):
     rows = spark.range(6000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id % 500 AS partner")
