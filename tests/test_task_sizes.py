@@ -41,6 +41,7 @@ def shuffle_widths(small_tasks, monkeypatch) -> list[int]:
         "batch_file_features",
         "stream_daily_user_activity",
         "training_feature_sets",
+        "monthly_backfill_features",
     ],
 )
 def test_shuffles_widen_with_the_logs_and_the_session_is_left_as_it_was(spark, small_dir, shuffle_widths, name):
