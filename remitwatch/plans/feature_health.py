@@ -12,6 +12,7 @@ from remitwatch.operators.snapshots import holdout_features, period_features
 from remitwatch.operators.timelines import features_at_own_time
 from remitwatch.settings import SplitSettings
 from remitwatch.sources.tables import read_history
+from remitwatch.storage import materialize
 
 # Two computations of one input that differ by less than this, relative or absolute, agree.
 _NOISE = 1e-4
@@ -90,15 +91,12 @@ def snapshot_staleness(spark: SparkSession, data_dir: str, *, split: SplitSettin
     logs = read_history(spark, data_dir)
     cuts, values = find_cuts(logs.transfers, split), F.array(*NUMERIC_INPUTS)
     test = logs.transfers.where(~is_before(cuts.test_start))
-    frozen = holdout_features(logs, cuts).select("row_id", LABEL, values.alias("frozen"))
-    fresh = features_at_own_time(test, logs).select("row_id", values.alias("fresh"))
     both = F.posexplode(F.arrays_zip("frozen", "fresh")).alias("number", "value")
     gap = F.abs(F.col("value.fresh") - F.col("value.frozen"))
     stale = gap > _NOISE * (1 + F.abs("value.fresh"))
-    return (
-        frozen.join(fresh, "row_id")
-        .select(LABEL, both)
-        .groupBy("number", LABEL)
-        .agg(F.count("*").alias("row_count"), F.count_if(stale).alias("stale_rows"), F.avg(gap).alias("mean_gap"))
-        .select(_input_name(), LABEL, "row_count", "stale_rows", "mean_gap")
-    )
+    figures = F.count("*").alias("row_count"), F.count_if(stale).alias("stale_rows"), F.avg(gap).alias("mean_gap")
+    with logs.sized():
+        frozen = holdout_features(logs, cuts).select("row_id", LABEL, values.alias("frozen"))
+        fresh = features_at_own_time(test, logs).select("row_id", values.alias("fresh"))
+        compared = frozen.join(fresh, "row_id").select(LABEL, both).groupBy("number", LABEL).agg(*figures)
+        return materialize(compared, "staleness").select(_input_name(), LABEL, "row_count", "stale_rows", "mean_gap")

@@ -42,6 +42,7 @@ def shuffle_widths(small_tasks, monkeypatch) -> list[int]:
         "stream_daily_user_activity",
         "training_feature_sets",
         "monthly_backfill_features",
+        "snapshot_staleness",
     ],
 )
 def test_shuffles_widen_with_the_logs_and_the_session_is_left_as_it_was(spark, small_dir, shuffle_widths, name):
