@@ -1,5 +1,8 @@
 """Whether the model's inputs are filled, stable and informative in each period."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +21,12 @@ from remitwatch.storage import materialize
 _NOISE = 1e-4
 
 
-def _features(spark: SparkSession, data_dir: str, split: SplitSettings) -> DataFrame:
+@contextmanager
+def _features(spark: SparkSession, data_dir: str, split: SplitSettings) -> Iterator[DataFrame]:
+    """The features of all periods, in a block whose tasks are sized for them."""
     logs = read_history(spark, data_dir)
-    return period_features(logs, find_cuts(logs.transfers, split))
+    with logs.sized():
+        yield period_features(logs, find_cuts(logs.transfers, split))
 
 
 def _numeric_values(features: DataFrame) -> DataFrame:
@@ -35,10 +41,8 @@ def _input_name() -> Column:
 def cold_start_coverage(spark: SparkSession, data_dir: str, *, split: SplitSettings = SplitSettings()) -> DataFrame:
     """How many transfers get zero-filled inputs for want of history, per period and label."""
     sent = SENDER.statistic("count")
-    return (
-        _features(spark, data_dir, split)
-        .groupBy("period", LABEL)
-        .agg(
+    with _features(spark, data_dir, split) as features:
+        coverage = features.groupBy("period", LABEL).agg(
             F.count("*").alias("transfer_count"),
             F.count_if(sent == 0).alias("unseen_sender"),
             F.count_if(sent == 1).alias("single_history_sender"),
@@ -46,22 +50,20 @@ def cold_start_coverage(spark: SparkSession, data_dir: str, *, split: SplitSetti
             F.count_if(F.col(PAIR_COUNT) == 0).alias("unseen_pair"),
             F.count_if(PAYER.statistic("count") == 0).alias("no_payments"),
         )
-    )
+        return materialize(coverage, "coverage")
 
 
 def feature_drift(spark: SparkSession, data_dir: str, *, split: SplitSettings = SplitSettings()) -> DataFrame:
     """Each numeric input's distribution per period, and how far its mean has moved since fitting."""
-    described = (
-        _numeric_values(_features(spark, data_dir, split))
-        .groupBy("number", "period")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.avg("value").alias("mean_value"),
-            F.coalesce(F.stddev_samp("value"), F.lit(0.0)).alias("std_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-    )
+    statistics = [
+        F.count("*").alias("row_count"),
+        F.avg("value").alias("mean_value"),
+        F.coalesce(F.stddev_samp("value"), F.lit(0.0)).alias("std_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    ]
+    with _features(spark, data_dir, split) as features:
+        described = materialize(_numeric_values(features).groupBy("number", "period").agg(*statistics), "drift")
 
     def when_fitting(column: str) -> Column:
         return F.max(F.when(F.col("period") == FIT, F.col(column))).over(Window.partitionBy("number"))
@@ -77,9 +79,10 @@ def feature_separation(spark: SparkSession, data_dir: str, *, split: SplitSettin
     """
     scaled = F.col("value") * 1000 + 0.5001
     thousandths = F.when(F.abs(scaled) < 2.0**53, F.floor(scaled)).otherwise(scaled)
-    values = _numeric_values(_features(spark, data_dir, split)).withColumn("score", thousandths)
     keys = ["number", "period"]
-    metrics = summary_curve(values, keys).groupBy(*keys).agg(*ALL_ROWS.ranking())
+    with _features(spark, data_dir, split) as features:
+        curve = summary_curve(_numeric_values(features).withColumn("score", thousandths), keys)
+        metrics = materialize(curve.groupBy(*keys).agg(*ALL_ROWS.ranking()), "separation")
     return metrics.select(_input_name(), "period", "fraud_count", "legitimate_count", "roc_auc")
 
 

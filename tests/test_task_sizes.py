@@ -43,6 +43,8 @@ def shuffle_widths(small_tasks, monkeypatch) -> list[int]:
         "training_feature_sets",
         "monthly_backfill_features",
         "snapshot_staleness",
+        "feature_drift",
+        "feature_separation",
     ],
 )
 def test_shuffles_widen_with_the_logs_and_the_session_is_left_as_it_was(spark, small_dir, shuffle_widths, name):
