@@ -5,7 +5,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from remitwatch.models.boosted_trees import VALUES, TrainingSet
+from remitwatch.models.boosted_trees import VALUES, TrainingSet, _laid_out
 from remitwatch.models.boosting import VECTOR, boost
 from remitwatch.settings import TreeSettings
 
@@ -21,11 +21,12 @@ def _scores(model, rows) -> list[float]:
     return [score for (score,) in scored.select(vector_to_array("probability")[1]).collect()]
 
 
-def test_scores_and_importances_are_those_of_mllib(spark):
-    rows = _rows(spark, 3001)
-    learner = GBTClassifier(featuresCol=VECTOR, maxIter=5, maxDepth=4, stepSize=0.05, minInstancesPerNode=20)
+@pytest.mark.parametrize("size", [3001, 30_000], ids=["exact bin edges", "estimated bin edges"])
+def test_scores_and_importances_are_those_of_mllib(spark, size):
+    rows = _rows(spark, size)
+    learner = GBTClassifier(featuresCol=VECTOR, maxIter=5, maxDepth=4, stepSize=0.05, minInstancesPerNode=20, seed=42)
     expected = learner.fit(rows.withColumn(VECTOR, array_to_vector("values")))
-    model = boost(rows, 3001, TreeSettings(tree_count=5, depth=4))
+    model = boost(rows, size, TreeSettings(tree_count=5, depth=4))
     assert _scores(model, rows) == pytest.approx(_scores(expected, rows), abs=1e-9)
     assert model.featureImportances.toArray() == pytest.approx(expected.featureImportances.toArray(), abs=1e-9)
 
@@ -45,5 +46,6 @@ def test_splits_that_recur_need_no_pass_of_their_own(spark):
 
 def test_the_order_of_the_rows_changes_no_score_when_bin_edges_are_estimated(spark):
     rows, settings = _rows(spark, 30_000), TreeSettings(tree_count=3)
-    first, second = (boost(layout, 30_000, settings) for layout in (rows, rows.repartition(2)))
+    layouts = (_laid_out(stored.toDF(VALUES, "is_fraud"), 30_000) for stored in (rows, rows.repartition(2)))
+    first, second = (boost(layout, 30_000, settings) for layout in layouts)
     assert _scores(first, rows) == _scores(second, rows)
