@@ -1,5 +1,7 @@
 """Boosting from summed histograms gives MLlib's trees in fewer passes."""
 
+import uuid
+
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -49,3 +51,20 @@ def test_the_order_of_the_rows_changes_no_score_when_bin_edges_are_estimated(spa
     layouts = (_laid_out(stored.toDF(VALUES, "is_fraud"), 30_000) for stored in (rows, rows.repartition(2)))
     first, second = (boost(layout, 30_000, settings) for layout in layouts)
     assert _scores(first, rows) == _scores(second, rows)
+
+
+def _with_job_count(spark, work):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        return work(), len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_splits_that_take_turns_need_no_pass_of_their_own(spark):
+    bits = [F.getbit("id", F.lit(n)) for n in range(3)]
+    rows = spark.range(0, 800, 1, 2).select(F.array(*bits).cast("array<float>"), (sum(bits) > 1).cast("int"))
+    model, jobs = _with_job_count(spark, lambda: boost(rows.toDF("values", "label"), 800, TreeSettings(30, depth=2)))
+    assert model.getNumTrees == 30
+    assert jobs < 55
