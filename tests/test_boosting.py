@@ -68,3 +68,13 @@ def test_splits_that_take_turns_need_no_pass_of_their_own(spark):
     model, jobs = _with_job_count(spark, lambda: boost(rows.toDF("values", "label"), 800, TreeSettings(30, depth=2)))
     assert model.getNumTrees == 30
     assert jobs < 55
+
+
+def test_models_fitted_together_equal_separate_ones_and_share_their_passes(spark):
+    rows = _rows(spark, 3001)
+    training_set = TrainingSet(rows.toDF(VALUES, "is_fraud"), 3001, None, tuple("abc"))
+    grid = [TreeSettings(4, depth, rate) for depth, rate in [(2, 0.05), (5, 0.1), (8, 0.05)]]
+    together, shared_jobs = _with_job_count(spark, lambda: training_set.fit_each(grid))
+    alone, own_jobs = _with_job_count(spark, lambda: list(map(training_set.fit, grid)))
+    assert [_scores(model.trees, rows) for model in together] == [_scores(model.trees, rows) for model in alone]
+    assert shared_jobs <= own_jobs - 2 * 4
