@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from remitwatch.functions.arithmetic import EPSILON
 from remitwatch.operators.inputs import LABEL, NUMERIC_INPUTS
-from remitwatch.operators.periods import FIT, find_cuts, is_before
+from remitwatch.operators.periods import FIT, TEST, VALIDATION, find_cuts, is_before
 from remitwatch.operators.profiles import PAIR_COUNT, PAYER, RECIPIENT, SENDER
 from remitwatch.operators.ranking import ALL_ROWS, summary_curve
 from remitwatch.operators.snapshots import holdout_features, period_features
@@ -79,11 +79,14 @@ def feature_separation(spark: SparkSession, data_dir: str, *, split: SplitSettin
     """
     scaled = F.col("value") * 1000 + 0.5001
     thousandths = F.when(F.abs(scaled) < 2.0**53, F.floor(scaled)).otherwise(scaled)
-    keys = ["number", "period"]
+    keys, periods = ["number", "period"], F.lit([FIT, VALIDATION, TEST])
     with _features(spark, data_dir, split) as features:
-        curve = summary_curve(_numeric_values(features).withColumn("score", thousandths), keys)
+        # Every value of every input is grouped and sorted by its period, for which a number is cheaper than a name.
+        numbered = features.withColumn("period", F.array_position(periods, F.col("period")).cast("int"))
+        curve = summary_curve(_numeric_values(numbered).withColumn("score", thousandths), keys)
         metrics = materialize(curve.groupBy(*keys).agg(*ALL_ROWS.ranking()), "separation")
-    return metrics.select(_input_name(), "period", "fraud_count", "legitimate_count", "roc_auc")
+    period = F.element_at(periods, F.col("period")).alias("period")
+    return metrics.select(_input_name(), period, "fraud_count", "legitimate_count", "roc_auc")
 
 
 def snapshot_staleness(spark: SparkSession, data_dir: str, *, split: SplitSettings = SplitSettings()) -> DataFrame:
