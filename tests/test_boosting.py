@@ -67,7 +67,7 @@ def test_splits_that_take_turns_need_no_pass_of_their_own(spark):
     rows = spark.range(0, 800, 1, 2).select(F.array(*bits).cast("array<float>"), (sum(bits) > 1).cast("int"))
     model, jobs = _with_job_count(spark, lambda: boost(rows.toDF("values", "label"), 800, TreeSettings(30, depth=2)))
     assert model.getNumTrees == 30
-    assert jobs < 55
+    assert jobs < 44
 
 
 def test_models_fitted_together_equal_separate_ones_and_share_their_passes(spark):
