@@ -7,6 +7,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from remitwatch.models import boosting
 from remitwatch.models.boosted_trees import VALUES, TrainingSet, _laid_out
 from remitwatch.models.boosting import VECTOR, boost
 from remitwatch.settings import TreeSettings
@@ -78,3 +79,14 @@ def test_models_fitted_together_equal_separate_ones_and_share_their_passes(spark
     alone, own_jobs = _with_job_count(spark, lambda: list(map(training_set.fit, grid)))
     assert [_scores(model.trees, rows) for model in together] == [_scores(model.trees, rows) for model in alone]
     assert shared_jobs <= own_jobs - 2 * 4
+
+
+def test_the_rows_are_not_cached_anew_for_every_tree_and_no_tree_is_left_out(spark, monkeypatch):
+    cachings, cached = [], boosting._cached
+    monkeypatch.setattr(boosting, "_cached", lambda blocks: cachings.append(cached(blocks)) or cachings[-1])
+    rows = _rows(spark, 3001)
+    learner = GBTClassifier(featuresCol=VECTOR, maxIter=11, maxDepth=4, stepSize=0.05, minInstancesPerNode=20, seed=42)
+    expected = learner.fit(rows.withColumn(VECTOR, array_to_vector("values")))
+    model = boost(rows, 3001, TreeSettings(tree_count=11, depth=4))
+    assert _scores(model, rows) == pytest.approx(_scores(expected, rows), abs=1e-9)
+    assert len(cachings) <= 3 and not any(columns.is_cached for columns in cachings)
